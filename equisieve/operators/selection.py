@@ -90,13 +90,19 @@ def composite_score(candidates: DataFrame, weights: dict | None = None) -> DataF
 
 
 def rank_top(scored: DataFrame, top_n: int = 20) -> DataFrame:
-    """Sort by score (rounded to 9 places) descending, then market and symbol; keep
-    ``max(top_n, 1)`` rows numbered from 1. Spark plans this as a distributed top-k."""
+    """Round the score to 9 places, sort by it descending, then market and symbol; keep
+    ``max(top_n, 1)`` rows numbered from 1.
+
+    Rounding first makes near-equal float sums tie, so the order does not hang
+    on the last bit of a sum. Spark plans the sort and limit as a distributed
+    top-k (``TakeOrderedAndProject``): each task keeps its best n rows and only
+    those reach the final merge, so the numbering window sees at most n rows.
+    """
     n = max(int(top_n), 1)
-    key = F.round(F.col("score"), SCORE_DECIMALS)
-    top = scored.withColumn("_key", key).orderBy(F.col("_key").desc(), "market", "symbol").limit(n)
-    w = Window.orderBy(F.col("_key").desc(), "market", "symbol")
-    return top.withColumn("rank", F.row_number().over(w)).drop("_key")
+    rounded = scored.withColumn("score", F.round(F.col("score"), SCORE_DECIMALS))
+    order = [F.col("score").desc(), F.col("market"), F.col("symbol")]
+    top = rounded.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_candidates(features: DataFrame, rules: HardFilters = HardFilters(), weights: dict | None = None, top_n: int = 20) -> DataFrame:
@@ -114,6 +120,7 @@ def passthrough_candidates(features: DataFrame) -> DataFrame:
 def portfolio_constraints(scored: DataFrame, constraints: Constraints = Constraints(), top_n: int = 20) -> DataFrame:
     """Apply the currency allow-list and per-market caps, then the final top-``top_n`` cut."""
     rows = scored.withColumn("currency", default_currency(F.col("market"), unknown=None))
+    rows = rows.withColumn("score", F.round(F.col("score"), SCORE_DECIMALS))
     if constraints.currency_allowlist:
         rows = rows.where(F.col("currency").isin(list(constraints.currency_allowlist)))
     caps = dict(constraints.max_per_market)

@@ -9,7 +9,7 @@ from equisieve.operators import features as feat
 from equisieve.operators import selection as sel
 from equisieve.operators.forecast import forecast_returns as fit_forecasts
 from equisieve.operators.ranking import RankSpec, percentile_ranks
-from equisieve.plans.common import daily_bars
+from equisieve.plans.common import FEATURES_CTES, daily_bars
 
 
 def ret_1d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def sma_3_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of the last three daily returns, per bar."""
-    return feat.with_features(daily_bars(spark, data_dir)).select("market", "symbol", "day", "ret_1d", "volatility_3")
+    return feat.with_features(daily_bars(spark, data_dir)).select("market", "symbol", "day", "volatility_3")
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +79,7 @@ def scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 screened series by composite score, numbered from 1."""
     top = sel.rank_top(scored_candidates(spark, data_dir), 20)
-    return top.select(
-        "rank", "symbol", "market", "currency", "score", "forecast_return_5d",
-        "ret_1d", "sma_3_gap", "volatility_3", "close", "volume", "day",
-    )
+    return top.select("rank", "symbol", "market", "close", "volume", "ret_1d", "volatility_3", "score")
 
 
 def passthrough_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +92,92 @@ def portfolio_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top candidates under the HKD allow-list and at most 10 picks per market."""
     out = sel.portfolio_constraints(scored_candidates(spark, data_dir), sel.Constraints(), 20)
     return out.select("rank", "market", "symbol", "currency", "score")
+
+
+# DuckDB statements of what the research queries return, used by the tests.
+
+
+def _percentile_sql(col: str, descending: bool = False) -> str:
+    """p = (rank + (ties - 1) / 2) / non-null count over ``col`` rounded to 10 places; null gives 0."""
+    v = f"round({col}, 10)"
+    order = f"{v} DESC" if descending else v
+    return (
+        f"CASE WHEN {v} IS NULL THEN 0.0 ELSE (rank() OVER (PARTITION BY {v} IS NULL ORDER BY {order}) "
+        f"+ (count(*) OVER (PARTITION BY {v}) - 1) / 2.0) / count({v}) OVER () END"
+    )
+
+
+def _score_sql(forecast: str = "forecast") -> str:
+    return (
+        f"0.0 + 0.5 * {_percentile_sql(forecast)} + 0.2 * {_percentile_sql('ret_1d')} "
+        f"+ 0.2 * {_percentile_sql('volume')} + 0.1 * (1 - {_percentile_sql('volatility_3')})"
+    )
+
+
+_HARD_FILTERED = """
+filtered AS (
+  SELECT market, symbol, close, volume, ret_1d, volatility_3, 0.0 AS forecast FROM latest
+  WHERE market IN ('HK') AND close >= 5 AND volume >= 100000 AND coalesce(volatility_3, 0) <= 0.2
+)"""
+
+RET_1D_SQL = f"WITH {FEATURES_CTES} SELECT market, symbol, day, close, ret_1d FROM feat"
+SMA_3_GAP_SQL = f"WITH {FEATURES_CTES} SELECT market, symbol, day, sma_3_gap FROM feat"
+VOLATILITY_3_SQL = f"WITH {FEATURES_CTES} SELECT market, symbol, day, volatility_3 FROM feat"
+LATEST_FEATURES_SQL = f"""WITH {FEATURES_CTES}
+SELECT market, symbol, day, close, volume, turnover, ret_1d, sma_3_gap, volatility_3 FROM latest"""
+PERCENTILE_RANK_SQL = f"""WITH {FEATURES_CTES}
+SELECT market, symbol, round(ret_1d, 10) AS ret_1d, {_percentile_sql('ret_1d')} AS p,
+       {_percentile_sql('ret_1d', descending=True)} AS p_rev
+FROM latest"""
+COMPOSITE_SCORE_SQL = f"""WITH {FEATURES_CTES}
+SELECT symbol, market, ret_1d, volume, volatility_3, {_score_sql()} AS score
+FROM (SELECT *, 0.0 AS forecast FROM latest)"""
+HARD_FILTERS_SQL = f"""WITH {FEATURES_CTES}, {_HARD_FILTERED}
+SELECT symbol, market, close, volume, ret_1d, volatility_3 FROM filtered"""
+SCORED_SQL_CTES = f"""{FEATURES_CTES}, {_HARD_FILTERED},
+scored AS (SELECT *, round({_score_sql()}, 9) AS score FROM filtered)"""
+TOP_CANDIDATES_SQL = f"""WITH {SCORED_SQL_CTES}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, market, symbol) AS INTEGER) AS rank,
+       symbol, market, close, volume, ret_1d, volatility_3, score
+FROM scored ORDER BY score DESC, market, symbol LIMIT 20"""
+PASSTHROUGH_CANDIDATES_SQL = f"""WITH {FEATURES_CTES}
+SELECT CAST(row_number() OVER (ORDER BY market, symbol) AS INTEGER) AS rank, market, symbol, close, ret_1d,
+       volatility_3, 0.0 AS forecast_return_5d, 0.0 AS score
+FROM latest"""
+PORTFOLIO_CONSTRAINTS_SQL = f"""WITH {SCORED_SQL_CTES},
+allowed AS (
+  SELECT *, CASE market WHEN 'HK' THEN 'HKD' WHEN 'US' THEN 'USD' WHEN 'CN' THEN 'CNY' WHEN 'EU' THEN 'EUR' END AS currency
+  FROM scored
+),
+capped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY market ORDER BY score DESC, symbol) AS _pos FROM allowed
+    WHERE currency IN ('HKD')
+  ) WHERE _pos <= 10
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, market, symbol) AS INTEGER) AS rank, market, symbol, currency, score
+FROM capped ORDER BY score DESC, market, symbol LIMIT 20"""
+FORECAST_RETURNS_SQL = f"""WITH {FEATURES_CTES},
+recent AS (
+  SELECT market, symbol, close, count(*) OVER (PARTITION BY market, symbol) - _age + 1 AS x
+  FROM with_ret WHERE _age <= 20
+),
+fit AS (
+  SELECT market, symbol, count(*) AS pts, regr_slope(ln(close), x) AS slope
+  FROM recent WHERE close > 0 GROUP BY market, symbol
+)
+SELECT market, symbol, exp(5 * slope) - 1 AS forecast_return_5d, 'loglinear_20' AS model
+FROM fit WHERE pts >= 3 AND slope IS NOT NULL"""
+ATTACH_FORECAST_SQL = f"""WITH {FEATURES_CTES},
+recent AS (
+  SELECT market, symbol, close, count(*) OVER (PARTITION BY market, symbol) - _age + 1 AS x
+  FROM with_ret WHERE _age <= 20
+),
+fit AS (
+  SELECT market, symbol, count(*) AS pts, regr_slope(ln(close), x) AS slope
+  FROM recent WHERE close > 0 GROUP BY market, symbol
+),
+fc AS (SELECT market, symbol, exp(5 * slope) - 1 AS forecast_return_5d FROM fit WHERE pts >= 3 AND slope IS NOT NULL)
+SELECT l.market, l.symbol, l.close, l.ret_1d, l.volatility_3,
+       coalesce(fc.forecast_return_5d, CASE WHEN (SELECT count(*) FROM fc) = 0 THEN 0.0 END) AS forecast_return_5d
+FROM latest l LEFT JOIN fc USING (market, symbol)"""
