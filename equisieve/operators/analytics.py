@@ -66,25 +66,25 @@ def late_arrivals(parsed_rows: DataFrame, late_after_days: int = 7) -> DataFrame
     )
 
 
-def vendor_disagreement(usable_rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Instrument-days where the latest closes of different vendors differ by more than ``tolerance``.
-
-    Each vendor's latest landed close per instrument-day is compared through a
-    min/max aggregate, so no pairs of rows are ever formed.
+def vendor_disagreement(usable_rows: DataFrame, tolerance: float = 0.005, broker: str = "brokergw", web: str = "webquotes") -> DataFrame:
+    """Instrument-days where the broker's and the web vendor's closes differ by more than ``tolerance``.
+
+    Each vendor's close is the one of its latest landed row for the
+    instrument-day (then the largest batch id), NaN meaning missing. The
+    relative difference is ``|broker - web| / max(|broker|, |web|)``; two zero
+    closes never qualify. Both winners come out of one aggregate with
+    ``max_by``, which Spark combines map-side, so a hot instrument that was
+    fetched again and again is reduced before the shuffle and no pairs of
+    rows are formed.
     """
-    w = Window.partitionBy("symbol", "day", "source").orderBy(F.col("landed_at").desc(), F.col("batch_id").desc())
-    latest = (
-        usable_rows.withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") == 1))
-        .withColumn("close", F.nanvl("close", F.lit(None).cast("double")))
-        .where(F.col("close").isNotNull() & (F.col("close") > 0))
-    )
-    agg = latest.groupBy("symbol", "day").agg(
-        F.count("*").alias("sources"),
-        F.min("close").alias("min_close"),
-        F.max("close").alias("max_close"),
-        F.min_by("source", "close").alias("low_source"),
-        F.max_by("source", "close").alias("high_source"),
+    src = F.col("source")
+    arrival = F.struct("landed_at", "batch_id")
+    close = F.nanvl(F.col("close"), F.lit(None).cast("double"))
+    agg = usable_rows.where(src.isin(broker, web)).groupBy("symbol", "day").agg(
+        F.max_by(F.when(src == broker, close), F.when(src == broker, arrival)).alias("broker_close"),
+        F.max_by(F.when(src == web, close), F.when(src == web, arrival)).alias("web_close"),
     )
-    rel = (F.col("max_close") - F.col("min_close")) / F.col("min_close")
-    return agg.where((F.col("sources") > 1) & (rel > tolerance)).withColumn("rel_diff", rel)
+    b, w = F.col("broker_close"), F.col("web_close")
+    scale = F.greatest(F.abs(b), F.abs(w))
+    rel = F.when(scale > 0, F.abs(b - w) / scale)
+    return agg.where(b.isNotNull() & w.isNotNull()).withColumn("rel_diff", rel).where(F.col("rel_diff") > tolerance)

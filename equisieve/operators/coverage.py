@@ -48,7 +48,7 @@ def has_gaps(days: DataFrame) -> DataFrame:
 
     A weekend day among them counts as a difference; a single day never does.
     """
-    distinct_days = days.where(F.col("day").isNotNull()).groupBy(*SERIES, "day").agg()
+    distinct_days = days.where(F.col("day").isNotNull()).select(*SERIES, "day").distinct()
     per = distinct_days.groupBy(*SERIES).agg(
         F.min("day").alias("_lo"), F.max("day").alias("_hi"), F.count("*").alias("_n"),
         F.count_if(~is_weekday(F.col("day"))).alias("_we"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
@@ -20,6 +20,36 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
     )
 
 
+def with_default_currency(rows: DataFrame) -> DataFrame:
+    """An empty or null currency becomes the market's default (UNKNOWN for other markets)."""
+    currency = F.when(F.coalesce(F.col("currency"), F.lit("")) != "", F.col("currency")).otherwise(default_currency(F.col("market")))
+    return rows.withColumn("currency", currency)
+
+
+def watchlist_universe(watchlist: DataFrame) -> DataFrame:
+    """Cleaned watchlist lines with a symbol, currency defaulted, exact repeats kept once."""
+    rows = clean_watchlist(watchlist).where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
+    return with_default_currency(rows).select(*UNIVERSE_COLUMNS).distinct()
+
+
+def screen_list_universe(codes: DataFrame) -> DataFrame:
+    """Screen hits to universe rows: blank codes dropped, the first hit (by position, then
+    entry id) kept per list and code, symbol and market read from the broker code."""
+    hits = codes.withColumn("_code", upper_strip("code")).where(F.col("_code").isNotNull() & (F.col("_code") != ""))
+    first = Window.partitionBy("list_name", "_code").orderBy("position", "entry_id")
+    hits = hits.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+    market = broker_code_market(F.col("_code"))
+    return hits.select(
+        from_broker_code(F.col("_code")).alias("symbol"), market.alias("market"),
+        screen_currency(market).alias("currency"), F.lit("screen").alias("tags"),
+    )
+
+
+def screen_currency(market: Column) -> Column:
+    """Currency of a screen hit: HKD, CNY or USD by market, else UNKNOWN."""
+    return default_currency(market, markets=["HK", "CN", "US"])
+
+
 def instruments(watchlist: DataFrame) -> DataFrame:
     """Distinct (symbol, market) of the watchlist with a non-empty symbol: the routed universe."""
     rows = watchlist.select(strip("symbol").alias("symbol"), upper_strip("market").alias("market"))
@@ -65,9 +95,7 @@ def malformed_specs(codes: DataFrame) -> DataFrame:
 
 def rules_universe(watchlist: DataFrame, markets=("US",)) -> DataFrame:
     """Distinct instruments of the whitelisted markets, currency defaulted by market, tagged from_rules."""
-    rows = clean_watchlist(watchlist).where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
-    currency = F.when(F.coalesce(F.col("currency"), F.lit("")) != "", F.col("currency")).otherwise(default_currency(F.col("market")))
-    rows = rows.withColumn("currency", currency)
+    rows = with_default_currency(clean_watchlist(watchlist).where(F.col("symbol").isNotNull() & (F.col("symbol") != "")))
     if markets:
         rows = rows.where(F.col("market").isin(list(markets)))
     return rows.select("symbol", "market", "currency").distinct().withColumn("tags", F.lit("from_rules"))
@@ -93,8 +121,7 @@ def dedupe_universe(codes: DataFrame, prefix: str = "screen_") -> DataFrame:
     hits = hits.withColumn("symbol", from_broker_code(F.col("_code"))).withColumn("market", broker_code_market(F.col("_code")))
     first_pair = Window.partitionBy("list_name", "symbol", "market").orderBy(*order)
     hits = hits.withColumn("_rn", F.row_number().over(first_pair)).where(F.col("_rn") == 1)
-    currency = F.coalesce(F.create_map(F.lit("HK"), F.lit("HKD"), F.lit("CN"), F.lit("CNY"), F.lit("US"), F.lit("USD"))[F.col("market")], F.lit("UNKNOWN"))
-    return hits.select("list_name", "entry_id", "symbol", "market", currency.alias("currency"), F.lit("screen").alias("tags"))
+    return hits.select("list_name", "entry_id", "symbol", "market", screen_currency(F.col("market")).alias("currency"), F.lit("screen").alias("tags"))
 
 
 def crosswalk(universe: DataFrame) -> DataFrame:

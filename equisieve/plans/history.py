@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import is_weekday
 from equisieve.functions.markets import market_from_ticker
-from equisieve.functions.symbols import store_symbol
+from equisieve.functions.symbols import to_suffix_ticker
 from equisieve.operators import bars as B
 from equisieve.operators import coverage as C
 from equisieve.operators.universe import instruments
@@ -146,12 +146,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instrument-days where vendors' latest closes differ by more than 1%."""
+    """Instrument-days where the broker's and the web vendor's latest closes differ by more than 0.5%."""
     from equisieve.operators.analytics import vendor_disagreement as disagree
 
     rows = B.usable_daily_rows(load(spark, data_dir, "vendor_bars"))
     out = disagree(rows).withColumn("market", market_from_ticker(F.col("symbol")))
-    return out.select("market", "symbol", "day", "sources", "min_close", "max_close", "low_source", "high_source", "rel_diff")
+    return out.select("market", "symbol", F.to_timestamp("day").alias("ts_utc"), "broker_close", "web_close", "rel_diff")
 
 
 def refresh_coverage_after_batch(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -184,13 +184,17 @@ def bars_snapshot(spark: SparkSession, data_dir: str, run_id: str = "run-00-0000
 
 
 def universe_bars(spark: SparkSession, data_dir: str, start: str = GAP_START, end: str = GAP_END) -> DataFrame:
-    """Stored bars of every watchlist instrument over [start, end]."""
+    """Stored bars of every watchlist instrument over [start, end].
+
+    Each instrument is looked up by its web ticker; a semi join never repeats
+    a bar when several watchlist lines name the same instrument.
+    """
     universe = instruments(load(spark, data_dir, "watchlist"))
-    keys = universe.select("market", store_symbol(F.col("symbol"), F.col("market")).alias("symbol")).distinct()
+    keys = universe.select("market", to_suffix_ticker(F.col("symbol"), F.col("market")).alias("symbol")).distinct()
     bars = daily_bars(spark, data_dir).where(
         (F.col("day") >= F.lit(start).cast("date")) & (F.col("day") <= F.lit(end).cast("date"))
     )
-    return bars.join(keys, ["market", "symbol"], "left_semi").select(*B.HISTORY_COLUMNS)
+    return bars.join(keys, ["market", "symbol"], "left_semi").select("market", "symbol", "ts_utc", "close", "volume", "source")
 
 
 def weekday_rows(df: DataFrame) -> DataFrame:
