@@ -13,7 +13,8 @@ from equisieve.functions.symbols import to_suffix_ticker
 from equisieve.operators import bars as B
 from equisieve.operators import coverage as C
 from equisieve.operators.universe import instruments
-from equisieve.plans.common import daily_bars, load
+from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, load, nan_null_sql
+from equisieve.plans.universe import UNIVERSE_SQL_CTE, ticker_sql
 from equisieve.session import ensure_utc, new_run_dir
 from equisieve.sources import store as S
 
@@ -199,3 +200,173 @@ def universe_bars(spark: SparkSession, data_dir: str, start: str = GAP_START, en
 
 def weekday_rows(df: DataFrame) -> DataFrame:
     return df.where(is_weekday(F.col("day")))
+
+
+# DuckDB statements of what the history queries return, used by the tests.
+# Weekday counts here enumerate the calendar, independently of the closed
+# form the Spark plans use.
+
+
+def _weekdays_sql(start: str, end: str) -> str:
+    return (
+        f"(SELECT count(*) FROM generate_series(CAST({start} AS TIMESTAMP), CAST({end} AS TIMESTAMP), INTERVAL 1 DAY) g(d) "
+        f"WHERE isodow(d) <= 5)"
+    )
+
+
+SYNC_HISTORY_FROM_LANDING_SQL = f"""WITH {DAILY_BARS_CTES}
+SELECT market, symbol, ts_utc, timeframe, adjustment, currency, open, high, low, close, volume, turnover, source FROM bars"""
+
+QUARANTINE_BAD_BARS_SQL = f"""WITH {DAILY_BARS_CTES}
+SELECT batch_id, source, code, time_key, landed_utc AS landed_at, reason FROM (
+  SELECT *, CASE WHEN timeframe IS NULL OR upper(timeframe) <> '1D' THEN 'bad_timeframe'
+                 WHEN ts IS NULL THEN 'bad_time' WHEN isodow(day) > 5 THEN 'weekend' END AS reason
+  FROM landed_rows
+) WHERE reason IS NOT NULL"""
+
+_COVERAGE_COLUMNS = f"""min(day) AS min_date, max(day) AS max_date, count(*) AS row_count,
+    arg_max(source, day) AS provider"""
+
+COVERAGE_SQL = f"""WITH {DAILY_BARS_CTES},
+agg AS (SELECT market, symbol, {_COVERAGE_COLUMNS} FROM bars GROUP BY market, symbol)
+SELECT 'history_bars' AS dataset, '1D' AS timeframe, 'forward' AS adjustment, market, symbol, provider, min_date, max_date,
+       row_count, row_count <> {_weekdays_sql('min_date', 'max_date')} AS has_gaps, CAST(1 AS INTEGER) AS schema_version
+FROM agg"""
+
+HAS_GAPS_SQL = f"""WITH days AS (
+  SELECT DISTINCT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')) AS market, symbol,
+         CAST(timezone('UTC', ts_utc) AS DATE) AS day
+  FROM legacy_processed WHERE ts_utc IS NOT NULL
+),
+per AS (
+  SELECT market, symbol, min(day) AS lo, max(day) AS hi, count(*) AS n, count(*) FILTER (WHERE isodow(day) > 5) AS weekend
+  FROM days GROUP BY market, symbol
+)
+SELECT market, symbol, n > 1 AND (weekend > 0 OR n <> {_weekdays_sql('lo', 'hi')}) AS has_gaps FROM per"""
+
+_MISSING_DAYS_CTES = f"""{DAILY_BARS_CTES},
+series AS (SELECT DISTINCT market, symbol FROM bars),
+calendar AS (
+  SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) AS ordinal
+  FROM generate_series(TIMESTAMP '{GAP_START}', TIMESTAMP '{GAP_END}', INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5
+),
+missing AS (
+  SELECT s.market, s.symbol, c.day, c.ordinal FROM series s CROSS JOIN calendar c
+  WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.market = s.market AND b.symbol = s.symbol AND b.day = c.day)
+),
+gaps AS (
+  SELECT market, symbol, min(day) AS start_date, max(day) AS end_date, count(*) AS missing_days FROM (
+    SELECT *, ordinal - row_number() OVER (PARTITION BY market, symbol ORDER BY day) AS island FROM missing
+  ) GROUP BY market, symbol, island
+)"""
+
+MISSING_BUSINESS_DAYS_SQL = f"WITH {_MISSING_DAYS_CTES} SELECT market, symbol, day FROM missing"
+GAP_WINDOWS_SQL = f"WITH {_MISSING_DAYS_CTES} SELECT market, symbol, start_date, end_date, missing_days FROM gaps"
+
+MERGE_WINDOWS_SQL = f"""WITH {_MISSING_DAYS_CTES},
+windows AS (
+  SELECT market, symbol, start_date, end_date, 'gap_fill' AS reason FROM gaps
+  UNION ALL
+  SELECT market, symbol, CAST(max(day) - INTERVAL 30 DAY AS DATE), DATE '{TODAY}', 'repair_only' FROM bars GROUP BY market, symbol
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS pos, max(end_date) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_end
+  FROM windows WINDOW w AS (PARTITION BY market, symbol ORDER BY start_date, end_date, reason)
+),
+grouped AS (
+  SELECT *, sum(CASE WHEN run_end IS NULL OR start_date > run_end + INTERVAL 1 DAY THEN 1 ELSE 0 END)
+              OVER (PARTITION BY market, symbol ORDER BY pos) AS grp
+  FROM ordered
+),
+reasons AS (SELECT market, symbol, grp, reason, min(pos) AS first_pos FROM grouped GROUP BY ALL),
+merged AS (
+  SELECT g.market, g.symbol, g.grp, min(start_date) AS start_date, max(end_date) AS end_date,
+         (SELECT string_agg(r.reason, '+' ORDER BY r.first_pos) FROM reasons r
+          WHERE r.market = g.market AND r.symbol = g.symbol AND r.grp = g.grp) AS reasons
+  FROM grouped g GROUP BY g.market, g.symbol, g.grp
+)
+SELECT market, symbol, start_date, end_date, reasons FROM merged WHERE start_date <= end_date"""
+
+FRESHNESS_SQL = f"""WITH {DAILY_BARS_CTES},
+agg AS (SELECT min(day) AS min_date, max(day) AS max_date FROM bars)
+SELECT min_date, max_date,
+  CAST(CASE WHEN max_date IS NULL THEN NULL WHEN max_date >= DATE '2026-03-01' THEN 0
+       ELSE {_weekdays_sql("max_date + INTERVAL 1 DAY", "DATE '2026-03-01'")} END AS BIGINT) AS lag_trading_days
+FROM agg"""
+
+LATE_ARRIVALS_SQL = f"""WITH {DAILY_BARS_CTES},
+delays AS (SELECT source, datediff('day', day, CAST(landed_utc AS DATE)) AS delay FROM landed_rows WHERE ts IS NOT NULL)
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE delay > 7) AS late_rows, CAST(max(delay) AS BIGINT) AS max_delay_days
+FROM delays GROUP BY source"""
+
+VENDOR_DISAGREEMENT_SQL = f"""WITH {DAILY_BARS_CTES},
+per_source AS (
+  SELECT * FROM (
+    SELECT symbol, day, source, {nan_null_sql('close')} AS close,
+           row_number() OVER (PARTITION BY source, symbol, day ORDER BY landed_utc DESC, batch_id DESC) AS rn
+    FROM usable
+  ) WHERE rn = 1
+),
+pairs AS (
+  SELECT b.symbol, b.day, b.close AS broker_close, w.close AS web_close
+  FROM per_source b JOIN per_source w ON b.symbol = w.symbol AND b.day = w.day
+  WHERE b.source = 'brokergw' AND w.source = 'webquotes' AND b.close IS NOT NULL AND w.close IS NOT NULL
+)
+SELECT {MARKET_OF_SYMBOL_SQL} AS market, symbol, CAST(day AS TIMESTAMP) AS ts_utc, broker_close, web_close,
+       abs(broker_close - web_close) / greatest(abs(broker_close), abs(web_close)) AS rel_diff
+FROM pairs
+WHERE greatest(abs(broker_close), abs(web_close)) > 0
+  AND abs(broker_close - web_close) / greatest(abs(broker_close), abs(web_close)) > 0.005"""
+
+DEDUPE_BARS_SQL = f"""WITH {DAILY_BARS_CTES},
+candidates AS (
+  SELECT market, symbol, ts_utc, open, high, low, close, volume, source, landed_at AS arrival FROM bars
+  UNION ALL
+  SELECT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')), symbol, date_trunc('day', timezone('UTC', ts_utc)),
+         {nan_null_sql('open')}, {nan_null_sql('high')}, {nan_null_sql('low')}, {nan_null_sql('close')},
+         {nan_null_sql('volume')}, 'legacy_processed', TIMESTAMP '1970-01-01 00:00:00'
+  FROM legacy_processed WHERE ts_utc IS NOT NULL AND isodow(timezone('UTC', ts_utc)) <= 5
+)
+SELECT market, symbol, ts_utc, open, high, low, close, volume, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY market, symbol, ts_utc
+    ORDER BY CASE WHEN starts_with(coalesce(source, ''), 'legacy_') THEN 0 ELSE 1 END DESC, arrival DESC, close DESC NULLS LAST) AS rn
+  FROM candidates
+) WHERE rn = 1"""
+
+REFRESH_COVERAGE_SQL = f"""WITH {DAILY_BARS_CTES},
+early_winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY landed_utc DESC, batch_id DESC) AS rn
+    FROM usable WHERE landed_utc < TIMESTAMP '2026-01-01 00:00:00'
+  ) WHERE rn = 1
+),
+early AS (
+  SELECT {MARKET_OF_SYMBOL_SQL} AS market, symbol, day, source, landed_utc FROM early_winners
+),
+old AS (
+  SELECT market, symbol, {_COVERAGE_COLUMNS}, max(landed_utc) AS last_synced_at FROM early GROUP BY market, symbol
+),
+fresh AS (
+  SELECT market, symbol, {_COVERAGE_COLUMNS}, max(landed_at) AS last_synced_at FROM bars GROUP BY market, symbol
+),
+touched AS (
+  SELECT DISTINCT symbol FROM usable WHERE landed_utc >= TIMESTAMP '2026-01-01 00:00:00'
+),
+result AS (
+  SELECT * FROM old WHERE symbol NOT IN (SELECT symbol FROM touched)
+  UNION ALL
+  SELECT * FROM fresh WHERE symbol IN (SELECT symbol FROM touched)
+)
+SELECT market, symbol, min_date, max_date, row_count, row_count <> {_weekdays_sql('min_date', 'max_date')} AS has_gaps,
+       last_synced_at
+FROM result"""
+
+BARS_SNAPSHOT_SQL = f"""WITH {DAILY_BARS_CTES}
+SELECT market, symbol, ts_utc, open, high, low, close, volume, source FROM bars
+WHERE day BETWEEN DATE '2025-06-01' AND DATE '2026-02-27'
+  AND (market, symbol) IN (SELECT DISTINCT market, symbol FROM fetch_attempts WHERE run_id = 'run-00-00001')"""
+
+UNIVERSE_BARS_SQL = f"""WITH {DAILY_BARS_CTES}, {UNIVERSE_SQL_CTE},
+tickers AS (SELECT DISTINCT market, {ticker_sql('symbol', 'market')} AS ticker FROM universe)
+SELECT market, symbol, ts_utc, close, volume, source FROM bars
+WHERE day BETWEEN DATE '{GAP_START}' AND DATE '{GAP_END}' AND (market, symbol) IN (SELECT market, ticker FROM tickers)"""
