@@ -15,7 +15,7 @@ from equisieve.operators import legacy as L
 from equisieve.operators import quotes as QT
 from equisieve.operators import routing as RT
 from equisieve.operators.universe import instruments
-from equisieve.plans.common import daily_bars, load
+from equisieve.plans.common import daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.plans.history import refresh_coverage, stored_daily_bars
 from equisieve.session import ensure_utc, new_run_dir
 from equisieve.sources import store as S
@@ -247,3 +247,134 @@ def migrate_legacy_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the legacy cache tables into a fresh history store and report the counts."""
     store = new_run_dir(spark, "migrated_history")
     return migrate_legacy(spark, load(spark, data_dir, "legacy_files"), load(spark, data_dir, "legacy_processed"), store)
+
+
+# DuckDB statements of what the operational queries return, used by the tests.
+
+_MSG = "lower(coalesce(error_message, ''))"
+_RETRY_BY_MESSAGE = " OR ".join(f"{_MSG} LIKE '%{m}%'" for m in ["empty_response", "timeout", "temporar", "rate"])
+
+
+def _error_class_sql(other: str = "error_type") -> str:
+    return (
+        f"CASE WHEN {_MSG} LIKE '%permission%' OR {_MSG} LIKE '%权限%' THEN 'PermissionDenied' "
+        f"WHEN {_MSG} LIKE '%rate%' OR {_MSG} LIKE '%频率%' OR {_MSG} LIKE '%too many%' THEN 'RateLimited' ELSE {other} END"
+    )
+
+
+def _retryable_sql(cls: str, always: str) -> str:
+    return (
+        f"CASE WHEN {cls} IN {always} THEN true "
+        f"WHEN {cls} IN ('PermissionDenied', 'NotSupported', 'ValueError') THEN false ELSE ({_RETRY_BY_MESSAGE}) END"
+    )
+
+
+CLASSIFY_ERRORS_SQL = f"""SELECT attempt_id,
+  CASE WHEN error_type IS NULL AND error_message IS NULL THEN NULL ELSE cls END AS error_class,
+  CASE WHEN error_type IS NULL AND error_message IS NULL THEN NULL
+       ELSE {_retryable_sql('cls', "('RateLimited', 'TimeoutError', 'ConnectionError')")} END AS retryable
+FROM (SELECT *, {_error_class_sql()} AS cls FROM fetch_attempts)"""
+
+FAILOVER_ATTEMPT_LOG_SQL = f"""WITH classified AS (
+  SELECT *, error_type IS NULL AS ok, CASE WHEN error_type IS NOT NULL THEN {_error_class_sql()} END AS cls
+  FROM fetch_attempts
+),
+judged AS (
+  SELECT *, CASE WHEN NOT ok THEN {_retryable_sql('cls', "('RateLimited', 'TimeoutError', 'ConnectionError', 'ProviderNotRegistered')")} END AS retry
+  FROM classified
+),
+ordered AS (
+  SELECT *, ok OR NOT retry AS stop,
+    coalesce(sum(CASE WHEN ok OR NOT retry THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stops_before,
+    lead(attempt_id) OVER w IS NULL AS last
+  FROM judged WINDOW w AS (PARTITION BY run_id, market, symbol ORDER BY position, attempt_id)
+)
+SELECT attempt_id, run_id, market, symbol, provider, position, CASE WHEN ok THEN 'success' ELSE 'failed' END AS status,
+       cls AS error_class, retry AS retryable, stop OR last AS terminal
+FROM ordered WHERE stops_before = 0"""
+
+PROVIDER_STATUS_SQL = f"""SELECT run_id, provider, count(DISTINCT (market, symbol)) AS symbols,
+  CAST(coalesce(sum(rows_fetched) FILTER (WHERE error_type IS NULL), 0) AS BIGINT) AS rows,
+  count(*) FILTER (WHERE error_type IS NOT NULL AND cls = 'PermissionDenied') AS permission_errors,
+  count(*) FILTER (WHERE error_type IS NOT NULL AND cls = 'RateLimited') AS rate_errors,
+  count(*) FILTER (WHERE error_type IS NOT NULL AND cls = 'other') AS other_errors,
+  CASE WHEN count(*) FILTER (WHERE error_type IS NULL) = 0 THEN 'error'
+       WHEN count(*) FILTER (WHERE error_type IS NOT NULL) > 0 THEN 'partial' ELSE 'ok' END AS status
+FROM (SELECT *, {_error_class_sql("'other'")} AS cls FROM fetch_attempts)
+GROUP BY run_id, provider"""
+
+QUALITY_GATES_SQL = """SELECT run_id, success_symbols, primary_empty, success_symbols >= 1 AND (NOT false OR NOT primary_empty) AS passed
+FROM (
+  SELECT run_id, count(DISTINCT (market, symbol)) FILTER (WHERE error_type IS NULL) AS success_symbols,
+         count(*) FILTER (WHERE position = 0 AND rows_fetched > 0) = 0 AS primary_empty
+  FROM fetch_attempts GROUP BY run_id
+)"""
+
+QUOTA_PREFLIGHT_SQL = f"""WITH used AS (
+  SELECT DISTINCT market, symbol FROM fetch_attempts
+  WHERE provider = 'brokergw' AND rows_fetched > 0
+    AND window_end > DATE '{TODAY}' - INTERVAL 30 DAY AND window_end <= DATE '{TODAY}'
+),
+requested AS (
+  SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol FROM watchlist
+  WHERE upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')) = 'HK' AND symbol IS NOT NULL
+    AND regexp_replace(symbol, '^\\s+|\\s+$', '', 'g') <> ''
+),
+totals AS (
+  SELECT (SELECT count(*) FROM used) AS used_quota,
+         (SELECT count(*) FROM requested WHERE symbol NOT IN (SELECT symbol FROM used)) AS new_codes
+)
+SELECT CAST(used_quota AS BIGINT) AS used_quota, CAST(greatest(1000 - used_quota, 0) AS BIGINT) AS remain_quota,
+  CASE WHEN used_quota + greatest(1000 - used_quota, 0) = 0 THEN 0.0
+       ELSE used_quota / (used_quota + greatest(1000 - used_quota, 0)) END AS used_ratio,
+  CAST(new_codes AS BIGINT) AS new_codes, greatest(1000 - used_quota, 0) <= 100 AS warn_low, used_quota >= 1000 AS warn_budget,
+  new_codes > greatest(1000 - used_quota, 0) AS warn_insufficient
+FROM totals"""
+
+PROVIDER_HEALTH_LATEST_SQL = """SELECT provider, probe_id, supports_history_bars, available, requires_network, notes,
+  timezone('UTC', checked_at) AS checked_at
+FROM (SELECT *, row_number() OVER (PARTITION BY provider ORDER BY checked_at DESC, probe_id DESC) AS rn FROM health_probes)
+WHERE rn = 1"""
+
+_QUOTE_TIME_TEXT = "regexp_replace(update_time, '^\\s+|\\s+$', '', 'g')"
+QUOTE_TIME_SQL = (
+    f"CASE WHEN regexp_matches({_QUOTE_TIME_TEXT}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?$') "
+    f"THEN timezone('UTC', TRY_CAST({_QUOTE_TIME_TEXT} || '+08:00' AS TIMESTAMPTZ)) ELSE {iso_utc_sql('update_time')} END"
+)
+_QUOTE_CODE = "upper(regexp_replace(code, '^\\s+|\\s+$', '', 'g'))"
+
+INGEST_QUOTE_SNAPSHOTS_SQL = f"""WITH q AS (
+  SELECT *, CASE WHEN regexp_matches({_QUOTE_CODE}, '^\\d{{5}}$') THEN 'HK.' || {_QUOTE_CODE} ELSE {_QUOTE_CODE} END AS c,
+         {QUOTE_TIME_SQL} AS t
+  FROM quote_snaps
+),
+m AS (
+  SELECT *, CASE WHEN strpos(c, '.') = 0 THEN 'UNKNOWN' ELSE CASE split_part(c, '.', 1)
+      WHEN 'US' THEN 'US' WHEN 'HK' THEN 'HK' WHEN 'SH' THEN 'CN' WHEN 'SZ' THEN 'CN'
+      WHEN 'DE' THEN 'EU' WHEN 'PA' THEN 'EU' WHEN 'AS' THEN 'EU' WHEN 'MI' THEN 'EU' ELSE 'UNKNOWN' END END AS market
+  FROM q
+)
+SELECT snap_id, coalesce(t, TIMESTAMP '{QUOTE_NOW}') AS ts_utc, c AS code, market,
+  CASE market WHEN 'US' THEN 'USD' WHEN 'HK' THEN 'HKD' WHEN 'CN' THEN 'CNY' WHEN 'EU' THEN 'EUR' ELSE 'UNKNOWN' END AS currency,
+  {nan_null_sql('bid_price')} AS bid, {nan_null_sql('ask_price')} AS ask, {nan_null_sql('last_price')} AS last, source, '' AS quality_flags
+FROM m"""
+
+QUOTES_STREAM_LATEST_SQL = f"""SELECT code, ts_utc, snap_id, bid, ask, last, ask - bid AS spread,
+  coalesce(bid IS NOT NULL AND ask IS NOT NULL AND bid > ask, false) AS crossed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY ts_utc DESC, snap_id DESC) AS rn FROM (
+    SELECT {_QUOTE_CODE} AS code, {QUOTE_TIME_SQL} AS ts_utc, snap_id,
+           {nan_null_sql('bid_price')} AS bid, {nan_null_sql('ask_price')} AS ask, {nan_null_sql('last_price')} AS last
+    FROM quote_snaps
+  ) WHERE ts_utc IS NOT NULL
+) WHERE rn = 1"""
+
+LATEST_BAR_SQL = f"""SELECT market, symbol, ts_utc, currency, open, high, low, close, volume, turnover FROM (
+  SELECT *, row_number() OVER (PARTITION BY market, symbol ORDER BY ts_utc DESC, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM (
+    SELECT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')) AS market, symbol, timezone('UTC', ts_utc) AS ts_utc, currency,
+           {nan_null_sql('open')} AS open, {nan_null_sql('high')} AS high, {nan_null_sql('low')} AS low,
+           {nan_null_sql('close')} AS close, {nan_null_sql('volume')} AS volume, {nan_null_sql('turnover')} AS turnover
+    FROM legacy_processed WHERE ts_utc IS NOT NULL
+  )
+) WHERE rn = 1"""
