@@ -225,7 +225,7 @@ SELECT batch_id, source, code, time_key, landed_utc AS landed_at, reason FROM (
 ) WHERE reason IS NOT NULL"""
 
 _COVERAGE_COLUMNS = f"""min(day) AS min_date, max(day) AS max_date, count(*) AS row_count,
-    arg_max(source, day) AS provider"""
+    arg_max_null(source, day) AS provider"""
 
 COVERAGE_SQL = f"""WITH {DAILY_BARS_CTES},
 agg AS (SELECT market, symbol, {_COVERAGE_COLUMNS} FROM bars GROUP BY market, symbol)

@@ -10,7 +10,7 @@ from equisieve.operators import prices as P
 from equisieve.operators import quality as Q
 from equisieve.operators import screens as SC
 from equisieve.operators.universe import watchlist_tags
-from equisieve.plans.common import daily_bars, load
+from equisieve.plans.common import DAILY_BARS_CTES, FEATURES_CTES, daily_bars, load, nan_null_sql
 
 AS_OF = "2026-02-27"
 # The shipped screen: 30 < MA(7) < 50 on daily bars.
@@ -116,3 +116,114 @@ def adjust_prices(spark: SparkSession, data_dir: str, mode: str = "forward") ->
 def resample_bars(spark: SparkSession, data_dir: str, timeframe: str = "1W") -> DataFrame:
     """Weekly bars per series from the stored daily bars."""
     return P.resample_bars(daily_bars(spark, data_dir), timeframe)
+
+
+# DuckDB statements of what the market-wide queries return, used by the tests.
+
+_FLAGS_SQL = """nullif(concat_ws(';',
+    CASE WHEN ((CASE WHEN open IS NULL THEN 1 ELSE 0 END) + (CASE WHEN high IS NULL THEN 1 ELSE 0 END)
+             + (CASE WHEN low IS NULL THEN 1 ELSE 0 END) + (CASE WHEN close IS NULL THEN 1 ELSE 0 END)
+             + (CASE WHEN volume IS NULL THEN 1 ELSE 0 END)) / 5.0 > 0.1 THEN 'missing_ratio_exceeded' END,
+    CASE WHEN high IS NOT NULL AND low IS NOT NULL AND high < low THEN 'invalid_ohlc' END), '')"""
+FLAGS_SQL = f"coalesce({_FLAGS_SQL}, '')"
+
+TAG_QUALITY_SQL = f"""SELECT ts_utc, symbol, market, open, high, low, close, volume, {FLAGS_SQL} AS quality_flags FROM (
+  SELECT timezone('UTC', ts_utc) AS ts_utc, symbol, market, {nan_null_sql('open')} AS open, {nan_null_sql('high')} AS high,
+         {nan_null_sql('low')} AS low, {nan_null_sql('close')} AS close, {nan_null_sql('volume')} AS volume
+  FROM legacy_processed
+)"""
+
+QUALITY_FLAG_COUNTS_SQL = f"""WITH {DAILY_BARS_CTES},
+pieces AS (SELECT trim(unnest(string_split({FLAGS_SQL}, ';'))) AS flag FROM bars)
+SELECT flag, count(*) AS count FROM pieces WHERE flag <> '' GROUP BY flag"""
+
+QUALITY_SUMMARY_SQL = f"""WITH {DAILY_BARS_CTES},
+b AS (SELECT count(*) AS total_rows, count(*) FILTER (WHERE {FLAGS_SQL} <> '') AS flagged_rows FROM bars)
+SELECT total_rows, flagged_rows, CASE WHEN total_rows = 0 THEN 0.0 ELSE flagged_rows / total_rows END AS missing_ratio,
+       (SELECT count(*) FROM quote_snaps WHERE delayed) AS delayed_quotes
+FROM b"""
+
+MARKET_BREADTH_SQL = f"""WITH {FEATURES_CTES}
+SELECT market, day, count(*) FILTER (WHERE ret_1d > 0) AS advancers, count(*) FILTER (WHERE ret_1d < 0) AS decliners,
+       count(*) FILTER (WHERE ret_1d = 0) AS unchanged, count(*) FILTER (WHERE ret_1d IS NULL) AS no_return, count(*) AS total
+FROM with_ret GROUP BY market, day"""
+
+PLATE_RETURNS_SQL = f"""WITH {FEATURES_CTES},
+members AS (SELECT DISTINCT plate_code, market, symbol FROM plates)
+SELECT m.plate_code, r.day, count(*) AS members, avg(r.ret_1d) AS avg_ret
+FROM with_ret r JOIN members m ON r.market = m.market AND r.symbol = m.symbol
+WHERE r.ret_1d IS NOT NULL GROUP BY m.plate_code, r.day"""
+
+# Bars up to the as-of date with the screen indicators, and the judged (last) bar per series.
+_JUDGED_CTES = f"""{DAILY_BARS_CTES},
+upto AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY market, symbol ORDER BY day DESC) AS _age,
+    CASE WHEN count(volume) OVER w5 > 0 THEN sum(volume) OVER w5 END AS acc_volume,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS ma_5,
+    CASE WHEN count(close) OVER w7 = 7 THEN avg(close) OVER w7 END AS ma_7,
+    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS ma_10,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma_20,
+    avg(close * volume) OVER w20 AS avg_turnover, avg(volume) OVER w20 AS avg_volume
+  FROM bars WHERE day <= DATE '{AS_OF}'
+  WINDOW s AS (PARTITION BY market, symbol ORDER BY day),
+         w5 AS (s ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), w7 AS (s ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w10 AS (s ROWS BETWEEN 9 PRECEDING AND CURRENT ROW), w20 AS (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+stacked AS (
+  SELECT *, coalesce(ma_5 > ma_10 AND ma_10 > ma_20, false) AS rising FROM upto
+),
+held AS (
+  SELECT *, count(*) FILTER (WHERE rising) OVER (PARTITION BY market, symbol ORDER BY day ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS held
+  FROM stacked
+),
+judged AS (SELECT * FROM held WHERE _age = 1)"""
+
+SCREEN_SIMPLE_SQL = f"""WITH {_JUDGED_CTES}
+SELECT market, symbol, day, close FROM judged WHERE close IS NOT NULL AND close >= 5 AND close <= 50"""
+SCREEN_ACCUMULATE_SQL = f"""WITH {_JUDGED_CTES}
+SELECT market, symbol, day, acc_volume FROM judged WHERE acc_volume >= 1000000"""
+SCREEN_PATTERN_SQL = f"""WITH {_JUDGED_CTES}
+SELECT market, symbol, day, ma_5, ma_10, ma_20 FROM judged WHERE held = 3"""
+SCREEN_INDICATOR_SQL = f"""WITH {_JUDGED_CTES}
+SELECT market, symbol, day, ma_7 FROM judged WHERE ma_7 > 30 AND ma_7 < 50"""
+SCREEN_UNIVERSE_SQL = f"""WITH {_JUDGED_CTES},
+hits AS (SELECT symbol, market, ma_7 FROM judged WHERE market = 'HK' AND ma_7 > 30 AND ma_7 < 50),
+numbered AS (SELECT *, row_number() OVER (ORDER BY ma_7 DESC, symbol) AS pos, count(*) OVER () AS all_count FROM hits)
+SELECT symbol, market, 'HKD' AS currency, 'screen_filter' AS tags, ma_7, all_count, all_count > 40000 AS truncated
+FROM numbered WHERE pos <= 40000"""
+
+SCREEN_FINANCIAL_SQL = f"""SELECT market, symbol, fiscal_year, report_date, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY market, symbol ORDER BY report_date DESC, report_id DESC) AS rn
+  FROM fundamentals WHERE field = 'pe_ratio' AND quarter = 'ANNUAL' AND report_date <= DATE '{AS_OF}'
+) WHERE rn = 1 AND value IS NOT NULL AND value >= 0 AND value <= 15"""
+
+LIQUIDITY_RULES_SQL = f"""WITH {_JUDGED_CTES},
+tags AS (
+  SELECT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')) AS market, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,
+         regexp_replace(unnest(string_split(tags, ';')), '^\\s+|\\s+$', '', 'g') AS tag
+  FROM watchlist WHERE tags IS NOT NULL
+),
+per AS (
+  SELECT market, symbol, bool_or(tag = 'exclude_st') AS excluded, bool_or(tag IN ('core', 'growth')) AS preferred
+  FROM tags GROUP BY market, symbol
+)
+SELECT j.market, j.symbol, j.avg_turnover, j.avg_volume, j.close, coalesce(p.preferred, false) AS preferred
+FROM judged j LEFT JOIN per p ON j.market = p.market AND j.symbol = p.symbol
+WHERE j.avg_turnover >= 10000000 AND j.avg_volume >= 100000 AND j.close BETWEEN 1 AND 1000 AND NOT coalesce(p.excluded, false)"""
+
+ADJUST_PRICES_SQL = f"""WITH {DAILY_BARS_CTES},
+factors AS (SELECT DISTINCT market, symbol, ex_date, factor, kind FROM corp_actions WHERE factor IS NOT NULL),
+scale AS (
+  SELECT b.market, b.symbol, b.ts_utc, b.open, b.high, b.low, b.close,
+         coalesce((SELECT product(f.factor) FROM factors f WHERE f.market = b.market AND f.symbol = b.symbol AND f.ex_date > b.day), 1.0) AS s
+  FROM bars b
+)
+SELECT market, symbol, ts_utc, 'forward' AS adjustment, open * s AS open, high * s AS high, low * s AS low, close * s AS close
+FROM scale"""
+
+RESAMPLE_BARS_SQL = f"""WITH {DAILY_BARS_CTES}
+SELECT market, symbol, '1W' AS timeframe, CAST(date_trunc('week', day) AS TIMESTAMP) AS ts_utc,
+       arg_min_null(open, day) AS open, max(high) AS high, min(low) AS low, arg_max_null(close, day) AS close,
+       sum(volume) AS volume, sum(turnover) AS turnover, count(*) AS bars
+FROM bars GROUP BY market, symbol, date_trunc('week', day)"""

@@ -341,10 +341,10 @@ QUOTE_TIME_SQL = (
     f"CASE WHEN regexp_matches({_QUOTE_TIME_TEXT}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?$') "
     f"THEN timezone('UTC', TRY_CAST({_QUOTE_TIME_TEXT} || '+08:00' AS TIMESTAMPTZ)) ELSE {iso_utc_sql('update_time')} END"
 )
-_QUOTE_CODE = "upper(regexp_replace(code, '^\\s+|\\s+$', '', 'g'))"
+QUOTE_CODE_SQL = "upper(regexp_replace(code, '^\\s+|\\s+$', '', 'g'))"
 
 INGEST_QUOTE_SNAPSHOTS_SQL = f"""WITH q AS (
-  SELECT *, CASE WHEN regexp_matches({_QUOTE_CODE}, '^\\d{{5}}$') THEN 'HK.' || {_QUOTE_CODE} ELSE {_QUOTE_CODE} END AS c,
+  SELECT *, CASE WHEN regexp_matches({QUOTE_CODE_SQL}, '^\\d{{5}}$') THEN 'HK.' || {QUOTE_CODE_SQL} ELSE {QUOTE_CODE_SQL} END AS c,
          {QUOTE_TIME_SQL} AS t
   FROM quote_snaps
 ),
@@ -359,16 +359,6 @@ SELECT snap_id, coalesce(t, TIMESTAMP '{QUOTE_NOW}') AS ts_utc, c AS code, marke
   {nan_null_sql('bid_price')} AS bid, {nan_null_sql('ask_price')} AS ask, {nan_null_sql('last_price')} AS last, source, '' AS quality_flags
 FROM m"""
 
-QUOTES_STREAM_LATEST_SQL = f"""SELECT code, ts_utc, snap_id, bid, ask, last, ask - bid AS spread,
-  coalesce(bid IS NOT NULL AND ask IS NOT NULL AND bid > ask, false) AS crossed
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY code ORDER BY ts_utc DESC, snap_id DESC) AS rn FROM (
-    SELECT {_QUOTE_CODE} AS code, {QUOTE_TIME_SQL} AS ts_utc, snap_id,
-           {nan_null_sql('bid_price')} AS bid, {nan_null_sql('ask_price')} AS ask, {nan_null_sql('last_price')} AS last
-    FROM quote_snaps
-  ) WHERE ts_utc IS NOT NULL
-) WHERE rn = 1"""
-
 LATEST_BAR_SQL = f"""SELECT market, symbol, ts_utc, currency, open, high, low, close, volume, turnover FROM (
   SELECT *, row_number() OVER (PARTITION BY market, symbol ORDER BY ts_utc DESC, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
   FROM (
@@ -378,3 +368,28 @@ LATEST_BAR_SQL = f"""SELECT market, symbol, ts_utc, currency, open, high, low, c
     FROM legacy_processed WHERE ts_utc IS NOT NULL
   )
 ) WHERE rn = 1"""
+
+MIGRATE_LEGACY_CACHE_SQL = f"""WITH seen AS (
+  SELECT body, regexp_extract(path, '^raw/([^/]+)/bars[^/]*\\.json$', 1) AS folder FROM legacy_files
+  WHERE regexp_matches(path, '^raw/[^/]+/bars[^/]*\\.json$')
+),
+arrays AS (
+  SELECT folder, CAST(body AS JSON) AS doc FROM seen WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+),
+objects AS (
+  SELECT folder, rec FROM (SELECT folder, unnest(json_extract(doc, '$[*]')) AS rec FROM arrays) WHERE json_type(rec) = 'OBJECT'
+),
+records AS (
+  SELECT {iso_utc_sql("rec->>'timestamp'")} AS ts, rec->>'symbol' AS symbol, rec->>'market' AS market,
+         coalesce(rec->>'timeframe', '1D') AS timeframe
+  FROM objects
+  UNION ALL
+  SELECT timezone('UTC', ts_utc), symbol, market, coalesce(timeframe, '1D') FROM legacy_processed
+),
+kept AS (
+  SELECT * FROM records
+  WHERE ts IS NOT NULL AND (upper(timeframe) <> '1D' OR isodow(ts) <= 5)
+)
+SELECT (SELECT count(*) FROM seen) AS files_seen, (SELECT count(*) FROM kept) AS rows_before_dedupe,
+       (SELECT count(*) FROM (SELECT DISTINCT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')), symbol, timeframe FROM kept))
+         AS series_touched"""

@@ -14,9 +14,11 @@ from equisieve.operators import selection as SEL
 from equisieve.operators import screens as SC
 from equisieve.operators.universe import instruments
 from equisieve.plans.common import daily_bars, load
-from equisieve.plans.history import stored_daily_bars, sync_landed_bars
+from equisieve.plans.history import FRESHNESS_SQL, SYNC_HISTORY_FROM_LANDING_SQL, stored_daily_bars, sync_landed_bars
 from equisieve.plans.markets import AS_OF, MA7_BETWEEN_30_AND_50
 from equisieve.plans.operations import fetch_results
+from equisieve.plans.research import LATEST_FEATURES_SQL, TOP_CANDIDATES_SQL
+from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL
 from equisieve.session import ensure_utc, new_run_dir
 from equisieve.sources import store as S
 
@@ -139,3 +141,15 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "diagnostics": (diagnostics, "json"),
     }
     return publish(outputs, run_dir)
+
+
+# DuckDB statement of the run summary, built from the statements of the queries it counts.
+RUN_SUMMARY_SQL = f"""SELECT
+  (SELECT count(*) FROM ({ROUTE_PROVIDERS_SQL})) + (SELECT count(*) FROM ({ROUTE_REJECTIONS_SQL})) AS universe_size,
+  (SELECT count(*) FROM ({ROUTE_PROVIDERS_SQL})) AS routed,
+  (SELECT count(*) FROM ({SYNC_HISTORY_FROM_LANDING_SQL})) AS bar_rows,
+  (SELECT count(*) FROM quote_snaps) AS quote_rows,
+  (SELECT count(*) FROM ({LATEST_FEATURES_SQL})) AS feature_rows,
+  (SELECT count(*) FROM ({TOP_CANDIDATES_SQL})) AS candidate_rows,
+  f.min_date, f.max_date, f.lag_trading_days
+FROM ({FRESHNESS_SQL}) f"""
