@@ -35,12 +35,17 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-sectional percentile of each series' latest return, ascending and reversed."""
+    """Cross-sectional percentile of each series' latest return, and its reverse.
+
+    p is the average-tie percentile among non-null returns (0 for null);
+    p_rev = 1 - p, the form the score uses for features where lower is
+    better, so a null return gets 1.
+    """
     latest = feat.latest_features(daily_bars(spark, data_dir)).select(
         "market", "symbol", F.round("ret_1d", sel.RANK_DECIMALS).alias("ret_1d")
     )
-    specs = [RankSpec("p", "ret_1d"), RankSpec("p_rev", "ret_1d", descending=True)]
-    return percentile_ranks(latest, ["market", "symbol"], specs).select("market", "symbol", "ret_1d", "p", "p_rev")
+    ranked = percentile_ranks(latest, ["market", "symbol"], [RankSpec("p", "ret_1d")])
+    return ranked.select("market", "symbol", "ret_1d", "p", (1 - F.col("p")).alias("p_rev"))
 
 
 def forecast_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ LATEST_FEATURES_SQL = f"""WITH {FEATURES_CTES}
 SELECT market, symbol, day, close, volume, turnover, ret_1d, sma_3_gap, volatility_3 FROM latest"""
 PERCENTILE_RANK_SQL = f"""WITH {FEATURES_CTES}
 SELECT market, symbol, round(ret_1d, 10) AS ret_1d, {_percentile_sql('ret_1d')} AS p,
-       {_percentile_sql('ret_1d', descending=True)} AS p_rev
+       1 - {_percentile_sql('ret_1d')} AS p_rev
 FROM latest"""
 COMPOSITE_SCORE_SQL = f"""WITH {FEATURES_CTES}
 SELECT symbol, market, ret_1d, volume, volatility_3, {_score_sql()} AS score
