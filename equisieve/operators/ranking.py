@@ -6,6 +6,10 @@ together; each range counts its own rows, a table with one row per range and
 feature (its size is bounded by the partition count times the feature count,
 so it is safe to broadcast) turns those counts into offsets, and ranks inside
 a range come from a window partitioned by range.
+
+The input, one row per ranked entity, is written once to the shared folder
+first: the range sampling pass and the join back would otherwise each
+recompute it from the full history.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equisieve.session import default_parallelism
+from equisieve.session import default_parallelism, stage
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,7 @@ def percentile_ranks(df: DataFrame, keys: list[str], specs: list[RankSpec], part
     a row of ``df``.
     """
     parts = partitions or default_parallelism(df.sparkSession)
+    df = stage(df, "rank-input")
     items = [
         F.struct(F.lit(s.out).alias("_f"), (-F.col(s.value) if s.descending else F.col(s.value)).cast("double").alias("_v"))
         for s in specs
@@ -77,7 +82,7 @@ def global_row_number(df: DataFrame, order: list, out: str = "rank", partitions:
     With ``total`` set, that column carries n on every row.
     """
     parts = partitions or default_parallelism(df.sparkSession)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id())
+    ranged = stage(df, "numbering-input").repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id())
     sizes = ranged.groupBy("_b").agg(F.count("*").alias("_bt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

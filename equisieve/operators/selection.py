@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
 from equisieve.operators.ranking import RankSpec, global_row_number, percentile_ranks
+from equisieve.session import stage
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ def with_forecast(features: DataFrame, forecasts: DataFrame | None) -> DataFrame
     """Left-join forecasts on (market, symbol); with no forecasts at all the column is 0.0."""
     if forecasts is None:
         return features.withColumn("forecast_return_5d", F.lit(0.0))
+    forecasts = stage(forecasts.select("market", "symbol", "forecast_return_5d"), "forecasts")
     has_any = forecasts.limit(1).count() > 0
     if not has_any:
         return features.withColumn("forecast_return_5d", F.lit(0.0))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
-from equisieve.functions.symbols import broker_code_market, from_broker_code, to_broker_code, to_suffix_ticker
+from equisieve.functions.symbols import (
+    broker_code_market, from_broker_code, store_symbol_from_codes, to_broker_code, to_suffix_ticker,
+)
 from equisieve.functions.text import strip, upper_strip
 
 UNIVERSE_COLUMNS = ["symbol", "market", "currency", "tags"]
@@ -147,3 +149,20 @@ def watchlist_tags(watchlist: DataFrame) -> DataFrame:
         F.explode(F.split(F.coalesce(F.col("tags"), F.lit("")), ";")).alias("_t"),
     )
     return rows.select("market", "symbol", strip("_t").alias("tag")).where(F.col("tag") != "").distinct()
+
+
+def with_store_symbol(rows: DataFrame, symbol: str = "symbol", market: str = "market", out: str = "store_symbol") -> DataFrame:
+    """Add the history store's instrument name for each (symbol, market).
+
+    The stripped inputs, the broker code and the web ticker are separate
+    columns first, so each crosswalk rule is evaluated once per row and the
+    generated code stays small.
+    """
+    staged = rows.withColumn("_xs", strip(symbol)).withColumn("_xm", upper_strip(market))
+    staged = staged.withColumn("_xb", to_broker_code(F.col("_xs"), F.col("_xm"))).withColumn(
+        "_xt", to_suffix_ticker(F.col("_xs"), F.col("_xm"))
+    )
+    # Never null ('' when a symbol cannot be mapped): joins on this column then add no
+    # inferred not-null filter that would copy the whole crosswalk into the scan.
+    name = F.coalesce(store_symbol_from_codes(F.col("_xb"), F.col("_xt"), F.col("_xm")), F.lit(""))
+    return staged.withColumn(out, name).drop("_xs", "_xm", "_xb", "_xt")

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
-from equisieve.functions.symbols import store_symbol
 from equisieve.functions.text import nan_to_null, upper_strip
 from equisieve.operators import attempts as AT
 from equisieve.operators import coverage as C
 from equisieve.operators import legacy as L
 from equisieve.operators import quotes as QT
 from equisieve.operators import routing as RT
-from equisieve.operators.universe import instruments
+from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.plans.history import refresh_coverage, stored_daily_bars
 from equisieve.session import ensure_utc, new_run_dir
@@ -104,7 +103,7 @@ def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 def _routed_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = instruments(load(spark, data_dir, "watchlist"))
     routed = RT.route_providers(universe, load(spark, data_dir, "provider_routes"))
-    return routed.withColumn("store_symbol", store_symbol(F.col("symbol"), F.col("market")))
+    return with_store_symbol(routed)
 
 
 def plan_backfill(
@@ -186,7 +185,7 @@ def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> D
     """
     universe = instruments(load(spark, data_dir, "watchlist"))
     routes = load(spark, data_dir, "provider_routes")
-    resolved = RT.resolve_routes(universe, routes).withColumn("store_symbol", store_symbol(F.col("symbol"), F.col("market")))
+    resolved = with_store_symbol(RT.resolve_routes(universe, routes))
     log = AT.failover_log(load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id))
     outcome = log.groupBy("market", F.col("symbol").alias("store_symbol")).agg(
         F.count_if(F.col("status") == "success").alias("_ok"),

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import weekdays_between
-from equisieve.functions.symbols import store_symbol
 from equisieve.operators import features as FE
 from equisieve.operators import quality as Q
 from equisieve.operators import routing as RT
 from equisieve.operators import selection as SEL
 from equisieve.operators import screens as SC
-from equisieve.operators.universe import instruments
+from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import daily_bars, load
 from equisieve.plans.history import FRESHNESS_SQL, SYNC_HISTORY_FROM_LANDING_SQL, stored_daily_bars, sync_landed_bars
 from equisieve.plans.markets import AS_OF, MA7_BETWEEN_30_AND_50
@@ -40,7 +39,7 @@ def daily_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     sync_landed_bars(spark, load(spark, data_dir, "vendor_bars"), store)
     universe = instruments(load(spark, data_dir, "watchlist"))
     routed = RT.route_providers(universe, load(spark, data_dir, "provider_routes"))
-    keys = routed.select("market", store_symbol(F.col("symbol"), F.col("market")).alias("symbol")).distinct()
+    keys = with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct()
     bars = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
     top = research_candidates(bars)
     return top.select("rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day")
@@ -125,7 +124,7 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "run_outputs")
     bars = daily_bars(spark, data_dir)
     universe = instruments(load(spark, data_dir, "watchlist"))
-    keys = universe.select("market", store_symbol(F.col("symbol"), F.col("market")).alias("symbol")).distinct()
+    keys = with_store_symbol(universe).select("market", F.col("store_symbol").alias("symbol")).distinct()
     snapshot = bars.join(keys, ["market", "symbol"], "left_semi")
     features = SEL.with_forecast(FE.latest_features(snapshot), None)
     candidates = SEL.top_candidates(features)

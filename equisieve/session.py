@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "equisieve") -> SparkSession:
@@ -52,3 +52,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Used where a small derived table (one row per instrument, say) would
+    otherwise be recomputed from the full history by each of several
+    consumers, such as a self-join or the sampling pass of a range
+    partitioning. A written table cuts the lineage and, unlike a cache,
+    survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
