@@ -27,19 +27,25 @@ def previous_weekday(day: Column) -> Column:
     return F.when(wd == 5, F.date_sub(day, 1)).when(wd == 6, F.date_sub(day, 2)).otherwise(day)
 
 
-def coverage(bars: DataFrame, dataset: str = "history_bars", timeframe: str = "1D", adjustment: str = "forward") -> DataFrame:
-    """One row per series: first and last day, bar count, source of the last bar, gap flag."""
+def coverage(bars: DataFrame, dataset: str = "history_bars", timeframe: str = "1D", adjustment: str = "forward", extra: list | None = None) -> DataFrame:
+    """One row per series: first and last day, bar count, source of the last bar, gap flag.
+
+    ``extra`` aggregate columns are computed in the same pass and kept.
+    """
+    extra = list(extra or [])
     agg = bars.groupBy(*SERIES).agg(
         F.min("day").alias("min_date"),
         F.max("day").alias("max_date"),
         F.count("*").alias("row_count"),
         F.max_by("source", "day").alias("provider"),
+        *extra,
     )
     return agg.select(
         F.lit(dataset).alias("dataset"), F.lit(timeframe).alias("timeframe"), F.lit(adjustment).alias("adjustment"),
         *SERIES, "provider", "min_date", "max_date", "row_count",
         (F.col("row_count") != weekdays_between(F.col("min_date"), F.col("max_date"))).alias("has_gaps"),
         F.lit(1).alias("schema_version"),
+        *[F.col(c) for c in agg.columns[len(SERIES) + 4:]],
     )
 
 

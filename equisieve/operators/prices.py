@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ADJUSTED = ["open", "high", "low", "close"]
@@ -43,21 +43,37 @@ def adjust_prices(bars: DataFrame, factors: DataFrame, mode: str = "forward") ->
     return out.select("market", "symbol", "ts_utc", F.lit(mode).alias("adjustment"), *adjusted)
 
 
-BUCKETS = {"1W": "week", "1M": "month"}
+# Bar periods: 1M is a calendar month, 1M_BAR one minute.
+CALENDAR_BUCKETS = {"1D": "day", "1W": "week", "1M": "month"}
+MINUTE_BUCKETS = {"60M": 60, "30M": 30, "15M": 15, "5M": 5, "1M_BAR": 1}
+TIMEFRAMES = [*CALENDAR_BUCKETS, *MINUTE_BUCKETS]
+
+
+def bucket_start(ts: Column, timeframe: str) -> Column:
+    """Start of the UTC bucket of ``timeframe`` holding ``ts`` (weeks start on Monday)."""
+    if timeframe in CALENDAR_BUCKETS:
+        return F.date_trunc(CALENDAR_BUCKETS[timeframe], ts)
+    if timeframe in MINUTE_BUCKETS:
+        width = MINUTE_BUCKETS[timeframe] * 60
+        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / width) * width)
+    raise ValueError(f"unsupported timeframe: {timeframe!r}")
 
 
 def resample_bars(bars: DataFrame, timeframe: str = "1W") -> DataFrame:
-    """Weekly (Monday start) or monthly bars per series from daily bars.
+    """Bars of ``timeframe`` per series from finer bars (or ticks with price as open, high,
+    low and close).
 
-    First open, max high, min low, last close, summed volume and turnover;
-    nulls are skipped by max, min and sums.
+    First open, max high, min low, last close by time, summed volume and
+    turnover; nulls are skipped by max, min and sums. ``bars`` counts the
+    input rows of each bucket. The aggregate combines map-side, so a heavily
+    traded instrument is reduced before the shuffle.
     """
-    if timeframe not in BUCKETS:
+    if timeframe not in TIMEFRAMES:
         raise ValueError(f"unsupported timeframe: {timeframe!r}")
-    bucket = F.date_trunc(BUCKETS[timeframe], F.col("ts_utc")).alias("ts_utc")
+    bucket = bucket_start(F.col("ts_utc"), timeframe).alias("ts_utc")
     agg = bars.groupBy("market", "symbol", bucket).agg(
-        F.min_by("open", "day").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-        F.max_by("close", "day").alias("close"), F.sum("volume").alias("volume"), F.sum("turnover").alias("turnover"),
+        F.min_by("open", "ts_utc").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "ts_utc").alias("close"), F.sum("volume").alias("volume"), F.sum("turnover").alias("turnover"),
         F.count("*").alias("bars"),
     )
     return agg.select("market", "symbol", F.lit(timeframe).alias("timeframe"), "ts_utc", "open", "high", "low", "close", "volume", "turnover", "bars")

@@ -33,9 +33,7 @@ class SyncReport:
 
 def coverage_with_sync_time(bars: DataFrame) -> DataFrame:
     """Coverage rows plus ``last_synced_at``, the latest arrival among each series' bars."""
-    cov = C.coverage(bars)
-    synced = bars.groupBy("market", "symbol").agg(F.max("landed_at").alias("last_synced_at"))
-    return cov.join(synced, ["market", "symbol"], "left")
+    return C.coverage(bars, extra=[F.max("landed_at").alias("last_synced_at")])
 
 
 def refresh_coverage(old: DataFrame, bars: DataFrame, touched: DataFrame) -> DataFrame:
@@ -60,7 +58,9 @@ def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) ->
     batch = B.landed_daily_bars(vendor_bars)
     touched = S.upsert_bars(batch, store)
     stored = stored_daily_bars(spark, store)
-    series = batch.select("market", "symbol").distinct()
+    # The touched series come straight from the usable landed rows; the
+    # per-day dedupe does not change which series a batch touches.
+    series = B.usable_daily_rows(vendor_bars).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol").distinct()
     S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored, series), store)
     return SyncReport(store, touched, quarantined)
 

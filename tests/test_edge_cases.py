@@ -317,3 +317,43 @@ def test_legacy_json_file_becomes_bars(spark):
     assert seen.count() == 2
     bars = L.conform_records(L.json_records(seen)).collect()
     assert [(r["source"], r["market"], r["volume"]) for r in bars] == [("legacy_futu", "HK", None)]
+
+
+def test_normalize_bars_defaults_and_time(spark):
+    from equisieve.operators.normalize import normalize_bars
+    raw = spark.createDataFrame(
+        [("2025-01-01T00:00:00Z", "AAPL", "US", "USD", "1D", 100, 101, 99, 100.5, 100000, 10050000),
+         ("2025-01-03", "AAPL", "US", "USD", "1d", 1, 1, 1, 1.0, 1, None),
+         ("2025-01-04", "AAPL", "US", "USD", "1D", 1, 1, 1, 1.0, 1, None),
+         ("bad", "AAPL", "US", "USD", "60M", 1, 1, 1, 1.0, 1, None)],
+        "timestamp string, symbol string, market string, currency string, timeframe string, open long, high long, "
+        "low long, close double, volume long, turnover long")
+    out = normalize_bars(raw, "yahoo").orderBy("ts_utc").collect()
+    assert [r["ts_utc"] for r in out] == [None, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 3)]
+    first = out[1]
+    assert (first["adjustment"], first["source"], first["turnover"], first["quality_flags"]) == ("forward", "yahoo", 10050000.0, "")
+    assert out[0]["timeframe"] == "60M"
+
+
+def test_conform_bars_fills_defaults(spark):
+    from equisieve.operators.normalize import conform_bars
+    raw = spark.createDataFrame([(dt.datetime(2025, 1, 3, 8), "AAPL", " us ", None, 1.0)],
+                                "ts_utc timestamp, symbol string, market string, currency string, close double")
+    row = conform_bars(raw).first()
+    assert (row["ts_utc"], row["market"], row["currency"], row["timeframe"], row["adjustment"]) == (
+        dt.datetime(2025, 1, 3), "US", "UNKNOWN", "1D", "forward")
+
+
+def test_resample_minutes_and_weeks(spark):
+    from equisieve.operators.prices import resample_bars
+    ticks = spark.createDataFrame(
+        [("HK", "A", dt.datetime(2026, 2, 16, 9, m), float(p), float(p), float(p), float(p), 10.0, None)
+         for m, p in [(0, 5), (7, 9), (14, 3), (15, 4), (29, 6)]],
+        "market string, symbol string, ts_utc timestamp, open double, high double, low double, close double, volume double, turnover double")
+    out = [(r["ts_utc"].minute, r["open"], r["high"], r["low"], r["close"], r["volume"], r["bars"])
+           for r in resample_bars(ticks, "15M").orderBy("ts_utc").collect()]
+    assert out == [(0, 5.0, 9.0, 3.0, 3.0, 30.0, 3), (15, 4.0, 6.0, 4.0, 6.0, 20.0, 2)]
+    week = resample_bars(ticks, "1W").first()
+    assert (week["ts_utc"], week["open"], week["close"], week["bars"]) == (dt.datetime(2026, 2, 16), 5.0, 6.0, 5)
+    with pytest.raises(ValueError):
+        resample_bars(ticks, "2H")
