@@ -18,7 +18,7 @@ from equisieve.plans.markets import AS_OF, MA7_BETWEEN_30_AND_50
 from equisieve.plans.operations import fetch_results
 from equisieve.plans.research import LATEST_FEATURES_SQL, TOP_CANDIDATES_SQL
 from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL
-from equisieve.session import ensure_utc, new_run_dir
+from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
 
 REFERENCE_DATE = "2026-03-01"
@@ -39,7 +39,7 @@ def daily_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     sync_landed_bars(spark, load(spark, data_dir, "vendor_bars"), store)
     universe = instruments(load(spark, data_dir, "watchlist"))
     routed = RT.route_providers(universe, load(spark, data_dir, "provider_routes"))
-    keys = with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct()
+    keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
     bars = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
     top = research_candidates(bars)
     return top.select("rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day")
@@ -124,7 +124,9 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "run_outputs")
     bars = daily_bars(spark, data_dir)
     universe = instruments(load(spark, data_dir, "watchlist"))
-    keys = with_store_symbol(universe).select("market", F.col("store_symbol").alias("symbol")).distinct()
+    # The instrument keys are written once: a plain table keeps Spark from copying the
+    # whole crosswalk into filters it infers for the semi join below.
+    keys = stage(with_store_symbol(universe).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
     snapshot = bars.join(keys, ["market", "symbol"], "left_semi")
     features = SEL.with_forecast(FE.latest_features(snapshot), None)
     candidates = SEL.top_candidates(features)
