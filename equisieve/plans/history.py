@@ -48,7 +48,7 @@ def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) ->
     """Merge landed vendor replies into the history store and refresh coverage.
 
     Unusable rows go to ``<store>/quarantine`` with their reason. The bar
-    upsert rewrites only touched (market, year) partitions, and coverage is
+    upsert rewrites only touched (market, year, month) partitions, and coverage is
     recomputed for touched series over their whole stored history.
     """
     ensure_utc(spark)

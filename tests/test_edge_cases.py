@@ -1,5 +1,6 @@
-"""Small hand-built inputs with known answers: the cases the original tool's tests
-assert, plus worked edge cases of the feature, rank, gap and window rules."""
+"""Small hand-built inputs with known answers: symbol mapping, routing, backfill,
+failover and landing cases, plus worked edge cases of the feature, rank, gap and
+window rules."""
 
 from __future__ import annotations
 
