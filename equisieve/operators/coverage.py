@@ -72,7 +72,8 @@ def _gap_runs(bars: DataFrame, start: str, end: str) -> DataFrame:
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     series = bars.select(*SERIES).distinct()
     sentinels = series.select(*SERIES, F.explode(F.array(F.date_sub(lo, 1), F.date_add(hi, 1))).alias("day"))
-    inside = bars.where((F.col("day") >= lo) & (F.col("day") <= hi)).select(*SERIES, "day")
+    # Only stored weekdays bound a run: a stray weekend bar must not split a Friday-Monday run.
+    inside = bars.where((F.col("day") >= lo) & (F.col("day") <= hi) & is_weekday(F.col("day"))).select(*SERIES, "day")
     points = inside.unionByName(sentinels)
     w = Window.partitionBy(*SERIES).orderBy("day")
     runs = points.withColumn("_prev", F.lag("day").over(w)).where(F.col("_prev").isNotNull())
