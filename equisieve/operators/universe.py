@@ -15,7 +15,14 @@ UNIVERSE_COLUMNS = ["symbol", "market", "currency", "tags"]
 
 
 def clean_watchlist(watchlist: DataFrame) -> DataFrame:
-    """Light cleaning, no deduplication: strip symbol, strip and upper-case market and currency."""
+    """Light cleaning, no deduplication: strip symbol, strip and upper-case market and currency.
+
+    Fails when one of symbol, market, currency or tags is missing; other
+    columns are dropped.
+    """
+    missing = [c for c in UNIVERSE_COLUMNS if c not in watchlist.columns]
+    if missing:
+        raise ValueError(f"watchlist lacks required columns: {missing}")
     return watchlist.select(
         strip("symbol").alias("symbol"), upper_strip("market").alias("market"),
         upper_strip("currency").alias("currency"), "tags",

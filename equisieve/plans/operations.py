@@ -193,13 +193,12 @@ def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> D
         F.max_by(F.when(F.col("status") == "success", F.col("provider")), F.when(F.col("status") == "success", F.col("position"))).alias("final_provider"),
         F.max_by(F.struct("error_type", "error_message"), F.when(F.col("error_type").isNotNull(), F.struct("position", "attempt_id"))).alias("_err"),
     )
-    bars = daily_bars(spark, data_dir)
-    w = Window.partitionBy("market", "symbol").orderBy(F.col("day").desc())
-    latest = bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
-        "market", F.col("symbol").alias("store_symbol"), F.col("ts_utc").alias("latest_bar_ts_utc"), "open", "close", "high", "low", "turnover"
-    )
-    counts = bars.groupBy("market", F.col("symbol").alias("store_symbol")).agg(F.count("*").alias("rows"))
-    joined = resolved.join(outcome, ["market", "store_symbol"], "left").join(latest, ["market", "store_symbol"], "left").join(counts, ["market", "store_symbol"], "left")
+    # Row count and latest bar per series in one aggregate, combined map-side.
+    latest = daily_bars(spark, data_dir).groupBy("market", F.col("symbol").alias("store_symbol")).agg(
+        F.count("*").alias("rows"),
+        F.max_by(F.struct(F.col("ts_utc").alias("latest_bar_ts_utc"), "open", "close", "high", "low", "turnover"), "day").alias("_bar"),
+    ).select("market", "store_symbol", "rows", "_bar.*")
+    joined = resolved.join(outcome, ["market", "store_symbol"], "left").join(latest, ["market", "store_symbol"], "left")
     status = (
         F.when(F.col("_ok") > 0, "success")
         .when(F.col("_tried") > 0, "failed")

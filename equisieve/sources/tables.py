@@ -65,3 +65,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A watchlist kept as CSV with a header: every column read as text, so symbols keep
+    their leading zeros and nothing is inferred. Cleaning is ``clean_watchlist``'s job."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)

@@ -358,3 +358,17 @@ def test_resample_minutes_and_weeks(spark):
     assert (week["ts_utc"], week["open"], week["close"], week["bars"]) == (dt.datetime(2026, 2, 16), 5.0, 6.0, 5)
     with pytest.raises(ValueError):
         resample_bars(ticks, "2H")
+
+
+def test_watchlist_csv_keeps_zeros_and_requires_columns(spark, scratch):
+    import uuid
+
+    from equisieve.sources.tables import read_watchlist_csv
+    folder = f"{scratch}/watchlist-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([("00700", " hk ", "hkd", "core;growth", "x"), ("\tAAPL ", "US", None, None, "y")],
+                          "symbol string, market string, currency string, tags string, note string") \
+        .coalesce(1).write.option("header", True).csv(folder)
+    rows = sorted(tuple(r) for r in U.clean_watchlist(read_watchlist_csv(spark, folder)).collect())
+    assert rows == [("00700", "HK", "HKD", "core;growth"), ("AAPL", "US", None, None)]
+    with pytest.raises(ValueError):
+        U.clean_watchlist(read_watchlist_csv(spark, folder).drop("tags"))
