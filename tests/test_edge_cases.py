@@ -372,3 +372,35 @@ def test_watchlist_csv_keeps_zeros_and_requires_columns(spark, scratch):
     assert rows == [("00700", "HK", "HKD", "core;growth"), ("AAPL", "US", None, None)]
     with pytest.raises(ValueError):
         U.clean_watchlist(read_watchlist_csv(spark, folder).drop("tags"))
+
+
+def test_adjust_prices_modes(spark):
+    from equisieve.operators.prices import adjust_prices
+    bars = spark.createDataFrame(
+        [("HK", "A", dt.datetime(2026, 2, d), D(2026, 2, d), 10.0, 12.0, 8.0, 10.0) for d in (16, 17, 18)],
+        "market string, symbol string, ts_utc timestamp, day date, open double, high double, low double, close double")
+    factors = spark.createDataFrame([("HK", "A", D(2026, 2, 17), 0.5), ("HK", "A", D(2026, 2, 18), 0.8), ("HK", "B", D(2026, 2, 17), 0.1)],
+                                    "market string, symbol string, ex_date date, factor double")
+    fwd = [r["close"] for r in adjust_prices(bars, factors, "forward").orderBy("ts_utc").collect()]
+    back = [r["close"] for r in adjust_prices(bars, factors, "backward").orderBy("ts_utc").collect()]
+    none = [r["close"] for r in adjust_prices(bars, factors, "none").orderBy("ts_utc").collect()]
+    assert fwd == pytest.approx([4.0, 8.0, 10.0])
+    assert back == pytest.approx([10.0, 20.0, 25.0])
+    assert none == [10.0, 10.0, 10.0]
+    with pytest.raises(ValueError):
+        adjust_prices(bars, factors, "sideways")
+
+
+def test_forecast_is_least_squares_on_log_close(spark):
+    import numpy as np
+
+    from equisieve.operators.forecast import forecast_returns
+    closes = [10.0, 10.5, None, 11.2, 0.0, 11.9] + [12.0 + 0.1 * k for k in range(20)]
+    bars = _bars(spark, closes)
+    got = forecast_returns(bars).first()["forecast_return_5d"]
+    last = closes[-20:]
+    xs = [i + 1 for i, c in enumerate(last) if c is not None and c > 0]
+    ys = [np.log(c) for c in last if c is not None and c > 0]
+    slope = np.polyfit(xs, ys, 1)[0]
+    assert got == pytest.approx(np.exp(5 * slope) - 1, rel=1e-9)
+    assert forecast_returns(_bars(spark, [10.0, 11.0])).count() == 0
