@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ class SyncReport:
     store: str
     touched_partitions: list
     quarantined_rows: int
+    sync_id: str
 
 
 def coverage_with_sync_time(bars: DataFrame) -> DataFrame:
@@ -47,14 +49,20 @@ def refresh_coverage(old: DataFrame, bars: DataFrame, touched: DataFrame) -> Dat
 def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) -> SyncReport:
     """Merge landed vendor replies into the history store and refresh coverage.
 
-    Unusable rows go to ``<store>/quarantine`` with their reason. The bar
-    upsert rewrites only touched (market, year, month) partitions, and coverage is
+    Unusable rows are appended to ``<store>/quarantine`` with their reason,
+    in a partition of their own sync, so the count reported for this sync
+    reads only that partition however long the log grows. The bar upsert
+    rewrites only touched (market, year, month) partitions, and coverage is
     recomputed for touched series over their whole stored history.
     """
     ensure_utc(spark)
-    quarantine = B.quarantined_rows(vendor_bars)
-    S.append_log(quarantine.withColumn("quarantined_in", F.lit(store)), f"{store}/quarantine")
-    quarantined = spark.read.parquet(f"{store}/quarantine").count() if S.path_exists(spark, f"{store}/quarantine") else 0
+    sync_id = uuid.uuid4().hex[:16]
+    quarantine = B.quarantined_rows(vendor_bars).withColumn("sync_id", F.lit(sync_id))
+    S.append_log(quarantine, f"{store}/quarantine", partition_by=["sync_id"])
+    quarantined = 0
+    if S.path_exists(spark, f"{store}/quarantine"):
+        log = spark.read.schema(quarantine.schema).parquet(f"{store}/quarantine")
+        quarantined = log.where(F.col("sync_id") == sync_id).count()
     batch = B.landed_daily_bars(vendor_bars)
     touched = S.upsert_bars(batch, store)
     stored = stored_daily_bars(spark, store)
@@ -62,7 +70,7 @@ def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) ->
     # per-day dedupe does not change which series a batch touches.
     series = B.usable_daily_rows(vendor_bars).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol").distinct()
     S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored, series), store)
-    return SyncReport(store, touched, quarantined)
+    return SyncReport(store, touched, quarantined, sync_id)
 
 
 def stored_daily_bars(spark: SparkSession, store: str) -> DataFrame:

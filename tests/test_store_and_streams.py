@@ -102,3 +102,12 @@ def test_quotes_stream_keeps_latest_per_code(spark, scratch):
     assert out["US.AAPL"]["spread"] is None and out["US.AAPL"]["last"] is None
     again = {r["code"]: r["snap_id"] for r in run_quotes_latest(spark, landing, table, ckpt).collect()}
     assert again == {"HK.00700": 2, "US.AAPL": 4}
+
+
+def test_sync_reports_only_its_own_quarantine(spark, scratch):
+    store = _folder(scratch, "store")
+    bad = spark.createDataFrame([("b1", "webquotes", "AAPL", "2026/02/16", "1D", 1.0, 1.0, 1.0, 1.0, 1, None, dt.datetime(2026, 2, 17))],
+                                VENDOR_SCHEMA)
+    assert sync_landed_bars(spark, bad, store).quarantined_rows == 1
+    assert sync_landed_bars(spark, bad.union(bad), store).quarantined_rows == 2
+    assert spark.read.parquet(f"{store}/quarantine").count() == 3
