@@ -129,3 +129,57 @@ def test_landed_dedupe_keeps_the_latest_arrival(spark, rows):
     assert set(got) == set(best)
     for key, (_, closes) in best.items():
         assert got[key] in closes
+
+
+def _brute_backfill(stored: set, start: dt.date, end: dt.date, floor: dt.date, repair: int, limit: int) -> set:
+    rs, re, r = max(start, floor), end, max(repair, 0)
+    if not stored:
+        return {(rs, re, "bootstrap")} if rs <= re else set()
+    m = max(stored)
+    missing = [d for d in _weekdays(rs, min(m, re)) if d not in stored]
+    if len(missing) > limit:
+        return {(rs, re, "full_resync_due_to_gaps")} if rs <= re else set()
+    windows = []
+    run: list = []
+    for d in missing + [None]:
+        if run and (d is None or _weekdays(run[-1], d)[1:] != [d]):
+            windows.append((run[0], run[-1], "gap_fill"))
+            run = []
+        if d is not None:
+            run.append(d)
+    if m >= re:
+        windows.append((max(m - dt.timedelta(days=r), rs), re, "repair_only"))
+    else:
+        windows.append((min(m - dt.timedelta(days=r - 1), rs), re, "repair_and_append"))
+    merged: list = []
+    for s, e, why in sorted(windows):
+        if merged and s <= merged[-1][1] + dt.timedelta(days=1):
+            merged[-1][1] = max(merged[-1][1], e)
+            if why not in merged[-1][2]:
+                merged[-1][2].append(why)
+        else:
+            merged.append([s, e, [why]])
+    return {(s, e, "+".join(w)) for s, e, w in merged if s <= e}
+
+
+@SETTINGS
+@given(series=st.lists(st.sets(st.integers(0, 90), max_size=40), min_size=1, max_size=15),
+       start=st.integers(-10, 60), span=st.integers(0, 80), repair=st.integers(-1, 20), limit=st.integers(0, 30))
+def test_backfill_plan_matches_the_window_rules(spark, series, start, span, repair, limit):
+    from equisieve.plans.operations import plan_backfill
+
+    floor = BASE + dt.timedelta(days=5)
+    lo, hi = BASE + dt.timedelta(days=start), BASE + dt.timedelta(days=start + span)
+    names = [f"S{i}" for i in range(len(series))]
+    assignments = spark.createDataFrame([(n, "US", n, "webquotes", []) for n in names],
+                                        "symbol string, market string, store_symbol string, provider string, fallback_providers array<string>")
+    rows = [("US", f"S{i}", BASE + dt.timedelta(days=d)) for i, days in enumerate(series) for d in days
+            if (BASE + dt.timedelta(days=d)).weekday() < 5]
+    bars = spark.createDataFrame(rows, "market string, symbol string, day date")
+    out = plan_backfill(assignments, bars, start=str(lo), end=str(hi), bootstrap=str(floor), repair_days=repair, max_gap_days=limit)
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["symbol"], set()).add((r["start_date"], r["end_date"], r["reason"]))
+    for i, days in enumerate(series):
+        stored = {BASE + dt.timedelta(days=d) for d in days if (BASE + dt.timedelta(days=d)).weekday() < 5}
+        assert got.get(f"S{i}", set()) == _brute_backfill(stored, lo, hi, floor, repair, limit), f"S{i}"
