@@ -404,3 +404,39 @@ def test_forecast_is_least_squares_on_log_close(spark):
     slope = np.polyfit(xs, ys, 1)[0]
     assert got == pytest.approx(np.exp(5 * slope) - 1, rel=1e-9)
     assert forecast_returns(_bars(spark, [10.0, 11.0])).count() == 0
+
+
+def test_fetch_results_statuses(spark, scratch):
+    import uuid
+
+    from equisieve.plans.operations import fetch_results
+    from equisieve.sources.tables import SCHEMAS
+
+    folder = f"{scratch}/tables-{uuid.uuid4().hex[:8]}"
+
+    def put(name, rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+    put("watchlist", [("0700.HK", "HK", "HKD", None), ("AAPL", "US", "USD", None), ("7203", "JP", "JPY", None), ("MSFT", "US", "USD", None)])
+    put("provider_routes", [
+        ("brokergw", "broker", True, ["HK"], [], "history_bars", "HK", 0),
+        ("webquotes", "web", True, [], [], "history_bars", "HK", 1),
+        ("webquotes", "web", True, [], [], "history_bars", "US", 0),
+    ])
+    t = dt.datetime(2026, 2, 27, 1)
+    put("fetch_attempts", [
+        (1, "run-1", "0700.HK", "HK", "brokergw", 0, D(2026, 2, 1), D(2026, 2, 27), 0, "RuntimeError", "rate limit hit", t, t),
+        (2, "run-1", "0700.HK", "HK", "webquotes", 1, D(2026, 2, 1), D(2026, 2, 27), 2, None, None, t, t),
+        (3, "run-1", "AAPL", "US", "webquotes", 0, D(2026, 2, 1), D(2026, 2, 27), 0, "PermissionDenied", "no permission", t, t),
+    ])
+    land = dt.datetime(2026, 2, 27, 2)
+    put("vendor_bars", [
+        ("b1", "webquotes", "0700.HK", "2026-02-26", "1D", 1.0, 2.0, 0.5, 1.5, 10, None, land),
+        ("b1", "webquotes", "0700.HK", "2026-02-27", "1D", 1.0, 2.0, 0.5, 1.7, 10, None, land),
+    ])
+    out = {r["symbol"]: r for r in fetch_results(spark, folder, run_id="run-1").collect()}
+    assert {s: out[s]["status"] for s in out} == {"0700.HK": "success", "AAPL": "failed", "7203": "skipped", "MSFT": "assigned"}
+    hk = out["0700.HK"]
+    assert (hk["route_provider"], hk["final_provider"], hk["rows"], hk["close"]) == ("brokergw", "webquotes", 2, 1.7)
+    assert hk["error_type"] == "RuntimeError"
+    assert out["AAPL"]["final_provider"] is None and out["7203"]["route_provider"] is None
