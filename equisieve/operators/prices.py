@@ -31,14 +31,19 @@ def adjust_prices(bars: DataFrame, factors: DataFrame, mode: str = "forward") ->
         *[F.lit(None).cast("double").alias(c) for c in ADJUSTED], F.col("factor"), F.lit(0).alias("_is_bar"),
     )
     rows = base.withColumn("factor", F.lit(None).cast("double")).withColumn("_is_bar", F.lit(1)).unionByName(events)
-    # On one date the events sort before the bar: forward looks strictly after, backward includes the date.
-    w = Window.partitionBy("market", "symbol").orderBy("day", "_is_bar")
+    # Both modes use a running product over the rows before the bar, which Spark
+    # evaluates incrementally (a frame reaching to the end of the partition would
+    # be recomputed for every row). Backward walks forward in time with the events
+    # of a date ahead of its bar, so they count; forward walks backward in time
+    # with the bar ahead of its date's events, so only later dates count.
+    series = Window.partitionBy("market", "symbol")
     if mode == "forward":
-        scale = F.coalesce(F.product("factor").over(w.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
+        w = series.orderBy(F.col("day").desc(), F.col("_is_bar").desc())
         adjusted = [(F.col(c) * F.col("_s")).alias(c) for c in ADJUSTED]
     else:
-        scale = F.coalesce(F.product("factor").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+        w = series.orderBy("day", "_is_bar")
         adjusted = [F.try_divide(F.col(c), F.col("_s")).alias(c) for c in ADJUSTED]
+    scale = F.coalesce(F.product("factor").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
     out = rows.withColumn("_s", scale).where(F.col("_is_bar") == 1)
     return out.select("market", "symbol", "ts_utc", F.lit(mode).alias("adjustment"), *adjusted)
 
