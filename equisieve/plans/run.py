@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import weekdays_between
+from equisieve.operators import coverage as C
 from equisieve.operators import features as FE
 from equisieve.operators import quality as Q
 from equisieve.operators import routing as RT
@@ -31,18 +32,36 @@ def research_candidates(bars: DataFrame, rules: SEL.HardFilters = SEL.HardFilter
     return SEL.top_candidates(features, rules, None, top_n)
 
 
-def daily_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole run: route the watchlist, sync the landed bars into a fresh store, tag quality,
-    compute features, filter, score and return the top candidates among routed instruments."""
+def daily_screening_run(spark: SparkSession, data_dir: str, store: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """One whole run: route the watchlist, sync the landed bars into the history store, tag
+    quality, compute features, filter, score, write the run's report tables and return the
+    top candidates among routed instruments.
+
+    ``store`` is the history store to merge into (a fresh one when None);
+    ``run_dir`` receives the report tables: candidates, quality summary, flag
+    counts, freshness, routing rejections and fetch results.
+    """
     ensure_utc(spark)
-    store = new_run_dir(spark, "run_history")
+    store = store or new_run_dir(spark, "run_history")
+    run_dir = run_dir or new_run_dir(spark, "run_reports")
     sync_landed_bars(spark, load(spark, data_dir, "vendor_bars"), store)
     universe = instruments(load(spark, data_dir, "watchlist"))
-    routed = RT.route_providers(universe, load(spark, data_dir, "provider_routes"))
+    routes = load(spark, data_dir, "provider_routes")
+    routed = RT.route_providers(universe, routes)
     keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
     bars = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
-    top = research_candidates(bars)
-    return top.select("rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day")
+    columns = ["rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day"]
+    top = research_candidates(bars).select(*columns)
+    tagged = Q.tag_quality(bars)
+    publish({
+        "candidates": (top, "parquet"),
+        "quality_summary": (Q.quality_summary(tagged, load(spark, data_dir, "quote_snaps")), "json"),
+        "quality_flag_counts": (Q.flag_counts(tagged), "json"),
+        "freshness": (C.freshness(bars, REFERENCE_DATE), "json"),
+        "route_rejections": (RT.route_rejections(universe, routes), "json"),
+        "fetch_results": (fetch_results(spark, data_dir), "csv"),
+    }, run_dir)
+    return spark.read.parquet(f"{run_dir}/candidates").select(*columns)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

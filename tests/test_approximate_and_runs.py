@@ -48,8 +48,11 @@ def test_active_symbols_within_relative_error(spark, odd):
         assert abs(got[key] - count) <= max(0.05 * count, 2)
 
 
-def test_daily_run_returns_ranked_candidates(spark, odd):
-    out = run.daily_screening_run(spark, odd).collect()
+def test_daily_run_returns_ranked_candidates(spark, odd, scratch):
+    reports = f"{scratch}/daily-run-reports"
+    out = run.daily_screening_run(spark, odd, run_dir=reports).orderBy("rank").collect()
+    for table in ("candidates", "quality_summary", "quality_flag_counts", "freshness", "route_rejections", "fetch_results"):
+        assert os.path.isdir(f"{reports}/{table}")
     assert [r["rank"] for r in out] == list(range(1, len(out) + 1)) and len(out) <= 20
     assert all(r["market"] == "HK" and r["close"] >= 5 for r in out)
     assert [r["score"] for r in out] == sorted((r["score"] for r in out), reverse=True)

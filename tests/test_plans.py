@@ -39,3 +39,33 @@ def test_top_candidates_is_a_distributed_top_k(spark, data_root):
 def test_series_windows_are_partitioned(spark, data_root):
     plan = _plan(research.latest_features(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan
+
+
+def test_landing_dedupe_limits_rows_before_the_shuffle(spark, data_root):
+    plan = _plan(research.latest_features(spark, f"{data_root}/sf0.001"))
+    limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
+
+
+@pytest.mark.parametrize("query", [history.vendor_disagreement, history.coverage, markets.resample_bars, markets.return_quantiles_approx])
+def test_hot_keys_are_combined_map_side(spark, data_root, query):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
+    assert "partial_" in plan
+
+
+def test_hot_code_is_deduplicated_exactly(spark):
+    """One code holds far more than a third of the rows, landed again and again for
+    the same days; the result still holds one bar per day, the latest landing."""
+    import datetime as dt
+
+    from equisieve.operators.bars import landed_daily_bars
+    schema = ("batch_id string, source string, code string, time_key string, timeframe string, open double, high double, "
+              "low double, close double, volume bigint, turnover double, landed_at timestamp")
+    rows = [(f"b{k}", "brokergw", "HK.09001", f"2026-02-{16 + d:02d}", "1D", 1.0, 1.0, 1.0, float(k), 1, None,
+             dt.datetime(2026, 3, 1) + dt.timedelta(minutes=k)) for k in range(3000) for d in range(5)]
+    rows += [("c1", "webquotes", f"C{i}", "2026-02-16", "1D", 1.0, 1.0, 1.0, 1.0, 1, None, dt.datetime(2026, 3, 1)) for i in range(50)]
+    df = spark.createDataFrame(rows, schema).repartition(8)
+    out = landed_daily_bars(df)
+    hot = sorted((r["ts_utc"].day, r["close"]) for r in out.where("symbol = '9001.HK'").collect())
+    assert hot == [(16 + d, 2999.0) for d in range(5)]
+    assert out.count() == 55
