@@ -7,9 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "equisieve") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, UI off."""
-    return (
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "equisieve", extra: dict | None = None,
+) -> SparkSession:
+    """A session with the settings every job here assumes: UTC, AQE on, UI off.
+
+    ``extra`` adds or overrides settings, for example on a cluster
+    ``{"spark.checkpoint.dir": "<shared folder>", "spark.sql.files.maxPartitionBytes": "256m"}``.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -18,8 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, str(value))
+    return builder.getOrCreate()
 
 
 def ensure_utc(spark: SparkSession) -> None:

@@ -111,3 +111,14 @@ def test_sync_reports_only_its_own_quarantine(spark, scratch):
     assert sync_landed_bars(spark, bad, store).quarantined_rows == 1
     assert sync_landed_bars(spark, bad.union(bad), store).quarantined_rows == 2
     assert spark.read.parquet(f"{store}/quarantine").count() == 3
+
+
+def test_rerunning_a_sync_gives_the_same_table(spark, scratch, data_root):
+    store = _folder(scratch, "store")
+    vendor = spark.read.parquet(f"{data_root}/odd/vendor_bars.parquet")
+    sync_landed_bars(spark, vendor, store)
+    first = sorted(tuple(r) for r in S.read_bars(spark, store).collect())
+    cov = sorted(tuple(r) for r in S.read_coverage(spark, store).drop("last_synced_at").collect())
+    sync_landed_bars(spark, vendor, store)
+    assert sorted(tuple(r) for r in S.read_bars(spark, store).collect()) == first
+    assert sorted(tuple(r) for r in S.read_coverage(spark, store).drop("last_synced_at").collect()) == cov
