@@ -68,7 +68,7 @@ def merge_health(probes: DataFrame, table: str) -> None:
     """Merge new probes into the health table, keeping the latest per provider, via a staged rewrite."""
     spark = probes.sparkSession
     merged = probes
-    if S.path_exists(spark, table):
+    if S.recover_table(spark, table):
         merged = spark.read.schema(probes.schema).parquet(table).unionByName(probes)
     S.replace_table(AT.latest_health(merged), table)
 

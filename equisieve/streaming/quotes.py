@@ -21,7 +21,7 @@ LATEST_COLUMNS = ["code", "ts_utc", "snap_id", "bid", "ask", "last", "spread", "
 def merge_latest(batch_latest: DataFrame, table: str) -> None:
     spark = batch_latest.sparkSession
     rows = batch_latest.select("code", "ts_utc", "snap_id", "bid", "ask", "last")
-    if S.path_exists(spark, table):
+    if S.recover_table(spark, table):
         rows = spark.read.parquet(table).select(*rows.columns).unionByName(rows)
     S.replace_table(latest_quotes(rows).select(*LATEST_COLUMNS), table)
 

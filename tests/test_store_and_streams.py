@@ -122,3 +122,27 @@ def test_rerunning_a_sync_gives_the_same_table(spark, scratch, data_root):
     sync_landed_bars(spark, vendor, store)
     assert sorted(tuple(r) for r in S.read_bars(spark, store).collect()) == first
     assert sorted(tuple(r) for r in S.read_coverage(spark, store).drop("last_synced_at").collect()) == cov
+
+
+def test_interrupted_upsert_is_finished_by_the_next_one(spark, scratch):
+    store = _folder(scratch, "store")
+    day = dt.datetime(2026, 2, 20)
+    S.upsert_bars(spark.createDataFrame([("US", "AAPL", day, "USD", 100.0, "yahoo", dt.datetime(2026, 2, 21))], BARS_SCHEMA), store)
+    # A merge that was staged completely but never applied, as after a crash mid-swap.
+    staged, _ = S.stage_merge(spark.createDataFrame([("US", "AAPL", day, "USD", 101.0, "futu", dt.datetime(2026, 2, 22))], BARS_SCHEMA), store)
+    assert staged is not None and _stored(spark, store) == [("AAPL", day, 100.0, "yahoo")]
+    S.upsert_bars(spark.createDataFrame([("US", "MSFT", day, "USD", 50.0, "yahoo", dt.datetime(2026, 2, 21))], BARS_SCHEMA), store)
+    assert _stored(spark, store) == [("AAPL", day, 101.0, "futu"), ("MSFT", day, 50.0, "yahoo")]
+    assert S.finish_interrupted(spark, store) == []
+
+
+def test_table_rewrite_recovers_from_a_stop_between_renames(spark, scratch):
+    table = _folder(scratch, "health")
+    first = spark.createDataFrame([("a", 1)], "provider string, n int")
+    S.replace_table(first, table)
+    # As after a stop between the two renames: the table was moved aside, the new copy not yet moved in.
+    fs, target, jvm = S._fs(spark, table)
+    fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{table}.__retired_test"))
+    spark.createDataFrame([("b", 2)], "provider string, n int").write.parquet(f"{table}.__staged_test")
+    assert S.recover_table(spark, table)
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("b", 2)]
