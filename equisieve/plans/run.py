@@ -18,7 +18,7 @@ from equisieve.plans.history import FRESHNESS_SQL, SYNC_HISTORY_FROM_LANDING_SQL
 from equisieve.plans.markets import AS_OF, MA7_BETWEEN_30_AND_50
 from equisieve.plans.operations import fetch_results
 from equisieve.plans.research import LATEST_FEATURES_SQL, TOP_CANDIDATES_SQL
-from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL
+from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL, universe_from_sources
 from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
 
@@ -32,20 +32,23 @@ def research_candidates(bars: DataFrame, rules: SEL.HardFilters = SEL.HardFilter
     return SEL.top_candidates(features, rules, None, top_n)
 
 
-def daily_screening_run(spark: SparkSession, data_dir: str, store: str | None = None, run_dir: str | None = None) -> DataFrame:
+def daily_screening_run(
+    spark: SparkSession, data_dir: str, store: str | None = None, run_dir: str | None = None, source: str = "watchlist",
+) -> DataFrame:
     """One whole run: route the watchlist, sync the landed bars into the history store, tag
     quality, compute features, filter, score, write the run's report tables and return the
     top candidates among routed instruments.
 
     ``store`` is the history store to merge into (a fresh one when None);
     ``run_dir`` receives the report tables: candidates, quality summary, flag
-    counts, freshness, routing rejections and fetch results.
+    counts, freshness, routing rejections and fetch results. ``source`` picks
+    the universe: the watchlist or a named spec or screen list.
     """
     ensure_utc(spark)
     store = store or new_run_dir(spark, "run_history")
     run_dir = run_dir or new_run_dir(spark, "run_reports")
     sync_landed_bars(spark, load(spark, data_dir, "vendor_bars"), store)
-    universe = instruments(load(spark, data_dir, "watchlist"))
+    universe = universe_from_sources(spark, data_dir, source).select("symbol", "market").where(F.col("market").isNotNull()).distinct()
     routes = load(spark, data_dir, "provider_routes")
     routed = RT.route_providers(universe, routes)
     keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")

@@ -107,3 +107,29 @@ def test_late_rows_are_counted_once_per_landing(spark, odd):
     assert sum(r["rows"] for r in out.values()) <= vendor.count()
     assert set(out) <= {r["source"] for r in vendor.select("source").distinct().collect()}
     assert vendor.where(F.col("source").isNull()).count() == 0
+
+
+def test_universe_from_a_named_list(spark, odd):
+    codes = spark.read.parquet(f"{odd}/code_lists.parquet")
+    names = sorted(r["list_name"] for r in codes.select("list_name").distinct().collect())
+    cli = next(n for n in names if n.startswith("cli_"))
+    screen = next(n for n in names if n.startswith("screen_"))
+    specs = universe.universe_from_sources(spark, odd, cli).collect()
+    assert specs and all(r["tags"] == "cli_input" and r["market"] for r in specs)
+    hits = universe.universe_from_sources(spark, odd, screen).collect()
+    kept = codes.where((F.col("list_name") == screen) & F.col("code").isNotNull() & (F.trim("code") != ""))
+    assert len(hits) == kept.select(F.upper(F.trim("code"))).distinct().count()
+    assert all(r["tags"] == "screen" for r in hits)
+    ran = run.daily_screening_run(spark, odd, source=screen).collect()
+    assert len(ran) <= 20
+
+
+def test_score_weights_override_key_by_key(spark):
+    from equisieve.operators.selection import composite_score
+    df = spark.createDataFrame([("HK", "A", 1.0, 10.0, 0.1, 0.0), ("HK", "B", 2.0, 20.0, 0.2, 0.0)],
+                               "market string, symbol string, ret_1d double, volume double, volatility_3 double, forecast_return_5d double")
+    base = {r["symbol"]: r["score"] for r in composite_score(df).collect()}
+    assert base == pytest.approx({"A": 0.5 * 0.75 + 0.2 * 0.5 + 0.2 * 0.5 + 0.1 * 0.5, "B": 0.5 * 0.75 + 0.2 * 1 + 0.2 * 1 + 0.1 * 0.0})
+    tuned = {r["symbol"]: r["score"] for r in composite_score(df, {"ret_1d": 1, "unknown": 5, "volume": "x"}).collect()}
+    assert tuned == pytest.approx({"A": 0.5 * 0.75 + 1 * 0.5 + 0.2 * 0.5 + 0.1 * 0.5, "B": 0.5 * 0.75 + 1 * 1 + 0.2 * 1 + 0.1 * 0.0})
+    assert "score" in composite_score(df.drop("volume")).columns
