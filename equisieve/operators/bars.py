@@ -82,9 +82,6 @@ def landed_daily_bars(vendor_bars: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(bars: DataFrame) -> DataFrame:
-    return bars.select(*HISTORY_COLUMNS)
-
 
 def quarantined_rows(vendor_bars: DataFrame) -> DataFrame:
     """Landed rows the history job cannot use, each with the first failing reason."""

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisieve.functions.calendar import is_weekday
 from equisieve.functions.markets import market_from_ticker
 from equisieve.functions.symbols import to_suffix_ticker
+from equisieve.functions.text import upper_strip
 from equisieve.operators import bars as B
 from equisieve.operators import coverage as C
 from equisieve.operators.universe import instruments
@@ -109,7 +109,7 @@ def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def has_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of the legacy processed table whose days skip weekdays."""
     legacy = load(spark, data_dir, "legacy_processed")
-    days = legacy.select(F.upper(F.trim("market")).alias("market"), "symbol", F.to_date("ts_utc").alias("day"))
+    days = legacy.select(upper_strip("market").alias("market"), "symbol", F.to_date("ts_utc").alias("day"))
     return C.has_gaps(days)
 
 
@@ -206,9 +206,6 @@ def universe_bars(spark: SparkSession, data_dir: str, start: str = GAP_START, en
     return bars.join(keys, ["market", "symbol"], "left_semi").select("market", "symbol", "ts_utc", "close", "volume", "source")
 
 
-def weekday_rows(df: DataFrame) -> DataFrame:
-    return df.where(is_weekday(F.col("day")))
-
 
 # DuckDB statements of what the history queries return, used by the tests.
 # Weekday counts here enumerate the calendar, independently of the closed

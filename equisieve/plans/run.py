@@ -20,7 +20,6 @@ from equisieve.plans.operations import fetch_results
 from equisieve.plans.research import LATEST_FEATURES_SQL, TOP_CANDIDATES_SQL
 from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL, universe_from_sources
 from equisieve.session import ensure_utc, new_run_dir, stage
-from equisieve.sources import store as S
 
 REFERENCE_DATE = "2026-03-01"
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from equisieve.plans.history import sync_landed_bars
 from equisieve.sources import store as S
