@@ -54,6 +54,12 @@ def provider_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return AT.provider_status(load(spark, data_dir, "fetch_attempts"))
 
 
+def provider_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: how long fetches take (approximate median and 95th percentile), how many
+    never finished and what share failed, from the fetch attempt log."""
+    return AT.provider_latency(load(spark, data_dir, "fetch_attempts"))
+
+
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sync run, the minimum-success and empty-primary gates."""
     return AT.quality_gates(load(spark, data_dir, "fetch_attempts"), 1, False)

@@ -133,3 +133,27 @@ def test_score_weights_override_key_by_key(spark):
     tuned = {r["symbol"]: r["score"] for r in composite_score(df, {"ret_1d": 1, "unknown": 5, "volume": "x"}).collect()}
     assert tuned == pytest.approx({"A": 0.5 * 0.75 + 1 * 0.5 + 0.2 * 0.5 + 0.1 * 0.5, "B": 0.5 * 0.75 + 1 * 1 + 0.2 * 1 + 0.1 * 0.0})
     assert "score" in composite_score(df.drop("volume")).columns
+
+
+def test_provider_latency_within_rank_error(spark, odd):
+    con = duckdb_over(odd)
+    exact = {}
+    for provider, n, unfinished, durations, failed in con.execute(
+        "SELECT provider, count(*), count(*) FILTER (WHERE finished_at IS NULL), "
+        "list(epoch(finished_at) - epoch(started_at) ORDER BY epoch(finished_at) - epoch(started_at)) "
+        "FILTER (WHERE finished_at IS NOT NULL), avg(CASE WHEN error_type IS NULL THEN 0.0 ELSE 1.0 END) "
+        "FROM fetch_attempts GROUP BY provider").fetchall():
+        exact[provider] = (n, unfinished, durations or [], failed)
+    got = {r["provider"]: r for r in operations.provider_latency(spark, odd).collect()}
+    assert set(got) == set(exact)
+    for provider, (n, unfinished, durations, failed) in exact.items():
+        row = got[provider]
+        assert (row["attempts"], row["unfinished"]) == (n, unfinished)
+        assert row["failed_share"] == pytest.approx(failed)
+        if not durations:
+            assert row["p50_seconds"] is None
+            continue
+        assert row["max_seconds"] == pytest.approx(max(durations))
+        for q, col in [(0.5, "p50_seconds"), (0.95, "p95_seconds")]:
+            ranks = [i + 1 for i, v in enumerate(durations) if math.isclose(v, row[col], abs_tol=1e-6)]
+            assert ranks and min(abs(k - math.ceil(q * len(durations))) for k in ranks) <= 0.01 * len(durations) + 1
