@@ -183,3 +183,90 @@ def test_backfill_plan_matches_the_window_rules(spark, series, start, span, repa
     for i, days in enumerate(series):
         stored = {BASE + dt.timedelta(days=d) for d in days if (BASE + dt.timedelta(days=d)).weekday() < 5}
         assert got.get(f"S{i}", set()) == _brute_backfill(stored, lo, hi, floor, repair, limit), f"S{i}"
+
+
+def _pad5(x: str) -> str:
+    return x if len(x) >= 5 else "0" * (5 - len(x)) + x
+
+
+def _digits_only(x: str) -> bool:
+    return x != "" and all(c in "0123456789" for c in x)
+
+
+def _broker(symbol: str, market: str) -> str:
+    s, m = symbol.strip(" \t"), market.strip(" \t").upper()
+    if s == "" or s.startswith(m + "."):
+        return s
+    if "." not in s:
+        return "HK." + _pad5(s) if m == "HK" and _digits_only(s) else f"{m}.{s}"
+    left, right = s.split(".", 1)
+    left, right = left.strip(" \t"), right.strip(" \t").upper()
+    if m == "HK":
+        return "HK." + _pad5(left if _digits_only(left) else right)
+    if m == "CN":
+        return ("SH" if right in ("SS", "SH") else "SZ" if right == "SZ" else right) + "." + left
+    if m == "US":
+        return "US." + left
+    if m == "EU":
+        return f"{right}.{left}"
+    return f"{m}.{left}"
+
+
+def _ticker(symbol: str, market: str) -> str:
+    s, m = symbol.strip(" \t").upper(), market.strip(" \t").upper()
+    if m == "US":
+        return s[3:] if s.startswith("US.") else s
+    if m == "HK":
+        digits = "".join(c for c in s if c in "0123456789")
+        if digits:
+            return (digits if len(digits) >= 4 else "0" * (4 - len(digits)) + digits) + ".HK"
+        return s if s.endswith(".HK") else s + ".HK"
+    if m == "CN":
+        left, right = (s.split(".", 1) + [""])[:2]
+        if right in ("SS", "SH"):
+            return left + ".SS"
+        if right == "SZ":
+            return left + ".SZ"
+        if left.startswith("6"):
+            return left + ".SS"
+        if left.startswith(("0", "3")):
+            return left + ".SZ"
+    return s
+
+
+def _from_broker(code: str) -> tuple[str, str]:
+    t = code.strip(" \t").upper()
+    if "." not in t:
+        return "", t
+    left, right = t.split(".", 1)
+    market = "CN" if left in ("SH", "SZ") else left
+    if left == "HK":
+        digits = "".join(c for c in right if c in "0123456789")
+        if not digits:
+            return market, t
+        return market, (digits[1:] if len(digits) == 5 and digits.startswith("0") else digits) + ".HK"
+    if left in ("SH", "SS"):
+        return market, right + ".SS"
+    if left == "SZ":
+        return market, right + ".SZ"
+    return market, right
+
+
+symbols = st.text(alphabet="0123456789ABHKSZDEUahksz. \t", max_size=9)
+markets = st.sampled_from(["HK", "CN", "US", "EU", "JP", "hk", " cn ", "\tUS"])
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(symbols, markets), min_size=1, max_size=60))
+def test_crosswalk_matches_its_rules(spark, pairs):
+    from equisieve.functions.symbols import broker_code_market, from_broker_code, to_broker_code, to_suffix_ticker
+
+    df = spark.createDataFrame(pairs, "s string, m string")
+    out = df.select(
+        "s", "m", to_broker_code(F.col("s"), F.col("m")).alias("b"), to_suffix_ticker(F.col("s"), F.col("m")).alias("t"),
+        broker_code_market(F.col("s")).alias("fm"), from_broker_code(F.col("s")).alias("fs"),
+    ).collect()
+    for r in out:
+        assert r["b"] == _broker(r["s"], r["m"]), (r["s"], r["m"])
+        assert r["t"] == _ticker(r["s"], r["m"]), (r["s"], r["m"])
+        assert (r["fm"], r["fs"]) == _from_broker(r["s"]), r["s"]
