@@ -15,7 +15,8 @@ from equisieve.operators import coverage as C
 from equisieve.operators.ranking import RankSpec, global_row_number, percentile_ranks
 
 BASE = dt.date(2026, 1, 1)
-SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=4, deadline=None, derandomize=True, database=None,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def _weekdays(a: dt.date, b: dt.date) -> list[dt.date]:
