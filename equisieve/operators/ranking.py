@@ -31,6 +31,19 @@ class RankSpec:
     descending: bool = False
 
 
+# Rows per range partition: a range is ranked by one task, so this bounds its work.
+ROWS_PER_RANGE = 200_000
+
+
+def _range_count(staged: DataFrame, partitions: int | None) -> int:
+    """Number of ranges for a staged input: enough to keep each near ``ROWS_PER_RANGE``
+    rows, at most the shuffle partition count (or ``partitions`` when given)."""
+    if partitions:
+        return partitions
+    cap = default_parallelism(staged.sparkSession)
+    return max(1, min(cap, -(-staged.count() // ROWS_PER_RANGE)))
+
+
 def _percentiles(long: DataFrame, parts: int) -> DataFrame:
     """(_f, _v) -> _p for a long table of (_f feature, _v value) rows, nulls excluded."""
     values = long.where(F.col("_v").isNotNull()).groupBy("_f", "_v").agg(F.count("*").alias("_t"))
@@ -57,8 +70,8 @@ def percentile_ranks(df: DataFrame, keys: list[str], specs: list[RankSpec], part
     counts the non-null values, and a null value gets 0. ``keys`` must identify
     a row of ``df``.
     """
-    parts = partitions or default_parallelism(df.sparkSession)
     df = stage(df, "rank-input")
+    parts = _range_count(df, partitions)
     items = [
         F.struct(F.lit(s.out).alias("_f"), (-F.col(s.value) if s.descending else F.col(s.value)).cast("double").alias("_v"))
         for s in specs
@@ -81,8 +94,8 @@ def global_row_number(df: DataFrame, order: list, out: str = "rank", partitions:
 
     With ``total`` set, that column carries n on every row.
     """
-    parts = partitions or default_parallelism(df.sparkSession)
-    ranged = stage(df, "numbering-input").repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id())
+    staged = stage(df, "numbering-input")
+    ranged = staged.repartitionByRange(_range_count(staged, partitions), *order).withColumn("_b", F.spark_partition_id())
     sizes = ranged.groupBy("_b").agg(F.count("*").alias("_bt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
