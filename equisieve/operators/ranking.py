@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equisieve.session import default_parallelism, stage
+from equisieve.session import broadcast_if_small, default_parallelism, stage
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,11 @@ def _range_count(staged: DataFrame, partitions: int | None) -> int:
     return max(1, min(cap, -(-staged.count() // ROWS_PER_RANGE)))
 
 
-def _percentiles(long: DataFrame, parts: int) -> DataFrame:
-    """(_f, _v) -> _p for a long table of (_f feature, _v value) rows, nulls excluded."""
+def _percentiles(long: DataFrame, parts: int, feature_count: int) -> DataFrame:
+    """(_f, _v) -> _p for a long table of (_f feature, _v value) rows, nulls excluded.
+
+    The offsets table has at most one row per range and feature.
+    """
     values = long.where(F.col("_v").isNotNull()).groupBy("_f", "_v").agg(F.count("*").alias("_t"))
     ranged = values.repartitionByRange(parts, "_f", "_v").withColumn("_b", F.spark_partition_id())
     sizes = ranged.groupBy("_f", "_b").agg(F.sum("_t").alias("_bt"))
@@ -58,7 +61,7 @@ def _percentiles(long: DataFrame, parts: int) -> DataFrame:
     within = Window.partitionBy("_b", "_f").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.withColumn("_lt", F.coalesce(F.sum("_t").over(within), F.lit(0)))
-        .join(F.broadcast(offsets), ["_f", "_b"])
+        .join(broadcast_if_small(offsets, parts * feature_count), ["_f", "_b"])
         .select("_f", "_v", ((F.col("_off") + F.col("_lt") + (F.col("_t") + 1) / 2) / F.col("_n")).alias("_p"))
     )
 
@@ -77,7 +80,7 @@ def percentile_ranks(df: DataFrame, keys: list[str], specs: list[RankSpec], part
         for s in specs
     ]
     long = df.select(*keys, F.explode(F.array(*items)).alias("_i")).select(*keys, "_i._f", "_i._v")
-    pct = _percentiles(long, parts)
+    pct = _percentiles(long, parts, len(specs))
     scored = long.join(pct, ["_f", "_v"], "left")
     wide = scored.groupBy(*keys).agg(
         *[F.coalesce(F.max(F.when(F.col("_f") == s.out, F.col("_p"))), F.lit(0.0)).alias(s.out) for s in specs]
@@ -95,7 +98,8 @@ def global_row_number(df: DataFrame, order: list, out: str = "rank", partitions:
     With ``total`` set, that column carries n on every row.
     """
     staged = stage(df, "numbering-input")
-    ranged = staged.repartitionByRange(_range_count(staged, partitions), *order).withColumn("_b", F.spark_partition_id())
+    parts = _range_count(staged, partitions)
+    ranged = staged.repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id())
     sizes = ranged.groupBy("_b").agg(F.count("*").alias("_bt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -106,7 +110,7 @@ def global_row_number(df: DataFrame, order: list, out: str = "rank", partitions:
     w = Window.partitionBy("_b").orderBy(*order)
     out_df = (
         ranged.withColumn("_rn", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_b")
+        .join(broadcast_if_small(offsets, parts), "_b")
         .withColumn(out, (F.col("_off") + F.col("_rn")).cast("int"))
     )
     if total:

@@ -2,7 +2,8 @@
 
 The routing configuration is a small, fixed-size table (one row per route
 entry); it is resolved per market first, and the resolved table, whose size is
-bounded by the number of markets, is broadcast to the universe.
+bounded by the number of markets, is broadcast to the universe once its row count
+is checked.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equisieve.session import broadcast_if_small
+
 DEFAULT_IMPLEMENTED = ("brokergw", "webquotes", "us_files", "cn_files")
 
 
@@ -69,7 +72,8 @@ def market_routes(routes: DataFrame, dataset: str = "history_bars", implemented=
 def resolve_routes(universe: DataFrame, routes: DataFrame, dataset: str = "history_bars", implemented=DEFAULT_IMPLEMENTED, allowed_markets=(), selected=None) -> DataFrame:
     """Universe rows with their routing outcome: provider, fallbacks, or the skip reason."""
     per_market = market_routes(routes, dataset, implemented, selected)
-    joined = universe.join(F.broadcast(per_market), "market", "left")
+    # One row per routed market: counted (over the small routing table) before it is broadcast.
+    joined = universe.join(broadcast_if_small(per_market, per_market.count()), "market", "left")
     market_ok = F.col("market").isin(list(allowed_markets)) if allowed_markets else F.lit(True)
     reason = (
         F.when(~market_ok, "filtered_by_allowed_market")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -75,3 +76,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest table, in rows, that is ever broadcast on purpose.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row count is within ``limit``.
+
+    Beyond the limit the table is returned unmarked, so the join falls back to
+    a shuffle join (or to adaptive execution's own choice from measured sizes).
+    """
+    return F.broadcast(df) if rows <= limit else df
