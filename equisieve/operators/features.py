@@ -62,6 +62,17 @@ def latest_features(bars: DataFrame) -> DataFrame:
     )
 
 
+def latest_features_with_totals(bars: DataFrame) -> DataFrame:
+    """``latest_features`` plus each series' bar count (``series_bars``) and first day
+    (``first_day``), computed in the same partitioned pass; the last day is ``day``."""
+    whole = Window.partitionBy(*SERIES)
+    rows = with_features(bars).withColumn("series_bars", F.count("*").over(whole)).withColumn("first_day", F.min("day").over(whole))
+    return last_per_series(rows).select(
+        "market", "symbol", "day", "ts_utc", "currency", "close", "volume", "turnover",
+        "ret_1d", "sma_3_gap", "volatility_3", "series_bars", "first_day",
+    )
+
+
 def bars_as_of(bars: DataFrame, as_of: str | None) -> DataFrame:
     """Bars on or before ``as_of`` (all bars when it is None)."""
     if as_of is None:

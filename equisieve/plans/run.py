@@ -69,15 +69,17 @@ def daily_screening_run(
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of run counts (universe, routed, bars, quotes, features, candidates) and freshness.
 
-    Every count comes from a tagged union of the inputs and one aggregate, so no
-    one-row tables are joined.
+    The daily bars are derived once: a per-series table (its latest features,
+    bar count and first and last day, one row per instrument) is staged, and
+    bar counts, dates, feature rows and candidates all come from it. Every
+    count comes from a tagged union and one aggregate, so no one-row tables
+    are joined.
     """
     universe = instruments(load(spark, data_dir, "watchlist"))
     routes = load(spark, data_dir, "provider_routes")
     resolved = RT.resolve_routes(universe, routes)
-    bars = daily_bars(spark, data_dir)
-    features = SEL.with_forecast(FE.latest_features(bars), None)
-    candidates = SEL.top_candidates(features)
+    per_series = stage(SEL.with_forecast(FE.latest_features_with_totals(daily_bars(spark, data_dir)), None), "run-series")
+    candidates = SEL.top_candidates(per_series)
     quotes = load(spark, data_dir, "quote_snaps")
     null_day = F.lit(None).cast("date")
 
@@ -87,9 +89,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = (
         side(resolved, "universe")
         .unionByName(side(resolved, "routed", flag=F.when(F.col("reason").isNull(), 1).otherwise(0)))
-        .unionByName(side(bars, "bars", day=F.col("day")))
+        .unionByName(side(per_series, "bars", day=F.col("first_day"), flag=F.col("series_bars")))
+        .unionByName(side(per_series, "bars", day=F.col("day"), flag=F.lit(0)))
         .unionByName(side(quotes, "quotes"))
-        .unionByName(side(features, "features"))
+        .unionByName(side(per_series, "features"))
         .unionByName(side(candidates, "candidates"))
     )
 
