@@ -145,3 +145,11 @@ def test_table_rewrite_recovers_from_a_stop_between_renames(spark, scratch):
     spark.createDataFrame([("b", 2)], "provider string, n int").write.parquet(f"{table}.__staged_test")
     assert S.recover_table(spark, table)
     assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("b", 2)]
+
+
+def test_empty_batch_changes_nothing(spark, scratch):
+    store = _folder(scratch, "store")
+    empty = spark.createDataFrame([], BARS_SCHEMA)
+    assert S.upsert_bars(empty, store) == []
+    assert not S.path_exists(spark, f"{store}/bars")
+    assert S.finish_interrupted(spark, store) == []
