@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import weekdays_between
 from equisieve.operators import coverage as C
+from equisieve.operators.forecast import forecast_returns
 from equisieve.operators import features as FE
 from equisieve.operators import quality as Q
 from equisieve.operators import routing as RT
@@ -24,15 +25,23 @@ from equisieve.session import ensure_utc, new_run_dir, stage
 REFERENCE_DATE = "2026-03-01"
 
 
-def research_candidates(bars: DataFrame, rules: SEL.HardFilters = SEL.HardFilters(), top_n: int = 20) -> DataFrame:
-    """Quality tags, features, filters, scores and the top candidates of a set of bars."""
+def research_candidates(
+    bars: DataFrame, rules: SEL.HardFilters = SEL.HardFilters(), top_n: int = 20, forecasts: bool = False,
+) -> DataFrame:
+    """Quality tags, features, filters, scores and the top candidates of a set of bars.
+
+    With ``forecasts`` the log-linear trend forecast is attached before the
+    filters; without it (the default) every forecast is 0.
+    """
     tagged = Q.tag_quality(bars)
-    features = SEL.with_forecast(FE.latest_features(tagged), None)
+    model = forecast_returns(bars) if forecasts else None
+    features = SEL.with_forecast(FE.latest_features(tagged), model)
     return SEL.top_candidates(features, rules, None, top_n)
 
 
 def daily_screening_run(
     spark: SparkSession, data_dir: str, store: str | None = None, run_dir: str | None = None, source: str = "watchlist",
+    forecasts: bool = False,
 ) -> DataFrame:
     """One whole run: route the watchlist, sync the landed bars into the history store, tag
     quality, compute features, filter, score, write the run's report tables and return the
@@ -41,7 +50,8 @@ def daily_screening_run(
     ``store`` is the history store to merge into (a fresh one when None);
     ``run_dir`` receives the report tables: candidates, quality summary, flag
     counts, freshness, routing rejections and fetch results. ``source`` picks
-    the universe: the watchlist or a named spec or screen list.
+    the universe: the watchlist or a named spec or screen list; ``forecasts``
+    switches the return forecast on.
     """
     ensure_utc(spark)
     store = store or new_run_dir(spark, "run_history")
@@ -53,7 +63,7 @@ def daily_screening_run(
     keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
     bars = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
     columns = ["rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day"]
-    top = research_candidates(bars).select(*columns)
+    top = research_candidates(bars, forecasts=forecasts).select(*columns)
     tagged = Q.tag_quality(bars)
     publish({
         "candidates": (top, "parquet"),

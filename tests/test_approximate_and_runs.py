@@ -157,3 +157,9 @@ def test_provider_latency_within_rank_error(spark, odd):
         for q, col in [(0.5, "p50_seconds"), (0.95, "p95_seconds")]:
             ranks = [i + 1 for i, v in enumerate(durations) if math.isclose(v, row[col], abs_tol=1e-6)]
             assert ranks and min(abs(k - math.ceil(q * len(durations))) for k in ranks) <= 0.01 * len(durations) + 1
+
+
+def test_daily_run_with_forecasts(spark, odd):
+    out = run.daily_screening_run(spark, odd, forecasts=True).orderBy("rank").collect()
+    assert len(out) <= 20 and all(r["forecast_return_5d"] is None or r["forecast_return_5d"] >= -0.05 for r in out)
+    assert any(r["forecast_return_5d"] not in (None, 0.0) for r in out) or not out
