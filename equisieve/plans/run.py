@@ -72,7 +72,7 @@ def daily_screening_run(
         "freshness": (C.freshness(bars, REFERENCE_DATE), "json"),
         "route_rejections": (RT.route_rejections(universe, routes), "json"),
         "fetch_results": (fetch_results(spark, data_dir), "csv"),
-    }, run_dir)
+    }, run_dir, listing=False)
     return spark.read.parquet(f"{run_dir}/candidates").select(*columns)
 
 
@@ -124,31 +124,33 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish(outputs: dict[str, tuple[DataFrame, str]], run_dir: str) -> DataFrame:
-    """Write each named table in its format under ``run_dir`` and return what was written.
+def publish(outputs: dict[str, tuple[DataFrame, str]], run_dir: str, listing: bool = True) -> DataFrame | None:
+    """Write each named table in its format under ``run_dir``.
 
-    ``outputs`` maps a table name to (DataFrame, format). The result lists one
-    row per table with the row count read back from the written files.
+    ``outputs`` maps a table name to (DataFrame, format). With ``listing`` the
+    result lists one row per table with the row count read back from the
+    written files; without it nothing is read back and None is returned.
     """
     spark = next(iter(outputs.values()))[0].sparkSession
-    listing = None
+    written = None
     for name, (df, fmt) in outputs.items():
         path = f"{run_dir}/{name}"
         writer = df.write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(path)
-            back = spark.read.option("header", True).csv(path)
         elif fmt == "json":
             writer.json(path)
-            back = spark.read.json(path)
         else:
             writer.parquet(path)
-            back = spark.read.parquet(path)
+        if not listing:
+            continue
+        reader = spark.read.schema(df.schema)
+        back = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path) if fmt == "json" else reader.parquet(path)
         counted = back.agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("table"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "rows"
         )
-        listing = counted if listing is None else listing.unionByName(counted)
-    return listing
+        written = counted if written is None else written.unionByName(counted)
+    return written
 
 
 def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

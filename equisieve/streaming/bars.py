@@ -26,7 +26,7 @@ def start_bars_upsert(
     landing_dir: str,
     store: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
     available_now: bool = True,
 ):
     """Start the stream from ``landing_dir`` into ``store``; returns the StreamingQuery."""
@@ -50,8 +50,8 @@ def stream_state(spark: SparkSession, store: str) -> DataFrame:
     return S.read_bars(spark, store).select(*STREAM_COLUMNS)
 
 
-def run_bars_upsert(spark: SparkSession, landing_dir: str, store: str, checkpoint_dir: str) -> DataFrame:
+def run_bars_upsert(spark: SparkSession, landing_dir: str, store: str, checkpoint_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Process everything landed so far, then return the stored state."""
-    query = start_bars_upsert(spark, landing_dir, store, checkpoint_dir)
+    query = start_bars_upsert(spark, landing_dir, store, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     return stream_state(spark, store).where(F.col("ts_utc").isNotNull())

@@ -26,7 +26,7 @@ def merge_latest(batch_latest: DataFrame, table: str) -> None:
     S.replace_table(latest_quotes(rows).select(*LATEST_COLUMNS), table)
 
 
-def start_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, max_files_per_trigger: int = 1):
+def start_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, max_files_per_trigger: int = 16):
     ensure_utc(spark)
     source = spark.readStream.schema(SCHEMAS["quote_snaps"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
@@ -36,8 +36,8 @@ def start_quotes_latest(spark: SparkSession, landing_dir: str, table: str, check
     return source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
-def run_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str) -> DataFrame:
-    query = start_quotes_latest(spark, landing_dir, table, checkpoint_dir)
+def run_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
+    query = start_quotes_latest(spark, landing_dir, table, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     if not S.path_exists(spark, table):
         return spark.createDataFrame([], "code string, ts_utc timestamp, snap_id bigint, bid double, ask double, last double, spread double, crossed boolean")

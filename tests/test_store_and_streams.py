@@ -76,13 +76,13 @@ def test_bars_stream_restart_neither_drops_nor_doubles(spark, scratch):
     landing, store, ckpt = _folder(scratch, "landing"), _folder(scratch, "store"), _folder(scratch, "ckpt")
     _landed(spark, "AAPL", "2026-02-16", 1.0, dt.datetime(2026, 2, 17)).write.mode("append").parquet(landing)
     _landed(spark, "AAPL", "2026-02-17", 2.0, dt.datetime(2026, 2, 18)).write.mode("append").parquet(landing)
-    start_bars_upsert(spark, landing, store, ckpt).awaitTermination()
+    start_bars_upsert(spark, landing, store, ckpt, max_files_per_trigger=1).awaitTermination()
     first = sorted(tuple(r) for r in stream_state(spark, store).collect())
-    start_bars_upsert(spark, landing, store, ckpt).awaitTermination()
+    start_bars_upsert(spark, landing, store, ckpt, max_files_per_trigger=1).awaitTermination()
     assert sorted(tuple(r) for r in stream_state(spark, store).collect()) == first
     # A correction landed weeks late replaces the earlier bar; no watermark drops it.
     _landed(spark, "AAPL", "2026-02-16", 9.0, dt.datetime(2026, 3, 30)).write.mode("append").parquet(landing)
-    start_bars_upsert(spark, landing, store, ckpt).awaitTermination()
+    start_bars_upsert(spark, landing, store, ckpt, max_files_per_trigger=1).awaitTermination()
     closes = sorted((r["ts_utc"].day, r["close"]) for r in stream_state(spark, store).collect())
     assert closes == [(16, 9.0), (17, 2.0)]
 
@@ -96,10 +96,10 @@ def test_quotes_stream_keeps_latest_per_code(spark, scratch):
             (4, "US.AAPL", "2026-02-27 09:00:00", None, 5.0, float("nan"), True, "brokergw")]
     for r in rows:
         spark.createDataFrame([r], schema).write.mode("append").parquet(landing)
-    out = {r["code"]: r for r in run_quotes_latest(spark, landing, table, ckpt).collect()}
+    out = {r["code"]: r for r in run_quotes_latest(spark, landing, table, ckpt, max_files_per_trigger=1).collect()}
     assert out["HK.00700"]["snap_id"] == 2 and out["HK.00700"]["crossed"] is True
     assert out["US.AAPL"]["spread"] is None and out["US.AAPL"]["last"] is None
-    again = {r["code"]: r["snap_id"] for r in run_quotes_latest(spark, landing, table, ckpt).collect()}
+    again = {r["code"]: r["snap_id"] for r in run_quotes_latest(spark, landing, table, ckpt, max_files_per_trigger=1).collect()}
     assert again == {"HK.00700": 2, "US.AAPL": 4}
 
 
