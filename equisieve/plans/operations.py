@@ -182,12 +182,13 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_backfill(_routed_universe(spark, data_dir), daily_bars(spark, data_dir))
 
 
-def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
+def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, bars: DataFrame | None = None) -> DataFrame:
     """One status row per watchlist instrument for a run: served provider, outcome, error, latest bar.
 
     Status precedence: success, failed, skipped (unroutable), assigned (routed,
     not attempted), pending. The error is the last one logged, even when a
-    fallback later succeeded.
+    fallback later succeeded. ``bars`` are the stored daily bars to report
+    from (derived from the landed rows when None).
     """
     universe = instruments(load(spark, data_dir, "watchlist"))
     routes = load(spark, data_dir, "provider_routes")
@@ -200,7 +201,8 @@ def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> D
         F.max_by(F.struct("error_type", "error_message"), F.when(F.col("error_type").isNotNull(), F.struct("position", "attempt_id"))).alias("_err"),
     )
     # Row count and latest bar per series in one aggregate, combined map-side.
-    latest = daily_bars(spark, data_dir).groupBy("market", F.col("symbol").alias("store_symbol")).agg(
+    bars = daily_bars(spark, data_dir) if bars is None else bars
+    latest = bars.groupBy("market", F.col("symbol").alias("store_symbol")).agg(
         F.count("*").alias("rows"),
         F.max_by(F.struct(F.col("ts_utc").alias("latest_bar_ts_utc"), "open", "close", "high", "low", "turnover"), "day").alias("_bar"),
     ).select("market", "store_symbol", "rows", "_bar.*")

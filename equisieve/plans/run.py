@@ -71,7 +71,7 @@ def daily_screening_run(
         "quality_flag_counts": (Q.flag_counts(tagged), "json"),
         "freshness": (C.freshness(bars, REFERENCE_DATE), "json"),
         "route_rejections": (RT.route_rejections(universe, routes), "json"),
-        "fetch_results": (fetch_results(spark, data_dir), "csv"),
+        "fetch_results": (fetch_results(spark, data_dir, bars=stored_daily_bars(spark, store)), "csv"),
     }, run_dir, listing=False)
     return spark.read.parquet(f"{run_dir}/candidates").select(*columns)
 
