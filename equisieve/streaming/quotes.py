@@ -39,6 +39,6 @@ def start_quotes_latest(spark: SparkSession, landing_dir: str, table: str, check
 def run_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     query = start_quotes_latest(spark, landing_dir, table, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
-    if not S.path_exists(spark, table):
+    if not S.recover_table(spark, table):
         return spark.createDataFrame([], "code string, ts_utc timestamp, snap_id bigint, bid double, ask double, last double, spread double, crossed boolean")
     return spark.read.parquet(table).select(*LATEST_COLUMNS)
