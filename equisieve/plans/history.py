@@ -66,10 +66,14 @@ def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) ->
     batch = B.landed_daily_bars(vendor_bars)
     touched = S.upsert_bars(batch, store)
     stored = stored_daily_bars(spark, store)
-    # The touched series come straight from the usable landed rows; the
-    # per-day dedupe does not change which series a batch touches.
-    series = B.usable_daily_rows(vendor_bars).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol").distinct()
-    S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored, series), store)
+    if S.recover_table(spark, f"{store}/coverage"):
+        # The touched series come straight from the usable landed rows; the
+        # per-day dedupe does not change which series a batch touches.
+        series = B.usable_daily_rows(vendor_bars).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol").distinct()
+        S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored, series), store)
+    else:
+        # No coverage yet: every stored series gets its row.
+        S.write_coverage(coverage_with_sync_time(stored), store)
     return SyncReport(store, touched, quarantined, sync_id)
 
 
