@@ -69,3 +69,16 @@ def test_hot_code_is_deduplicated_exactly(spark):
     hot = sorted((r["ts_utc"].day, r["close"]) for r in out.where("symbol = '9001.HK'").collect())
     assert hot == [(16 + d, 2999.0) for d in range(5)]
     assert out.count() == 55
+
+
+def test_broadcast_only_within_the_row_limit(spark):
+    from equisieve.session import broadcast_if_small
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = big.join(broadcast_if_small(small, 10, limit=100), "k")._jdf.queryExecution().optimizedPlan().toString()
+    plain = big.join(broadcast_if_small(small, 10, limit=5), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_provider_latency_combines_map_side(spark, data_root):
+    assert "partial_" in _plan(operations.provider_latency(spark, f"{data_root}/sf0.001"))
