@@ -29,7 +29,13 @@ def start_bars_upsert(
     max_files_per_trigger: int = 16,
     available_now: bool = True,
 ):
-    """Start the stream from ``landing_dir`` into ``store``; returns the StreamingQuery."""
+    """Start the stream from ``landing_dir`` into ``store``; returns the StreamingQuery.
+
+    Every micro-batch rewrites the months it touches, so fewer, larger
+    batches (``max_files_per_trigger`` landed files each) cost less than many
+    small ones. ``available_now`` processes what has landed and stops;
+    otherwise the stream triggers every minute.
+    """
     ensure_utc(spark)
     source = (
         spark.readStream.schema(SCHEMAS["vendor_bars"])

@@ -27,6 +27,8 @@ def merge_latest(batch_latest: DataFrame, table: str) -> None:
 
 
 def start_quotes_latest(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, max_files_per_trigger: int = 16):
+    """Start the stream from ``landing_dir`` into the latest-quote ``table``, processing what
+    has landed (``max_files_per_trigger`` files per micro-batch) and stopping."""
     ensure_utc(spark)
     source = spark.readStream.schema(SCHEMAS["quote_snaps"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
