@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisieve.llm import bpe, decontaminate, language, quality, simhash, token_files
+from equisieve.llm import bpe, decontaminate, language, main_text, quality, repeats, simhash, surrogates, token_files, url_trust
 from equisieve.session import new_run_dir
 from equisieve.sources.tables import read_table
 
@@ -68,3 +68,39 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     folder = token_files.write_token_files(docs, new_run_dir(spark, "token-files"), bpe.tokenizer_file(), END_ID, shards)
     return token_files.read_documents(spark, folder)
+
+
+URL_RULES = [
+    url_trust.UrlRule("allow", "com", "/"),
+    url_trust.UrlRule("block", "example.com", "/en/"),
+    url_trust.UrlRule("allow", "www.example.com", "/en/"),
+    url_trust.UrlRule("block", "net", "/es/"),
+    url_trust.UrlRule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the URL rules, and by its host's place among the links elsewhere."""
+    return url_trust.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = main_text.extract_main_text(read_table(spark, data_dir, "pages"), keep=("url",))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+# Stand-ins of published results must use a secret of your own in its place.
+SURROGATE_KEY = "equisieve"
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with personal data and secrets replaced, and what stands where."""
+    found = surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), SURROGATE_KEY, keep=["doc_id"])
+    return found.withColumn("n_replaced", F.size("replaced").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the bytes that an earlier document has too."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -159,7 +159,7 @@ def with_language(
     equal scores the language first in alphabetical order wins.
     """
     kept = [c for c in (keep or docs.columns) if c not in (label_as, score_as)]
-    source = docs.select(*[F.col(c) for c in kept], F.col(text_column).alias("__text"))
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_column).alias("__text"))
     schema = T.StructType(
         [source.schema[c] for c in kept] + [T.StructField(label_as, T.StringType()), T.StructField(score_as, T.DoubleType())]
     )
