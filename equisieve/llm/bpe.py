@@ -17,17 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equisieve.llm.arrow_text import text_slices
-from equisieve.llm.word_ids import REMEMBERED_WORDS, WordIds
-
-# How the vocabulary's authors split text before merging: contractions, words, numbers, other signs, spaces.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def _byte_letters() -> dict[str, int]:
-    """The printable stand-in of each byte in the vocabulary file: itself, or the next free code point from 256."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+from equisieve.llm.word_ids import REMEMBERED_WORDS, WordIds, byte_letters, split_pieces
 
 
 class BytePairs:
@@ -43,7 +33,7 @@ class BytePairs:
         told = json.loads(vocabulary)
         if told["model"]["type"] != "BPE" or told.get("normalizer") or (told.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("only byte-level BPE vocabularies without a normalizer are supported")
-        letters = _byte_letters()
+        letters = {letter: byte for byte, letter in byte_letters().items()}
         spelled = {token: bytes(letters[c] for c in token) for token in told["model"]["vocab"] if all(c in letters for c in token)}
         ids = told["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
@@ -59,6 +49,7 @@ class BytePairs:
             self.parts.append(pair)
             self.bytes_of.append(left + right)
         by_bytes = {spelled[t]: i for t, i in ids.items() if t in spelled and t not in self.special}
+        self.sizes = [len(b) for b in self.bytes_of]
         self.id_of = [by_bytes[b] for b in self.bytes_of]
         self.matches = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for rank, token in enumerate(self.bytes_of):
@@ -72,10 +63,8 @@ class BytePairs:
         self.pool = np.frombuffer(b"".join(table), np.uint8)
         self.lengths = np.array([len(b) for b in table], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.split = regex.compile(SPLIT_PATTERN).findall
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
-        self.words = WordIds(lambda texts: [self.encode(text) for text in texts])
+        self.words = WordIds(self.encode, lambda piece: self.encode_word(piece.encode("utf-8")), list(self.special))
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether plain merging leaves these two tokens side by side.
@@ -97,16 +86,16 @@ class BytePairs:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one piece of text, without looking across its ends."""
-        size, sizes, apart = len(word), self.bytes_of, self.apart
+        size, sizes, shorter, apart = len(word), self.sizes, self.shorter, self.apart
         longest = [0] * size
         for end, rank in self.matches.iter(word.decode("latin-1")):
             # Of the tokens that end at one byte, the automaton gives every one; longer ends come later.
-            longest[end - len(sizes[rank]) + 1] = rank
+            longest[end - sizes[rank] + 1] = rank
         taken: list[int] = []
         dead = bytearray(size + 1)
         at, token = 0, longest[0]
         while True:
-            end = at + len(sizes[token])
+            end = at + sizes[token]
             fits = not dead[end]
             if fits and taken:
                 pair = taken[-1], token
@@ -119,13 +108,13 @@ class BytePairs:
                 if at == size:
                     break
                 token = longest[at]
-            elif self.shorter[token] >= 0:
-                token = self.shorter[token]
+            elif shorter[token] >= 0:
+                token = shorter[token]
             else:
                 # Nothing fits from here on: take the last token back; as its end is dead now, a shorter one follows.
                 dead[at] = 1
                 token = taken.pop()
-                at -= len(sizes[token])
+                at -= sizes[token]
         if len(apart) > REMEMBERED_WORDS:
             apart.clear()
         return [self.id_of[t] for t in taken]
@@ -138,12 +127,8 @@ class BytePairs:
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                for piece in self.split(part):
-                    if (found := self.known.get(piece)) is None:
-                        if len(self.known) >= REMEMBERED_WORDS:
-                            self.known.clear()
-                        found = self.known[piece] = self.encode_word(piece.encode("utf-8"))
-                    ids += found
+                for piece in split_pieces(part):
+                    ids += self.encode_word(piece.encode("utf-8"))
         return ids
 
     def decode(self, ids: np.ndarray) -> str:

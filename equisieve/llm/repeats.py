@@ -1,11 +1,12 @@
 """Remove passages that an earlier document contains, by a suffix index built column by column.
 
-Any passage of ``LEAST`` bytes has an anchor: of the 12-byte strings in it, the one with the
+Any passage of ``LEAST`` bytes has an anchor: of the 20-byte strings in it, the one with the
 smallest hash. Two documents that share the passage share its anchor, so texts are cut into
-short pieces around their anchors, and pieces go to tasks by anchor. Each task then indexes its
-own small collection of pieces, exactly: the suffixes of all pieces, one symbol longer in each
-round, are kept in order together with the symbol before each and the length that each has in
-common with the one above it.
+short pieces around their anchors. First only the anchors' hashes are compared; then the pieces
+whose anchor another document has go to tasks by anchor. Each task indexes its own small
+collection of pieces, exactly: the suffixes of all pieces, one symbol longer in each round, are
+kept in order together with the symbol before each and the length that each has in common with
+the one above it.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from equisieve.llm.arrow_text import joined_bytes, text_slices
 
 # Bytes of a passage that counts as repeated, and of its anchor.
 LEAST = 50
-ANCHOR = 12
+ANCHOR = 20
 SPAN = LEAST - ANCHOR
 # A shared passage holds the anchor and at least half the rest on one side of it.
 SIDE = SPAN // 2
-# Bytes of text that are cut into pieces at once.
-CUT_BYTES = 1_000_000
-MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+# Bytes of pieces that a task gathers before it packs them, as larger packs shrink better.
+PACK_BYTES = 32_000_000
+MIX_A, MIX_B, MIX_C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 # Symbol before the first of a piece.
 NONE = 256
 
@@ -46,8 +47,8 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     four = data[:-3].astype(np.uint64)
     for i in (1, 2, 3):
         four |= data[i : len(data) - 3 + i].astype(np.uint64) << np.uint64(8 * i)
-    eight = four[:-8] | four[4:-4] << np.uint64(32)
-    mixed = eight * MIX_A ^ (four[8:] + MIX_B) * MIX_B
+    eight = four[:-4] | four[4:] << np.uint64(32)
+    mixed = (eight[:-12] * MIX_A ^ (eight[8:-4] + MIX_B) * MIX_B) + four[16:] * MIX_C
     mixed ^= mixed >> np.uint64(29)
     mixed *= MIX_A
     # The place fills the low half, so that the first of equal anchors is the smallest.
@@ -68,7 +69,7 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     passages = np.add.reduceat(whole, np.flatnonzero(change), dtype=np.int64)
     passages = passages[passages > 0]
     place = (least[begins] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return text[begins], begins, passages + LEAST - 1, place - begins, (least[begins] >> half).astype(np.int64)
+    return text[begins], begins, passages + LEAST - 1, place - begins, (mixed[place] >> np.uint64(1)).astype(np.int64)
 
 
 def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -81,6 +82,20 @@ def _pack(values: np.ndarray) -> bytes:
     return len(values.tobytes()).to_bytes(8, "little") + (pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b"")
 
 
+def _packed_by_group(group: np.ndarray, values: dict[str, np.ndarray], slices: tuple | None = None) -> pa.RecordBatch:
+    """One row for each group with its part of every array, compressed, and of the bytes that ``slices`` names."""
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)).tolist() if len(group) else [0]
+    packed = {name: [_pack(value[order[a:b]]) for a, b in zip(edges, edges[1:])] for name, value in values.items()}
+    if slices:
+        data, start, size = slices
+        packed["bytes"] = [_pack(gathered(data, start[order[a:b]], size[order[a:b]])) for a, b in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[edges[:-1]], pa.int32()), *[pa.array(column, pa.binary()) for column in packed.values()]], ["group", *packed]
+    )
+
+
 def _unpack(packed: pd.Series, kind: type) -> np.ndarray:
     parts = [pa.decompress(p[8:], int.from_bytes(p[:8], "little"), "zstd", asbytes=True) for p in packed]
     return np.frombuffer(b"".join(parts), kind)
@@ -93,24 +108,24 @@ def shared_passages(data: np.ndarray, sizes: np.ndarray, owner: np.ndarray) -> n
     symbols before the suffixes, which stand in order, puts the longer suffixes in order.
     """
     count, ends = len(sizes), np.cumsum(sizes)
-    piece, length = np.arange(count), np.zeros(count, np.int64)
+    piece, length = np.arange(count, dtype=np.int32), np.zeros(count, np.int32)
     symbols_of = data.astype(np.uint16)
-    before, common = symbols_of[ends - 1], np.zeros(count, np.int64)
+    before, common = symbols_of[ends - 1], np.zeros(count, np.int32)
+    own, none = piece, length
     fresh = np.ones(count, bool)
     while fresh.any():
         order = np.argsort(before, kind="stable")
         order = order[: np.searchsorted(before[order], NONE)]
         symbols, new = before[order], fresh[order]
-        grown = np.zeros(len(order), np.int64)
+        grown = np.zeros(len(order), np.int32)
         grown[~new] = common[count:]
         # What a suffix has in common with the one above it changes only beside new ones.
         beside = np.flatnonzero((new | np.append(False, new[:-1])) & np.append(False, symbols[1:] == symbols[:-1]))
-        grown[new] = 0
         if len(beside):
             edges = np.stack([order[beside - 1] + 1, order[beside] + 1], axis=1).ravel()
-            grown[beside] = np.minimum.reduceat(np.append(common, 0), edges)[::2] + 1
-        piece, length = np.append(np.arange(count), piece[order]), np.append(np.zeros(count, np.int64), length[order] + 1)
-        common = np.append(np.zeros(count, np.int64), grown)
+            grown[beside] = np.minimum.reduceat(np.append(common, np.int32(0)), edges)[::2] + 1
+        piece, length = np.append(own, piece[order]), np.append(none, length[order] + 1)
+        common = np.append(none, grown)
         fresh = np.append(np.zeros(count, bool), new)
         at = ends[piece] - length - 1
         before = np.where(length < sizes[piece], symbols_of[at], np.uint16(NONE))
@@ -123,9 +138,20 @@ def shared_passages(data: np.ndarray, sizes: np.ndarray, owner: np.ndarray) -> n
     return result
 
 
+def shared_anchors(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The pieces, by document and number in it, whose anchor's hash another document has."""
+    owner, number, anchor = _unpack(blocks["owners"], np.int64), _unpack(blocks["numbers"], np.int32), _unpack(blocks["anchors"], np.uint32)
+    order = np.argsort(anchor)
+    owner, number, anchor = owner[order], number[order], anchor[order]
+    edges = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, int)
+    several = np.minimum.reduceat(owner, edges) != np.maximum.reduceat(owner, edges) if len(edges) else np.zeros(0, bool)
+    chosen = np.repeat(several, np.diff(np.append(edges, len(anchor))))
+    return pd.DataFrame({"owner": owner[chosen], "number": number[chosen]})
+
+
 def repeated_spans(blocks: pd.DataFrame) -> pd.DataFrame:
     """Spans of documents that repeat a smaller document, among the pieces of one group of anchors."""
-    owner, content, start = (_unpack(blocks[c], np.int64) for c in ("owners", "contents", "starts"))
+    owner, content, start = _unpack(blocks["owners"], np.int64), _unpack(blocks["contents"], np.int64), _unpack(blocks["starts"], np.int32)
     size, anchor = _unpack(blocks["sizes"], np.uint8).astype(np.int64), _unpack(blocks["anchors"], np.uint8).astype(np.int64)
     data = _unpack(blocks["bytes"], np.uint8)
     at = np.cumsum(size) - size
@@ -171,7 +197,7 @@ def repeated_spans(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"owner": owner[row], "content": content[row], "low": start[row] + low, "high": start[row] + high + LEAST - 1})
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups_per_partition: int = 16) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups_per_partition: int = 4) -> DataFrame:
     """Remove every byte that lies in a passage of 50 bytes which a document with a smaller id has too.
 
     Texts count as UTF-8 bytes, passages never cross documents, and all are judged on the input.
@@ -181,55 +207,78 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Pieces are dealt to ``groups_per_partition`` groups for each shuffle partition.
     """
     spark = docs.sparkSession
-    groups = groups_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups_per_partition * partitions
     rows = docs.select(F.col(id_column).cast("long").alias("owner"), F.xxhash64(text_column).alias("content"), F.col(text_column).alias("text"))
-    names = ("owners", "contents", "starts", "sizes", "anchors", "bytes")
+    named = rows.where("owner is not null")
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            text, _, _, _, mixed = anchored_pieces(*joined_bytes(part.column("text")))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            owners = part.column("owner").to_numpy()[text]
+            values = {"owners": owners, "numbers": number.astype(np.int32), "anchors": (mixed // groups).astype(np.uint32)}
+            yield _packed_by_group(mixed % groups, values)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", CUT_BYTES):
+        waiting: list[tuple[np.ndarray, ...]] = []
+        for part in text_slices(batches, "text"):
             data, offsets = joined_bytes(part.column("text"))
             text, start, size, anchor, mixed = anchored_pieces(data, offsets)
-            group = mixed % groups
-            order = np.argsort(group, kind="stable")
-            text, start, size, anchor, group = (x[order] for x in (text, start, size, anchor, group))
-            owners, contents = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("owner", "content"))
-            firsts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, int)
-            packed: dict[str, list] = {name: [] for name in ("group", *names)}
-            for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(group)]):
-                packed["group"].append(int(group[a]))
-                values = (
-                    owners[a:b], contents[a:b], start[a:b] - offsets[text[a:b]], size[a:b].astype(np.uint8), anchor[a:b].astype(np.uint8),
-                    gathered(data, start[a:b], size[a:b]),
-                )
-                for name, value in zip(names, values):
-                    packed[name].append(_pack(value))
-            yield pa.RecordBatch.from_arrays([pa.array(packed["group"], pa.int32()), *[pa.array(packed[n], pa.binary()) for n in names]], ["group", *names])
-
-    pieces = rows.where("owner is not null and text is not null").mapInArrow(cut, "group int, " + ", ".join(f"{n} binary" for n in names))
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            wanted = part.column("numbers")
+            keys = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
+            picked = np.flatnonzero(np.isin(text << 32 | number, keys))
+            text, start, size, anchor, mixed = (x[picked] for x in (text, start, size, anchor, mixed))
+            owners, contents = (part.column(c).to_numpy()[text] for c in ("owner", "content"))
+            waiting.append((mixed % groups, owners, contents, start - offsets[text], size, anchor, gathered(data, start, size)))
+            if sum(len(columns[-1]) for columns in waiting) > PACK_BYTES:
+                yield packed(waiting)
+                waiting = []
+        if waiting:
+            yield packed(waiting)
+
+    def packed(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        group, owners, contents, starts, size, anchor, data = (np.concatenate(column) for column in zip(*waiting))
+        values = {"owners": owners, "contents": contents, "starts": starts.astype(np.int32), "sizes": size.astype(np.uint8), "anchors": anchor.astype(np.uint8)}
+        return _packed_by_group(group, values, (data, np.cumsum(size) - size, size))
+
+    # The texts are shuffled by owner once, for the cutting and for the final removal.
+    texts = named.repartition(partitions, "owner")
+    kinds = "group int, owners binary, numbers binary, anchors binary"
+    met = named.select("owner", "text").mapInArrow(anchors, kinds).groupBy("group").applyInPandas(shared_anchors, "owner long, number int")
+    numbers = met.groupBy("owner").agg(F.collect_set("number").alias("numbers"))
+    kinds = "group int, owners binary, contents binary, starts binary, sizes binary, anchors binary, bytes binary"
+    pieces = texts.join(numbers, "owner").select("owner", "content", "text", "numbers").mapInArrow(cut, kinds)
     found = pieces.groupBy("group").applyInPandas(repeated_spans, "owner long, content long, low long, high long")
-    spans = found.groupBy("owner", "content").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = found.groupBy("owner").agg(F.collect_list(F.struct("content", "low", "high")).alias("spans"))
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            done = [_without(text, spans) for text, spans in zip(part.column("text"), part.column("spans"))]
+            done = [_without(*row) for row in zip(part.column("text"), part.column("content").to_pylist(), part.column("spans"))]
             total, removed, stretches, kept = zip(*done)
             yield pa.RecordBatch.from_arrays(
                 [part.column("owner"), *[pa.array(x, pa.int64()) for x in (total, removed, stretches)], pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = rows.join(spans, ["owner", "content"], "left").select("owner", "text", "spans")
-    return joined.mapInArrow(left, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = texts.join(spans, "owner", "left").select("owner", "content", "text", "spans")
+    unnamed = rows.where("owner is null").select("owner", "content", "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
+    return joined.union(unnamed).mapInArrow(left, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _without(text: pa.Scalar, spans: pa.Scalar) -> tuple[int, int, int, bytes]:
-    """A text's size, the bytes and stretches removed, and the bytes left."""
+def _without(text: pa.Scalar, content: int, spans: pa.Scalar) -> tuple[int, int, int, bytes]:
+    """A text's size, the bytes and stretches removed, and the bytes left.
+
+    ``spans`` are those of all texts with one id; ``content`` tells which belong to this one.
+    """
     data = text.as_buffer().to_pybytes() if text.is_valid else b""
-    if not spans.is_valid or not len(spans.values):
+    if not data or not spans.is_valid:
         return len(data), 0, 0, data
+    own = spans.values.field("content").to_numpy() == content
     edges = np.zeros(len(data) + 1, np.int64)
-    np.add.at(edges, spans.values.field("low").to_numpy(), 1)
-    np.add.at(edges, spans.values.field("high").to_numpy(), -1)
+    np.add.at(edges, spans.values.field("low").to_numpy()[own], 1)
+    np.add.at(edges, spans.values.field("high").to_numpy()[own], -1)
     gone = np.cumsum(edges)[:-1] > 0
     stretches = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return len(data), int(gone.sum()), stretches, np.frombuffer(data, np.uint8)[~gone].tobytes()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisieve.llm.arrow_text import text_slices
-from equisieve.llm.word_ids import WordIds
+from equisieve.llm.word_ids import WordIds, byte_letters
 
 # Documents without an id come first; their key is the smallest 64-bit number.
 NO_KEY = np.iinfo(np.int64).min
@@ -55,7 +55,12 @@ def _encoder(vocabulary: str) -> WordIds:
     split = told.get("pre_tokenizer") or {}
     if told.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
         raise ValueError("only byte-level vocabularies that split text before words are supported")
-    return WordIds(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    letters, merge = str.maketrans({chr(byte): letter for byte, letter in byte_letters().items()}), tokenizer.model.tokenize
+    return WordIds(
+        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        lambda piece: [token.id for token in merge(piece.encode("utf-8").decode("latin-1").translate(letters))],
+        [token["content"] for token in told["added_tokens"]],
+    )
 
 
 def write_token_files(

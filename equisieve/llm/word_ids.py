@@ -2,45 +2,75 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
+import regex
 
-# Words whose ids one Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+# How byte-level vocabularies split text before merging: contractions, words, numbers, other signs, spaces.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Words whose ids one Python worker remembers: those met since the last turn, and as many from before it.
+REMEMBERED_WORDS = 300_000
+
+split_pieces = regex.compile(SPLIT_PATTERN).findall
+
+
+def byte_letters() -> dict[int, str]:
+    """The stand-in of each byte in vocabulary files: itself if printable, or the next free code point from 256."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class WordIds:
-    """Encodes texts for byte-level vocabularies that split text before a space and its word.
+    """Encodes texts for byte-level vocabularies that split text by ``SPLIT_PATTERN``.
 
     Such an encoder never joins what stands before " word" with it, so a text's ids are those of
     its words in turn, each word with the space before it. A space that is followed by more
     white space or by the end belongs to a longer run; texts with such a run are encoded whole.
-    ``encode`` turns a list of texts into their lists of ids.
+    ``encode_text`` gives the ids of any text and ``encode_piece`` those of one piece of the
+    split; names of ``special`` tokens inside a word leave it to ``encode_text``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode_text: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]], special: list[str]):
+        self.encode_text, self.encode_piece, self.special = encode_text, encode_piece, special
         self.known: dict[str, bytes | None] = {}
+        self.before: dict[str, bytes | None] = {}
 
     def of_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (int32) and the number of ids of each text."""
         split = [text.split(" ") for text in texts]
-        unseen = set().union(*(words[1:] for words in split)) - self.known.keys()
-        if len(self.known) + len(unseen) > REMEMBERED_WORDS:
-            self.known.clear()
-            unseen = set().union(*(words[1:] for words in split))
-        unseen_list = [word for word in unseen if word and not word[0].isspace()]
-        for word in unseen.difference(unseen_list):
-            self.known[word] = None
-        for word, ids in zip(unseen_list, self.encode([f" {word}" for word in unseen_list])):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-        firsts = self.encode([words[0] for words in split])
+        if len(self.known) > REMEMBERED_WORDS:
+            self.before, self.known = self.known, {}
+        known, before = self.known, self.before
+        for word in set().union(*(words[1:] for words in split)) - known.keys():
+            known[word] = before[word] if word in before else self._word(word)
         found = []
-        for text, words, first in zip(texts, split, firsts):
-            rest = [self.known[word] for word in words[1:]]
+        for text, words in zip(texts, split):
+            rest = [known[word] for word in words[1:]]
             if None in rest:
-                found.append(np.array(self.encode([text])[0], np.int32).tobytes())
+                found.append(array("i", self.encode_text(text)).tobytes())
             else:
-                found.append(np.array(first, np.int32).tobytes() + b"".join(rest))
+                found.append(array("i", self.encode_text(words[0])).tobytes() + b"".join(rest))
         return np.frombuffer(b"".join(found), np.int32), np.array([len(ids) // 4 for ids in found], np.int64)
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word with a space before it; None if the space belongs to a run of white space."""
+        if not word or word[0].isspace():
+            return None
+        text = f" {word}"
+        if word.isascii() and word.isalpha():
+            return array("i", self.encode_piece(text)).tobytes()
+        if any(name in word for name in self.special):
+            return array("i", self.encode_text(text)).tobytes()
+        stem = word.rstrip(".,;:!?")
+        if stem != word and stem[-1:].isalnum():
+            # Closing marks are a piece of their own, and the word before them is often known.
+            if stem not in self.known:
+                self.known[stem] = self.before[stem] if stem in self.before else self._word(stem)
+            return self.known[stem] + array("i", self.encode_piece(word[len(stem) :])).tobytes()
+        ids = array("i")
+        for piece in split_pieces(text):
+            ids.extend(self.encode_piece(piece))
+        return ids.tobytes()
