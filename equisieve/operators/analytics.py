@@ -47,7 +47,7 @@ def return_quantiles(bars: DataFrame, probabilities=(0.05, 0.5, 0.95), accuracy:
     return agg.select("market", "n", *[F.col("_q")[i].alias(f"q{int(round(p * 100)):02d}") for i, p in enumerate(probabilities)])
 
 
-def active_symbols(bars: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def active_symbols(bars: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate count of distinct instruments with a bar, per market and month (HyperLogLog++)."""
     return bars.groupBy("market", F.trunc("day", "month").alias("month")).agg(
         F.approx_count_distinct("symbol", relative_error).alias("active")

@@ -57,13 +57,13 @@ def latest_landed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def landed_daily_bars(vendor_bars: DataFrame) -> DataFrame:
-    """One bar per (market, symbol, day) from landed vendor replies.
+def landed_daily_bars(vendor_bars: DataFrame, per_source: bool = False) -> DataFrame:
+    """One bar per (market, symbol, day) from landed vendor replies, or one for each source.
 
     Keeps ``day``, ``landed_at`` and ``batch_id`` next to the history columns so
     later steps can order and audit by arrival.
     """
-    winners = latest_landed(usable_daily_rows(vendor_bars), ["symbol", "day"])
+    winners = latest_landed(usable_daily_rows(vendor_bars), ["symbol", "day", *["source"] * per_source])
     market = market_from_ticker(F.col("symbol"))
     return winners.select(
         market.alias("market"),
@@ -82,7 +82,6 @@ def landed_daily_bars(vendor_bars: DataFrame) -> DataFrame:
     )
 
 
-
 def quarantined_rows(vendor_bars: DataFrame) -> DataFrame:
     """Landed rows the history job cannot use, each with the first failing reason."""
     rows = parsed_vendor_rows(vendor_bars).withColumn("reason", quarantine_reason())

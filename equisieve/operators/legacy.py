@@ -28,7 +28,11 @@ def json_records(files: DataFrame, body_col: str = "body") -> DataFrame:
     Fields are read as text and cast leniently, so ``"n/a"`` becomes null
     instead of discarding the file.
     """
-    parsed = files.withColumn("_recs", F.from_json(F.col(body_col), RECORDS_SCHEMA, {"mode": "PERMISSIVE"}))
+    # Inside an object, only a whole array parses as one: at the top level a single object would
+    # be taken for a list of one, and text after the array would go unnoticed.
+    holder = T.StructType([T.StructField("records", RECORDS_SCHEMA), T.StructField("whole", T.BooleanType())])
+    held = F.from_json(F.concat(F.lit('{"records":'), F.col(body_col), F.lit(',"whole":true}')), holder, {"mode": "PERMISSIVE"})
+    parsed = files.withColumn("_held", held).withColumn("_recs", F.when(F.col("_held.whole"), F.col("_held.records")))
     recs = parsed.where(F.col("_recs").isNotNull()).select("folder", F.explode("_recs").alias("r")).where(F.col("r").isNotNull())
     src = F.col("r.source")
     return recs.select(

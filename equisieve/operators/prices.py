@@ -10,7 +10,7 @@ ADJUSTED = ["open", "high", "low", "close"]
 
 def adjustment_factors(actions: DataFrame) -> DataFrame:
     """Actions with a factor; repeats of one (market, symbol, ex_date, factor, kind) count once."""
-    return actions.where(F.col("factor").isNotNull()).select("market", "symbol", "ex_date", "factor", "kind").distinct()
+    return actions.where(F.col("factor").isNotNull() & ~F.isnan("factor")).select("market", "symbol", "ex_date", "factor", "kind").distinct()
 
 
 def adjust_prices(bars: DataFrame, factors: DataFrame, mode: str = "forward") -> DataFrame:

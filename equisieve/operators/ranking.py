@@ -9,7 +9,9 @@ a range come from a window partitioned by range.
 
 The input, one row per ranked entity, is written once to the shared folder
 first: the range sampling pass and the join back would otherwise each
-recompute it from the full history.
+recompute it from the full history. The ranged rows are written too, each with
+the number of its range: range bounds come from a sample, so a second pass
+over the same plan could draw other bounds, and offsets would not fit the rows.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def _percentiles(long: DataFrame, parts: int, feature_count: int) -> DataFrame:
     The offsets table has at most one row per range and feature.
     """
     values = long.where(F.col("_v").isNotNull()).groupBy("_f", "_v").agg(F.count("*").alias("_t"))
-    ranged = values.repartitionByRange(parts, "_f", "_v").withColumn("_b", F.spark_partition_id())
+    ranged = stage(values.repartitionByRange(parts, "_f", "_v").withColumn("_b", F.spark_partition_id()), "value-ranges")
     sizes = ranged.groupBy("_f", "_b").agg(F.sum("_t").alias("_bt"))
     before = Window.partitionBy("_f").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -99,7 +101,7 @@ def global_row_number(df: DataFrame, order: list, out: str = "rank", partitions:
     """
     staged = stage(df, "numbering-input")
     parts = _range_count(staged, partitions)
-    ranged = staged.repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id())
+    ranged = stage(staged.repartitionByRange(parts, *order).withColumn("_b", F.spark_partition_id()), "row-ranges")
     sizes = ranged.groupBy("_b").agg(F.count("*").alias("_bt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

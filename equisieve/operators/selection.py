@@ -132,8 +132,9 @@ def portfolio_constraints(scored: DataFrame, constraints: Constraints = Constrai
         for market, limit in caps.items():
             cap = F.when(F.col("market") == market, F.lit(limit)).otherwise(cap)
         rows = rows.withColumn("_pos", F.row_number().over(per_market))
-        if constraints.default_max_per_market is not None:
-            # A literal bound lets Spark keep only the leading rows per market before the shuffle.
-            rows = rows.where(F.col("_pos") <= max([constraints.default_max_per_market, *caps.values()]))
+        # A literal bound lets Spark keep only the leading rows per market before the shuffle. The
+        # final cut takes at most ``top_n`` rows, so without a cap no market needs more than that.
+        limit = constraints.default_max_per_market if constraints.default_max_per_market is not None else max(int(top_n), 1)
+        rows = rows.where(F.col("_pos") <= max([limit, *caps.values()]))
         rows = rows.where(cap.isNull() | (F.col("_pos") <= cap)).drop("_pos")
     return rank_top(rows, top_n)

@@ -29,16 +29,16 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
     )
 
 
-def with_default_currency(rows: DataFrame) -> DataFrame:
-    """An empty or null currency becomes the market's default (UNKNOWN for other markets)."""
-    currency = F.when(F.coalesce(F.col("currency"), F.lit("")) != "", F.col("currency")).otherwise(default_currency(F.col("market")))
-    return rows.withColumn("currency", currency)
+def with_default_currency(rows: DataFrame, nulls: bool = True) -> DataFrame:
+    """An empty currency, and with ``nulls`` a null one, becomes the market's default (UNKNOWN for other markets)."""
+    given = F.coalesce(F.col("currency"), F.lit("")) if nulls else F.col("currency")
+    return rows.withColumn("currency", F.when(given == "", default_currency(F.col("market"))).otherwise(F.col("currency")))
 
 
 def watchlist_universe(watchlist: DataFrame) -> DataFrame:
-    """Cleaned watchlist lines with a symbol, currency defaulted, exact repeats kept once."""
+    """Cleaned watchlist lines with a symbol, an empty currency defaulted, exact repeats kept once."""
     rows = clean_watchlist(watchlist).where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
-    return with_default_currency(rows).select(*UNIVERSE_COLUMNS).distinct()
+    return with_default_currency(rows, nulls=False).select(*UNIVERSE_COLUMNS).distinct()
 
 
 def screen_list_universe(codes: DataFrame) -> DataFrame:

@@ -118,6 +118,16 @@ def resample_bars(spark: SparkSession, data_dir: str, timeframe: str = "1W") ->
     return P.resample_bars(daily_bars(spark, data_dir), timeframe)
 
 
+def adjust_prices_backward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices with the oldest as traded and later ones scaled for the actions since."""
+    return adjust_prices(spark, data_dir, "backward")
+
+
+def resample_bars_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month bars per series from the stored daily bars."""
+    return resample_bars(spark, data_dir, "1M")
+
+
 # DuckDB statements of what the market-wide queries return, used by the tests.
 
 _FLAGS_SQL = """nullif(concat_ws(';',
@@ -213,7 +223,7 @@ FROM judged j LEFT JOIN per p ON j.market = p.market AND j.symbol = p.symbol
 WHERE j.avg_turnover >= 10000000 AND j.avg_volume >= 100000 AND j.close BETWEEN 1 AND 1000 AND NOT coalesce(p.excluded, false)"""
 
 ADJUST_PRICES_SQL = f"""WITH {DAILY_BARS_CTES},
-factors AS (SELECT DISTINCT market, symbol, ex_date, factor, kind FROM corp_actions WHERE factor IS NOT NULL),
+factors AS (SELECT DISTINCT market, symbol, ex_date, factor, kind FROM corp_actions WHERE {nan_null_sql('factor')} IS NOT NULL),
 scale AS (
   SELECT b.market, b.symbol, b.ts_utc, b.open, b.high, b.low, b.close,
          coalesce((SELECT product(f.factor) FROM factors f WHERE f.market = b.market AND f.symbol = b.symbol AND f.ex_date > b.day), 1.0) AS s
@@ -222,6 +232,21 @@ scale AS (
 SELECT market, symbol, ts_utc, 'forward' AS adjustment, open * s AS open, high * s AS high, low * s AS low, close * s AS close
 FROM scale"""
 
+ADJUST_PRICES_BACKWARD_SQL = f"""WITH {DAILY_BARS_CTES},
+factors AS (SELECT DISTINCT market, symbol, ex_date, factor, kind FROM corp_actions WHERE {nan_null_sql('factor')} IS NOT NULL),
+scale AS (
+  SELECT b.*, nullif(coalesce((SELECT product(f.factor) FROM factors f WHERE f.market = b.market AND f.symbol = b.symbol AND f.ex_date <= b.day), 1.0), 0) AS s
+  FROM bars b
+)
+SELECT market, symbol, ts_utc, 'backward' AS adjustment, open / s AS open, high / s AS high, low / s AS low, close / s AS close
+FROM scale"""
+
+RESAMPLE_BARS_MONTHLY_SQL = f"""WITH {DAILY_BARS_CTES}
+SELECT market, symbol, '1M' AS timeframe, CAST(date_trunc('month', day) AS TIMESTAMP) AS ts_utc,
+       arg_min_null(open, day) AS open, max(high) AS high, min(low) AS low, arg_max_null(close, day) AS close,
+       sum(volume) AS volume, sum(turnover) AS turnover, count(*) AS bars
+FROM bars GROUP BY market, symbol, date_trunc('month', day)"""
+
 RESAMPLE_BARS_SQL = f"""WITH {DAILY_BARS_CTES}
 SELECT market, symbol, '1W' AS timeframe, CAST(date_trunc('week', day) AS TIMESTAMP) AS ts_utc,
        arg_min_null(open, day) AS open, max(high) AS high, min(low) AS low, arg_max_null(close, day) AS close,

@@ -13,8 +13,9 @@ from equisieve.operators import coverage as C
 from equisieve.operators import legacy as L
 from equisieve.operators import quotes as QT
 from equisieve.operators import routing as RT
+from equisieve.operators.bars import landed_daily_bars
 from equisieve.operators.universe import instruments, with_store_symbol
-from equisieve.plans.common import daily_bars, iso_utc_sql, load, nan_null_sql
+from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.plans.history import refresh_coverage, stored_daily_bars
 from equisieve.session import ensure_utc, new_run_dir
 from equisieve.sources import store as S
@@ -49,6 +50,14 @@ def failover_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars every sync run delivers: the successful provider's, filled up from the stored history."""
+    vendor_bars = load(spark, data_dir, "vendor_bars")
+    log = AT.failover_log(load(spark, data_dir, "fetch_attempts"))
+    bars = AT.delivered_bars(log, landed_daily_bars(vendor_bars, per_source=True), landed_daily_bars(vendor_bars))
+    return bars.select("run_id", "market", "symbol", "ts_utc", "open", "high", "low", "close", "volume", "turnover", "source", "origin")
+
+
 def provider_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and provider: instruments, rows served, errors by class and a status."""
     return AT.provider_status(load(spark, data_dir, "fetch_attempts"))
@@ -299,6 +308,28 @@ SELECT attempt_id, run_id, market, symbol, provider, position, CASE WHEN ok THEN
        cls AS error_class, retry AS retryable, stop OR last AS terminal
 FROM ordered WHERE stops_before = 0"""
 
+SOURCE_FAILOVER_SQL = f"""WITH {DAILY_BARS_CTES},
+decided AS (
+  SELECT l.run_id, l.market, l.symbol, l.provider, l.status, a.window_start, a.window_end
+  FROM ({FAILOVER_ATTEMPT_LOG_SQL}) l JOIN fetch_attempts a USING (attempt_id) WHERE l.terminal
+),
+by_source AS (
+  SELECT {MARKET_OF_SYMBOL_SQL} AS market, * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, symbol, day ORDER BY landed_utc DESC, batch_id DESC) AS _rn FROM usable
+  ) WHERE _rn = 1
+),
+offered AS (
+  SELECT d.run_id, d.market, d.symbol, CAST(f.day AS TIMESTAMP) AS ts_utc, {nan_null_sql('f.open')} AS open, {nan_null_sql('f.high')} AS high,
+         {nan_null_sql('f.low')} AS low, {nan_null_sql('f.close')} AS close, CAST(f.volume AS DOUBLE) AS volume,
+         {nan_null_sql('f.turnover')} AS turnover, f.source, 'fetched' AS origin
+  FROM decided d JOIN by_source f ON f.market = d.market AND f.symbol = d.symbol AND f.source = d.provider
+   AND f.day BETWEEN d.window_start AND d.window_end WHERE d.status = 'success'
+  UNION ALL
+  SELECT d.run_id, d.market, d.symbol, b.ts_utc, b.open, b.high, b.low, b.close, b.volume, b.turnover, b.source, 'stored'
+  FROM decided d JOIN bars b ON b.market = d.market AND b.symbol = d.symbol AND b.day BETWEEN d.window_start AND d.window_end
+)
+SELECT * FROM offered QUALIFY row_number() OVER (PARTITION BY run_id, market, symbol, ts_utc ORDER BY origin) = 1"""
+
 PROVIDER_STATUS_SQL = f"""SELECT run_id, provider, count(DISTINCT (market, symbol)) AS symbols,
   CAST(coalesce(sum(rows_fetched) FILTER (WHERE error_type IS NULL), 0) AS BIGINT) AS rows,
   count(*) FILTER (WHERE error_type IS NOT NULL AND cls = 'PermissionDenied') AS permission_errors,

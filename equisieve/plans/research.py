@@ -87,6 +87,13 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", "symbol", "market", "close", "volume", "ret_1d", "volatility_3", "score")
 
 
+def top_candidates_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 20 screened series when the five-day forecast takes part in the score."""
+    bars = daily_bars(spark, data_dir)
+    top = sel.top_candidates(sel.with_forecast(feat.latest_features(bars), fit_forecasts(bars)))
+    return top.select("rank", "symbol", "market", "close", "volume", "ret_1d", "volatility_3", "forecast_return_5d", "score")
+
+
 def passthrough_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature rows unscored, ranked by (market, symbol), for runs with selection off."""
     rows = sel.passthrough_candidates(feat.latest_features(daily_bars(spark, data_dir)))

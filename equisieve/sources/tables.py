@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables that users write by hand, whose columns are checked before reading.
+REQUIRED_COLUMNS = {"watchlist": ("symbol", "market", "currency", "tags")}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -62,9 +66,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table ``<data_dir>/<name>.parquet`` with its declared schema."""
     reader = spark.read
+    path = table_path(data_dir, name)
+    if name in REQUIRED_COLUMNS:
+        # Under a declared schema a missing column would arrive as nulls.
+        missing = [c for c in REQUIRED_COLUMNS[name] if c not in spark.read.parquet(path).columns]
+        if missing:
+            raise ValueError(f"{name} lacks required columns: {missing}")
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
