@@ -107,29 +107,34 @@ def shared_passages(data: np.ndarray, sizes: np.ndarray, owner: np.ndarray) -> n
     Round by round, the suffixes of all pieces grow by one symbol to the left. Sorting the
     symbols before the suffixes, which stand in order, puts the longer suffixes in order.
     """
-    count, ends = len(sizes), np.cumsum(sizes)
-    piece, length = np.arange(count, dtype=np.int32), np.zeros(count, np.int32)
-    symbols_of = data.astype(np.uint16)
-    before, common = symbols_of[ends - 1], np.zeros(count, np.int32)
-    own, none = piece, length
-    fresh = np.ones(count, bool)
+    count, ends, symbols_of = len(sizes), np.cumsum(sizes), data.astype(np.uint16)
+    # One row for each suffix, in order: its piece, its length, the symbol before it and what it
+    # has in common with the row above. The empty suffixes come first.
+    empty = np.arange(count, dtype=np.int32), np.zeros(count, np.int32), symbols_of[ends - 1], np.zeros(count, np.int32)
+    rows, fresh = empty, np.ones(count, bool)
     while fresh.any():
-        order = np.argsort(before, kind="stable")
-        order = order[: np.searchsorted(before[order], NONE)]
-        symbols, new = before[order], fresh[order]
-        grown = np.zeros(len(order), np.int32)
-        grown[~new] = common[count:]
+        piece, length, before, common = rows
+        times = np.bincount(before, minlength=NONE + 1)[:NONE]
+        order = np.argsort(before, kind="stable")[: times.sum()]
+        symbols, new = np.repeat(np.arange(NONE, dtype=np.uint16), times), fresh[order]
+        # Suffixes known before keep their order; the new ones are put in between.
+        source = order[new]
+        own, size = piece[source], length[source] + 1
+        left = np.where(size < sizes[own], symbols_of[ends[own] - size - 1], np.uint16(NONE))
+        grown = [np.empty(len(order), column.dtype) for column in rows]
+        for column, old, added in zip(grown, rows, (own, size, left, 0)):
+            column[~new], column[new] = old[count:], added
         # What a suffix has in common with the one above it changes only beside new ones.
-        beside = np.flatnonzero((new | np.append(False, new[:-1])) & np.append(False, symbols[1:] == symbols[:-1]))
+        near = new | np.append(False, new[:-1])
+        alike = np.append(False, symbols[1:] == symbols[:-1])
+        beside = np.flatnonzero(near & alike)
+        grown[3][near & ~alike] = 0
         if len(beside):
             edges = np.stack([order[beside - 1] + 1, order[beside] + 1], axis=1).ravel()
-            grown[beside] = np.minimum.reduceat(np.append(common, np.int32(0)), edges)[::2] + 1
-        piece, length = np.append(own, piece[order]), np.append(none, length[order] + 1)
-        common = np.append(none, grown)
-        fresh = np.append(np.zeros(count, bool), new)
-        at = ends[piece] - length - 1
-        before = np.where(length < sizes[piece], symbols_of[at], np.uint16(NONE))
-        fresh &= before != NONE
+            grown[3][beside] = np.minimum.reduceat(np.append(common, np.int32(0)), edges)[::2] + 1
+        rows = tuple(np.append(first, column) for first, column in zip(empty, grown))
+        fresh = np.append(np.zeros(count, bool), new) & (rows[2] != NONE)
+    piece, length, _, common = rows
     group = np.cumsum(common < LEAST) - 1
     smallest = np.minimum.reduceat(owner[piece], np.flatnonzero(common < LEAST))
     found = (length >= LEAST) & (smallest[group] < owner[piece])
@@ -209,12 +214,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = groups_per_partition * partitions
-    rows = docs.select(F.col(id_column).cast("long").alias("owner"), F.xxhash64(text_column).alias("content"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("owner"), F.xxhash64(text_column).alias("content"), F.col(text_column).alias("whole"))
+    # The column has a name of its own, or Spark would drop the alias in one of two uses and shuffle twice.
     named = rows.where("owner is not null")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            text, _, _, _, mixed = anchored_pieces(*joined_bytes(part.column("text")))
+        for part in text_slices(batches, "whole"):
+            text, _, _, _, mixed = anchored_pieces(*joined_bytes(part.column("whole")))
             number = np.arange(len(text)) - np.searchsorted(text, text)
             owners = part.column("owner").to_numpy()[text]
             values = {"owners": owners, "numbers": number.astype(np.int32), "anchors": (mixed // groups).astype(np.uint32)}
@@ -222,8 +228,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
-        for part in text_slices(batches, "text"):
-            data, offsets = joined_bytes(part.column("text"))
+        for part in text_slices(batches, "whole"):
+            data, offsets = joined_bytes(part.column("whole"))
             text, start, size, anchor, mixed = anchored_pieces(data, offsets)
             number = np.arange(len(text)) - np.searchsorted(text, text)
             wanted = part.column("numbers")
@@ -246,24 +252,24 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # The texts are shuffled by owner once, for the cutting and for the final removal.
     texts = named.repartition(partitions, "owner")
     kinds = "group int, owners binary, numbers binary, anchors binary"
-    met = named.select("owner", "text").mapInArrow(anchors, kinds).groupBy("group").applyInPandas(shared_anchors, "owner long, number int")
+    met = named.select("owner", "whole").mapInArrow(anchors, kinds).groupBy("group").applyInPandas(shared_anchors, "owner long, number int")
     numbers = met.groupBy("owner").agg(F.collect_set("number").alias("numbers"))
     kinds = "group int, owners binary, contents binary, starts binary, sizes binary, anchors binary, bytes binary"
-    pieces = texts.join(numbers, "owner").select("owner", "content", "text", "numbers").mapInArrow(cut, kinds)
+    pieces = texts.join(numbers, "owner").select("owner", "content", "whole", "numbers").mapInArrow(cut, kinds)
     found = pieces.groupBy("group").applyInPandas(repeated_spans, "owner long, content long, low long, high long")
     spans = found.groupBy("owner").agg(F.collect_list(F.struct("content", "low", "high")).alias("spans"))
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            done = [_without(*row) for row in zip(part.column("text"), part.column("content").to_pylist(), part.column("spans"))]
+        for part in text_slices(batches, "whole"):
+            done = [_without(*row) for row in zip(part.column("whole"), part.column("content").to_pylist(), part.column("spans"))]
             total, removed, stretches, kept = zip(*done)
             yield pa.RecordBatch.from_arrays(
                 [part.column("owner"), *[pa.array(x, pa.int64()) for x in (total, removed, stretches)], pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = texts.join(spans, "owner", "left").select("owner", "content", "text", "spans")
-    unnamed = rows.where("owner is null").select("owner", "content", "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
+    joined = texts.join(spans, "owner", "left").select("owner", "content", "whole", "spans")
+    unnamed = rows.where("owner is null").select("owner", "content", "whole", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
     return joined.union(unnamed).mapInArrow(left, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
