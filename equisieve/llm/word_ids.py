@@ -23,6 +23,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Known(dict):
+    """Ids of words by word, worked out when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes | None]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes | None:
+        self[word] = found = self.find(word)
+        return found
+
+
 class WordIds:
     """Encodes texts for byte-level vocabularies that split text by ``SPLIT_PATTERN``.
 
@@ -35,20 +47,16 @@ class WordIds:
 
     def __init__(self, encode_text: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]], special: list[str]):
         self.encode_text, self.encode_piece, self.special = encode_text, encode_piece, special
-        self.known: dict[str, bytes | None] = {}
-        self.before: dict[str, bytes | None] = {}
+        self.known, self.before = _Known(self._word), {}
 
     def of_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (int32) and the number of ids of each text."""
-        split = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.before, self.known = self.known, {}
-        known, before = self.known, self.before
-        for word in set().union(*(words[1:] for words in split)) - known.keys():
-            known[word] = before[word] if word in before else self._word(word)
-        found = []
-        for text, words in zip(texts, split):
-            rest = [known[word] for word in words[1:]]
+            self.before, self.known = self.known, _Known(self._word)
+        found, ids_of = [], self.known.__getitem__
+        for text in texts:
+            words = text.split(" ")
+            rest = list(map(ids_of, words[1:]))
             if None in rest:
                 found.append(array("i", self.encode_text(text)).tobytes())
             else:
@@ -57,6 +65,8 @@ class WordIds:
 
     def _word(self, word: str) -> bytes | None:
         """The ids of a word with a space before it; None if the space belongs to a run of white space."""
+        if word in self.before:
+            return self.before[word]
         if not word or word[0].isspace():
             return None
         text = f" {word}"
@@ -67,8 +77,6 @@ class WordIds:
         stem = word.rstrip(".,;:!?")
         if stem != word and stem[-1:].isalnum():
             # Closing marks are a piece of their own, and the word before them is often known.
-            if stem not in self.known:
-                self.known[stem] = self.before[stem] if stem in self.before else self._word(stem)
             return self.known[stem] + array("i", self.encode_piece(word[len(stem) :])).tobytes()
         ids = array("i")
         for piece in split_pieces(text):
