@@ -58,7 +58,3 @@ def parse_exchange_time(text: Column, exchange_offset: str = "+08:00") -> Column
     local = s.rlike(r"^\d{4}-\d{2}-\d{2} ") & ~s.rlike(_HAS_ZONE)
     with_zone = F.when(local, F.concat(s, F.lit(exchange_offset))).otherwise(s)
     return F.when(s.rlike(ISO_TIME_PATTERN), with_zone.try_cast("timestamp"))
-
-
-def utc_midnight(ts: Column) -> Column:
-    return F.date_trunc("day", ts)

@@ -16,12 +16,6 @@ def upper_strip(col: Column | str) -> Column:
     return F.upper(strip(col))
 
 
-def blank_to_null(col: Column) -> Column:
-    """Null for null or whitespace-only text."""
-    s = strip(col)
-    return F.when(s != "", s)
-
-
 def nan_to_null(col: Column | str) -> Column:
     """Vendors send NaN for a missing number; treat it as null."""
     c = F.col(col) if isinstance(col, str) else col

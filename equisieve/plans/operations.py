@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
+from equisieve.functions.symbols import to_suffix_ticker
 from equisieve.functions.text import nan_to_null, upper_strip
 from equisieve.operators import attempts as AT
 from equisieve.operators import coverage as C
@@ -17,7 +18,7 @@ from equisieve.operators.bars import landed_daily_bars
 from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.plans.history import refresh_coverage, stored_daily_bars
-from equisieve.session import ensure_utc, new_run_dir
+from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
 
 BOOTSTRAP_START = "2018-01-01"
@@ -228,7 +229,41 @@ def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, bars
         F.col("eligible")[0].alias("route_provider"), "final_provider", status.alias("status"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "latest_bar_ts_utc",
         "open", "close", "high", "low", "turnover",
-        F.col("_err.error_type").alias("error_type"), F.col("_err.error_message").alias("error_message"),
+        F.coalesce("_err.error_type", F.when(status == "skipped", "routing")).alias("error_type"),
+        F.when(status == "skipped", F.col("reason")).otherwise(F.col("_err.error_message")).alias("error_message"),
+    )
+
+
+def instrument_outcomes(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """Per watchlist instrument, how one run ended: who served it, why it failed or was skipped, its latest bar.
+
+    Instruments meet attempts and bars by market and web ticker. Only bars inside the window of
+    the terminal attempt count as served; the error is that of the last failed attempt, even
+    when a later one succeeded.
+    """
+    resolved = RT.resolve_routes(instruments(load(spark, data_dir, "watchlist")), load(spark, data_dir, "provider_routes"))
+    resolved = resolved.withColumn("ticker", to_suffix_ticker(F.col("symbol"), F.col("market")))
+    series = ["market", "ticker"]
+    attempts = load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id)
+    log = stage(AT.failover_log(attempts).withColumnRenamed("symbol", "ticker"), "run-attempts")
+    terminal = log.where("terminal").select(*series, F.col("provider").alias("final_provider"), F.col("status").alias("ended"), "window_start", "window_end")
+    errors = log.where("status = 'failed'").groupBy(*series).agg(
+        F.max_by(F.struct("error_class", "error_message"), F.struct("position", "attempt_id")).alias("error")
+    )
+    bars = daily_bars(spark, data_dir).withColumnRenamed("symbol", "ticker").join(terminal, series)
+    served = bars.where(F.col("day").between(F.col("window_start"), F.col("window_end"))).groupBy(*series).agg(
+        F.count("*").alias("served"),
+        F.max_by(F.struct(F.col("ts_utc").alias("latest_bar_ts_utc"), "open", "high", "low", "close", "turnover"), "day").alias("bar"),
+    )
+    joined = resolved.join(terminal, series, "left").join(errors, series, "left").join(served, series, "left")
+    skipped = F.col("reason").isNotNull()
+    status = F.coalesce("ended", F.when(skipped, "skipped").otherwise("assigned"))
+    return joined.select(
+        "symbol", "market", F.when(~skipped, F.col("eligible")[0]).alias("route_provider"), "final_provider", status.alias("status"),
+        F.when(F.col("ended") == "success", F.coalesce("served", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
+        "bar.latest_bar_ts_utc", "bar.open", "bar.high", "bar.low", "bar.close", "bar.turnover",
+        F.when(status == "skipped", "routing").otherwise(F.col("error.error_class")).alias("error_type"),
+        F.when(status == "skipped", F.col("reason")).otherwise(F.col("error.error_message")).alias("error_message"),
     )
 
 
