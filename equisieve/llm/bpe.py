@@ -64,7 +64,7 @@ class BytePairs:
         self.lengths = np.array([len(b) for b in table], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.words = WordIds(self.encode, lambda piece: self.encode_word(piece.encode("utf-8")), list(self.special))
+        self.words = WordIds(self.encode, lambda piece: self.encode_word(piece.encode("utf-8")), list(self.special), REMEMBERED_WORDS // 2)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether plain merging leaves these two tokens side by side.
@@ -115,7 +115,7 @@ class BytePairs:
                 dead[at] = 1
                 token = taken.pop()
                 at -= sizes[token]
-        if len(apart) > REMEMBERED_WORDS:
+        if len(apart) > REMEMBERED_WORDS // 2:
             apart.clear()
         return [self.id_of[t] for t in taken]
 

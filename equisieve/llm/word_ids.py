@@ -45,13 +45,13 @@ class WordIds:
     split; names of ``special`` tokens inside a word leave it to ``encode_text``.
     """
 
-    def __init__(self, encode_text: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]], special: list[str]):
+    def __init__(self, encode_text: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]], special: list[str], remembered: int = REMEMBERED_WORDS):
         self.encode_text, self.encode_piece, self.special = encode_text, encode_piece, special
-        self.known, self.before = _Known(self._word), {}
+        self.remembered, self.known, self.before = remembered, _Known(self._word), {}
 
     def of_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (int32) and the number of ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.before, self.known = self.known, _Known(self._word)
         found, ids_of = [], self.known.__getitem__
         for text in texts:
