@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equisieve.llm.arrow_text import text_slices
-from equisieve.llm.word_ids import REMEMBERED_WORDS, WordIds, byte_letters, split_pieces
+from equisieve.llm.word_ids import WordIds, byte_letters, split_pieces
+
+# Words, and pairs of tokens, that an encoder remembers; its own tables already take memory.
+REMEMBERED_WORDS = 200_000
 
 
 class BytePairs:
@@ -52,11 +55,12 @@ class BytePairs:
         self.sizes = [len(b) for b in self.bytes_of]
         self.id_of = [by_bytes[b] for b in self.bytes_of]
         self.matches = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for rank, token in enumerate(self.bytes_of):
+        # Single bytes need no search: each is its own token.
+        for rank, token in enumerate(self.bytes_of[256:], 256):
             self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
         self.shorter = [rank_of[next(b[:n] for n in range(len(b) - 1, 0, -1) if b[:n] in rank_of)] if len(b) > 1 else -1 for b in self.bytes_of]
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         # The offset table of decoding: all tokens' bytes end to end, and where each id's begin.
         texts = {i: spelled[t] for t, i in ids.items() if t in spelled} | {i: t.encode() for t, i in self.special.items()}
         table = [texts.get(i, b"") for i in range(max(texts) + 1)]
@@ -64,7 +68,7 @@ class BytePairs:
         self.lengths = np.array([len(b) for b in table], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.words = WordIds(self.encode, lambda piece: self.encode_word(piece.encode("utf-8")), list(self.special), REMEMBERED_WORDS // 2)
+        self.words = WordIds(self.encode, lambda piece: self.encode_word(piece.encode("utf-8")), list(self.special), REMEMBERED_WORDS)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether plain merging leaves these two tokens side by side.
@@ -87,37 +91,38 @@ class BytePairs:
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one piece of text, without looking across its ends."""
         size, sizes, shorter, apart = len(word), self.sizes, self.shorter, self.apart
-        longest = [0] * size
+        longest = [*word]
         for end, rank in self.matches.iter(word.decode("latin-1")):
             # Of the tokens that end at one byte, the automaton gives every one; longer ends come later.
             longest[end - sizes[rank] + 1] = rank
         taken: list[int] = []
         dead = bytearray(size + 1)
-        at, token = 0, longest[0]
+        at, token, count = 0, longest[0], len(sizes)
         while True:
             end = at + sizes[token]
             fits = not dead[end]
-            if fits and taken:
-                pair = taken[-1], token
+            if fits and at:
+                pair = taken[-1] * count + token
                 fits = apart.get(pair)
                 if fits is None:
-                    fits = apart[pair] = self.stay_apart(*pair)
+                    fits = apart[pair] = self.stay_apart(taken[-1], token)
             if fits:
                 taken.append(token)
-                at = end
-                if at == size:
+                if end == size:
                     break
+                at = end
                 token = longest[at]
-            elif shorter[token] >= 0:
+            elif token >= 256:
                 token = shorter[token]
             else:
                 # Nothing fits from here on: take the last token back; as its end is dead now, a shorter one follows.
                 dead[at] = 1
                 token = taken.pop()
                 at -= sizes[token]
-        if len(apart) > REMEMBERED_WORDS // 2:
+        if len(apart) > REMEMBERED_WORDS:
             apart.clear()
-        return [self.id_of[t] for t in taken]
+        id_of = self.id_of
+        return [id_of[t] for t in taken]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; names of special tokens in it become those tokens."""

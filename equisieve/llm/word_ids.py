@@ -78,7 +78,10 @@ class WordIds:
         if stem != word and stem[-1:].isalnum():
             # Closing marks are a piece of their own, and the word before them is often known.
             return self.known[stem] + array("i", self.encode_piece(word[len(stem) :])).tobytes()
+        head, *rest = split_pieces(text)
+        if not rest:
+            return array("i", self.encode_piece(head)).tobytes()
         ids = array("i")
-        for piece in split_pieces(text):
+        for piece in rest:
             ids.extend(self.encode_piece(piece))
-        return ids.tobytes()
+        return self.known[head[1:]] + ids.tobytes()
