@@ -106,6 +106,8 @@ def indicator_predicates(filters: list[dict]) -> tuple[dict[str, Column], list[C
     for spec in filters:
         if spec.get("type") != "custom_indicator":
             raise ValueError(f"unsupported filter type: {spec.get('type')!r}")
+        if str(spec.get("ktype", "K_DAY")).upper() != "K_DAY" or int(spec.get("consecutive_period", 1)) > 1:
+            raise ValueError("longer bars and several bars in a row need screen_by_spec")
         position = str(spec.get("relative_position", "")).upper()
         if position not in POSITIONS:
             raise ValueError(f"unsupported relative_position: {spec.get('relative_position')!r}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equisieve.operators import analytics as A
 from equisieve.operators import prices as P
 from equisieve.operators import quality as Q
+from equisieve.operators import screen_specs
 from equisieve.operators import screens as SC
 from equisieve.operators.universe import watchlist_tags
 from equisieve.plans.common import DAILY_BARS_CTES, FEATURES_CTES, daily_bars, load, nan_null_sql
@@ -21,6 +22,16 @@ MA7_BETWEEN_30_AND_50 = [
      "relative_position": "LESS", "value": 50, "ktype": "K_DAY", "is_no_filter": False},
 ]
 
+# Steady, fairly priced companies on the rise, cheapest first.
+RISING_AT_FAIR_PRICE = [
+    {"type": "simple", "stock_field": "CUR_PRICE", "filter_min": 1},
+    {"type": "accumulate", "stock_field": "CHANGE_RATE", "days": 5, "filter_min": -0.05},
+    {"type": "financial", "stock_field": "PE_RATIO", "quarter": "ANNUAL", "filter_min": 0, "filter_max": 30, "sort": "ASCEND"},
+    {"type": "pattern", "stock_field": "MA_ALIGNMENT_LONG", "ktype": "K_DAY", "consecutive_period": 2},
+    {"type": "custom_indicator", "stock_field1": "MA", "stock_field1_para": [4], "relative_position": "MORE",
+     "stock_field2": "MA", "stock_field2_para": [8], "ktype": "K_WEEK"},
+]
+
 
 def tag_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy processed bars with quality flags appended."""
@@ -100,6 +111,13 @@ def screen_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.screen_universe(daily_bars(spark, data_dir), MA7_BETWEEN_30_AND_50, market="HK", cap=40000, as_of=AS_OF)
 
 
+def screen_mixed_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hong Kong series that pass a spec of all five filter types, by price to earnings."""
+    bars = daily_bars(spark, data_dir).where(F.col("market") == "HK")
+    hits = screen_specs.screen_by_spec(bars, load(spark, data_dir, "fundamentals"), RISING_AT_FAIR_PRICE, AS_OF)
+    return hits.select("position", "market", "symbol", "day", "close", "change_5", "pe_ratio")
+
+
 def liquidity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liquid series by 20-bar turnover and volume, price band and watchlist tags."""
     tags = watchlist_tags(load(spark, data_dir, "watchlist"))
@@ -208,6 +226,36 @@ SCREEN_FINANCIAL_SQL = f"""SELECT market, symbol, fiscal_year, report_date, valu
   FROM fundamentals WHERE field = 'pe_ratio' AND quarter = 'ANNUAL' AND report_date <= DATE '{AS_OF}'
 ) WHERE rn = 1 AND value IS NOT NULL AND value >= 0 AND value <= 15"""
 
+SCREEN_MIXED_SPEC_SQL = f"""WITH {DAILY_BARS_CTES},
+daily AS (
+  SELECT *, row_number() OVER (PARTITION BY market, symbol ORDER BY day DESC) AS age,
+    round(close / nullif(lag(close, 5) OVER s, 0) - 1, 10) AS change_5,
+    CASE WHEN count(close) OVER w5 = 5 THEN round(avg(close) OVER w5, 10) END AS ma_5,
+    CASE WHEN count(close) OVER w10 = 10 THEN round(avg(close) OVER w10, 10) END AS ma_10,
+    CASE WHEN count(close) OVER w20 = 20 THEN round(avg(close) OVER w20, 10) END AS ma_20
+  FROM bars WHERE market = 'HK' AND day <= DATE '{AS_OF}'
+  WINDOW s AS (PARTITION BY market, symbol ORDER BY day),
+         w5 AS (s ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), w10 AS (s ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w20 AS (s ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+rising AS (SELECT symbol FROM daily WHERE age <= 2 AND ma_5 > ma_10 AND ma_10 > ma_20 GROUP BY symbol HAVING count(*) = 2),
+weeks AS (SELECT symbol, date_trunc('week', day) AS week, arg_max_null(close, day) AS close FROM daily GROUP BY ALL),
+weekly AS (
+  SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY week DESC) AS age,
+    CASE WHEN count(close) OVER w4 = 4 THEN round(avg(close) OVER w4, 10) END AS ma_4,
+    CASE WHEN count(close) OVER w8 = 8 THEN round(avg(close) OVER w8, 10) END AS ma_8
+  FROM weeks WINDOW w4 AS (PARTITION BY symbol ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+                    w8 AS (PARTITION BY symbol ORDER BY week ROWS BETWEEN 7 PRECEDING AND CURRENT ROW)
+),
+reports AS (
+  SELECT symbol, value, row_number() OVER (PARTITION BY symbol ORDER BY report_date DESC, report_id DESC) AS age
+  FROM fundamentals WHERE market = 'HK' AND field = 'pe_ratio' AND quarter = 'ANNUAL' AND report_date <= DATE '{AS_OF}'
+)
+SELECT CAST(row_number() OVER (ORDER BY r.value, d.symbol) AS INTEGER) AS position, d.market, d.symbol, d.day, d.close, d.change_5, r.value AS pe_ratio
+FROM daily d JOIN reports r ON r.symbol = d.symbol AND r.age = 1
+WHERE d.age = 1 AND d.close >= 1 AND d.change_5 >= -0.05 AND r.value BETWEEN 0 AND 30
+  AND d.symbol IN (SELECT symbol FROM rising) AND d.symbol IN (SELECT symbol FROM weekly WHERE age = 1 AND ma_4 > ma_8)"""
+
 LIQUIDITY_RULES_SQL = f"""WITH {_JUDGED_CTES},
 tags AS (
   SELECT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')) AS market, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,

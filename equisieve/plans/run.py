@@ -158,7 +158,8 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     hits, diagnostics) into a fresh run folder and list them."""
     ensure_utc(spark)
     run_dir = new_run_dir(spark, "run_outputs")
-    bars = daily_bars(spark, data_dir)
+    # Every table below is made from the history, so it is derived from the landed rows once.
+    bars = stage(daily_bars(spark, data_dir), "run-bars")
     universe = instruments(load(spark, data_dir, "watchlist"))
     # The instrument keys are written once: a plain table keeps Spark from copying the
     # whole crosswalk into filters it infers for the semi join below.
@@ -172,7 +173,7 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = {
         "bars_snapshot": (snapshot.select("market", "symbol", "ts_utc", "timeframe", "adjustment", "currency", "open", "high", "low", "close", "volume", "turnover", "source"), "parquet"),
         "candidates": (candidates.select("rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "close", "volume"), "csv"),
-        "fetch_results": (fetch_results(spark, data_dir), "csv"),
+        "fetch_results": (fetch_results(spark, data_dir, bars=bars), "csv"),
         "latest_bars": (latest, "csv"),
         "screen_hits": (hits, "csv"),
         "diagnostics": (diagnostics, "json"),
