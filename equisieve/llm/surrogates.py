@@ -56,9 +56,13 @@ WITH_DIGITS = re.compile(
 )
 EMAIL = re.compile(r"(?P<email>[^\W_][\w.+-]*@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+)")
 SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[^\s\"',;]{4,})")
-NAME = re.compile(
-    rf"(?:\b(?P<title>(?i:mr|mrs|ms|miss|dr|prof|herr|frau|monsieur|madame|señor|señora))\b\.? )?(?P<name>{NAME_WORD}(?: {NAME_WORD}){{0,2}})"
-)
+TITLE = r"(?i:mr|mrs|ms|miss|dr|prof|herr|frau|monsieur|madame|señor|señora)\b"
+# A capitalised word that is no title itself, with the title and initials before it.
+NAME = re.compile(rf"(?P<title>\b{TITLE}\.? (?:[{CAPITAL}]\. ?)*)?(?<![^\W\d_])(?!{TITLE})(?P<word>{NAME_WORD})")
+# What may stand between two words of one name.
+NAME_GAP = re.compile(rf" (?:[{CAPITAL}]\.? ?)*")
+# Words outside the lists of given names that one name may have.
+MOST_SURNAMES = 3
 NAME_HINT = re.compile(rf"[^\W\d_]\.? {NAME_WORD}")
 
 
@@ -169,20 +173,29 @@ class Surrogates:
         return self.permuted(text, kind)
 
     def _names(self, text: str) -> list[tuple[int, int, str]]:
-        """Spans of names: after a title, or a listed given name before another capitalised word."""
-        spans, surnames = [], set()
+        """Spans of names: the capitalised words from a title or a listed given name on."""
+        names: list[tuple[bool, list[re.Match]]] = []
+        end, unlisted = -1, MOST_SURNAMES
         for found in NAME.finditer(text):
-            words = list(re.finditer(r"\S+", found["name"]))
-            first = next((i for i, w in enumerate(words) if w[0].lower() in self.list_of), None)
-            if not found["title"] and (first is None or first + 1 >= len(words)):
-                continue
-            for word in words[0 if found["title"] else first :]:
-                spans.append((found.start("name") + word.start(), found.start("name") + word.end(), "given" if word[0].lower() in self.list_of else "surname"))
-                surnames.add(word[0])
+            listed = any(part in self.list_of for part in re.split("[-'’]", found["word"].lower()))
+            follows = unlisted < MOST_SURNAMES and not found["title"] and NAME_GAP.fullmatch(text, end, found.start("word"))
+            if follows:
+                names[-1][1].append(found)
+            elif found["title"] or listed:
+                names.append((bool(found["title"]), [found]))
+                unlisted = 0
+            else:
+                unlisted = MOST_SURNAMES
+            unlisted += not listed
+            end = found.end()
+        # A given name alone tells nobody.
+        words = [word for titled, name in names if titled or len(name) > 1 for word in name]
+        spans = [(*word.span("word"), "given" if word["word"].lower() in self.list_of else "surname") for word in words]
+        surnames = {word["word"] for word in words}
         if surnames:
             # Later mentions by one of the names alone belong to the same person.
             again = re.compile(rf"(?<![\w@.])(?:{'|'.join(map(re.escape, sorted(surnames, key=len, reverse=True)))})(?!\w)")
-            spans = [(m.start(), m.end(), "given" if m[0].lower() in self.list_of else "surname") for m in again.finditer(text)]
+            spans += [(m.start(), m.end(), "given" if m[0].lower() in self.list_of else "surname") for m in again.finditer(text)]
         return spans
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
