@@ -12,6 +12,8 @@ MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 8, 9), (0, 1, 4, 6, 9, 11))
 # Share of a passage's tokens that must agree, and how many at least.
 LEAST_AGREEMENT = 0.5
 LEAST_TOKENS = 8
+# Agreeing tokens in a row that count as found however long the passage is.
+LEAST_STRETCH = 13
 # Seeds of the benchmark that may be broadcast; about 24 bytes each.
 SEED_BROADCAST_ROWS = 2_000_000
 
@@ -22,7 +24,7 @@ def tokens(text: Column) -> Column:
     return F.array_remove(words, "")
 
 
-def _seeds(words: str, start: str) -> Column:
+def _seeds(words: str, start: str, masks: list[tuple[int, ...]]) -> Column:
     """One hash for each mask laid on ``words`` at ``start``; null where the mask runs over the end."""
     begin = F.col(start)
     hashes = [
@@ -30,14 +32,14 @@ def _seeds(words: str, start: str) -> Column:
             begin + mask[-1] < F.size(words),
             F.xxhash64(F.lit(number), *[F.get(F.col(words), begin + offset) for offset in mask]),
         )
-        for number, mask in enumerate(MASKS)
+        for number, mask in enumerate(masks)
     ]
     return F.array(*hashes)
 
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text_column: str = "text",
-    least_agreement: float = LEAST_AGREEMENT, least_tokens: int = LEAST_TOKENS,
+    least_agreement: float = LEAST_AGREEMENT, least_tokens: int = LEAST_TOKENS, least_stretch: int = LEAST_STRETCH,
 ) -> DataFrame:
     """Benchmark items found in documents: one row per document and item, at its best place.
 
@@ -48,25 +50,32 @@ def benchmark_overlaps(
     Fixed masks hash some token positions of every window and ignore the rest, so a window
     still meets its source after words were substituted. Every meeting is then checked token by
     token along its alignment: an item counts as found when at least ``least_agreement`` of all
-    its tokens, and ``least_tokens``, stand at their places. Case and punctuation do not
-    matter. Items shorter than the shortest mask (8 tokens) are never found. Documents without
-    text, and an empty benchmark, give no rows; repeated rows with one key count as one
+    its tokens, and ``least_tokens``, stand at their places, or ``least_stretch`` of them in a
+    row, so that a quoted part of a long item counts too. Items shorter than the shortest mask
+    (8 tokens) are found where all their tokens stand in a row. Case and punctuation do not
+    matter. Documents without text, and an empty benchmark, give no rows; repeated rows with one key count as one
     document, and so do all rows with a null key.
     """
     items = stage(
         benchmark.where("text is not null").select("item_id", tokens(F.col("text")).alias("item_words")).distinct(),
         "benchmark-items",
     )
+    size = F.size("item_words")
+    shortest = min(mask[-1] for mask in MASKS) + 1
+    short = [row[0] for row in items.where((size > 0) & (size < shortest)).select(size).distinct().sort(size).collect()]
+    # A short item has one seed, a mask without gaps over all of it.
+    masks = [*MASKS, *(tuple(range(length)) for length in short)]
     seeds = (
         items.select("item_id", "item_words", F.posexplode("item_words").alias("item_start", "_"))
-        .select("item_id", "item_start", F.explode(_seeds("item_words", "item_start")).alias("seed"))
-        .where("seed is not null")
+        .select("item_id", "item_start", size.alias("length"), F.posexplode(_seeds("item_words", "item_start", masks)).alias("mask", "seed"))
+        .where(F.col("seed").isNotNull() & ((F.col("mask") < len(MASKS)) | (F.col("length") == F.get(F.lit([len(m) for m in masks]), F.col("mask")))))
+        .select("item_id", "item_start", "seed")
     )
     seeds = stage(seeds.distinct(), "benchmark-seeds")
     windows = (
         docs.select(F.col(key).alias("key"), tokens(F.col(text_column)).alias("words"))
         .select("key", "words", F.posexplode("words").alias("at", "_"))
-        .select("key", "words", "at", F.explode(_seeds("words", "at")).alias("seed"))
+        .select("key", "words", "at", F.explode(_seeds("words", "at", masks)).alias("seed"))
         .where("seed is not null")
     )
     met = windows.join(broadcast_if_small(seeds, seeds.count(), SEED_BROADCAST_ROWS), "seed").select(
@@ -81,10 +90,16 @@ def benchmark_overlaps(
         .withColumn("there", F.slice("item_words", F.col("skipped") + 1, F.col("overlap_tokens")))
         .select("key", "item_id", "start", "item_tokens", "overlap_tokens", "here", "there")
     )
-    agreeing = F.size(F.filter(F.zip_with("here", "there", lambda a, b: a == b), lambda same: same))
-    checked = aligned.select("key", "item_id", "start", "item_tokens", "overlap_tokens", agreeing.alias("agreeing_tokens"))
+    # One sign for each token of the overlap: 1 where both agree.
+    signs = F.array_join(F.zip_with("here", "there", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
+    checked = aligned.select("key", "item_id", "start", "item_tokens", "overlap_tokens", signs.alias("signs")).withColumn(
+        "agreeing_tokens", F.length(F.translate("signs", "0", ""))
+    )
+    agreeing = F.col("agreeing_tokens")
+    similar = (agreeing >= least_tokens) & (agreeing >= least_agreement * F.col("item_tokens"))
+    whole = (F.col("item_tokens") < shortest) & (agreeing == F.col("item_tokens"))
     best = (
-        checked.where((F.col("agreeing_tokens") >= least_tokens) & (F.col("agreeing_tokens") >= least_agreement * F.col("item_tokens")))
+        checked.where(similar | whole | F.col("signs").contains("1" * least_stretch))
         .groupBy("key", "item_id", "item_tokens")
         .agg(F.max(F.struct("agreeing_tokens", (-F.col("start")).alias("early"), "overlap_tokens")).alias("best"))
     )

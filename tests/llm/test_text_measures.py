@@ -125,3 +125,17 @@ def test_close_fingerprints_link_what_all_pairs_link(spark, block_rows):
     while (new := {a: min(label[b] for b in nodes if (a ^ b).bit_count() <= 3) for a in nodes}) != label:
         label = new
     assert {p: roots.get(p, p) for p in nodes} == label
+
+
+def test_quoted_parts_and_short_items_are_found(spark):
+    words = [f"w{i}" for i in range(300)]
+    inserted = [w for i, word in enumerate(words[:60]) for w in ([word, "new"] if i % 15 == 14 else [word])]
+    items = [(1, " ".join(words)), (2, "Brief item, here."), (3, "一个完整的句子"), (4, " ".join(f"v{w}" for w in words[:60])), (5, "")]
+    rows = [
+        (1, "before " + " ".join(words[100:200]) + " after"), (2, "a brief ITEM here too"), (3, "前面，一个完整的句子。后面"),
+        (4, " ".join(f"v{w}" if w != "new" else w for w in inserted)), (5, "brief item not here"), (6, " ".join(words[:12])), (7, None),
+    ]
+    docs = spark.createDataFrame([(*r, "") for r in rows], DOCS)
+    found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.start, r.agreeing_tokens) for r in found.collect()}
+    assert got == {(1, 1): (-99, 100), (2, 2): (1, 3), (3, 3): (1, 1), (4, 4): (0, 15)}
