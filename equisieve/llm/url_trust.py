@@ -11,8 +11,8 @@ from equisieve.session import broadcast_if_small, stage
 
 # Share of a host's score that comes from links; the rest stays with the seeds.
 DAMPING = 0.85
+# Change of a host's part of distrust in one pass that counts as none.
 TOLERANCE = 1e-4
-MOST_PASSES = 40
 # Part of distrust in a host's score from which its pages are blocked.
 BLOCK_SHARE = 0.5
 
@@ -65,13 +65,19 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     )
 
 
+def distrust_share(score: str) -> Column:
+    """Part of distrust in the sum of a host's scores; null if that is 0."""
+    return F.try_divide(F.sum(F.when(F.col("kind") == "distrust", F.col(score)).otherwise(0.0)), F.sum(score))
+
+
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of every kind of seed at once: ``kind``, ``host``, ``score``.
 
     ``links`` has ``kind``, ``source``, ``target`` and ``pages``; ``seeds`` has ``kind``,
     ``host`` and ``weight``. A seed of weight 1 gives out one unit in all; hosts without links
-    pass nothing on. Passes stop when the scores together move by less than ``TOLERANCE`` of
-    the seeds' weight.
+    pass nothing on. Passes go on while one reaches a host for the first time or moves the part
+    of distrust in any host's score by more than ``TOLERANCE``, so verdicts do not depend on
+    how many other hosts there are.
     """
     out = links.groupBy("kind", "source").agg(F.sum("pages").alias("all_pages"))
     shares = stage(
@@ -79,22 +85,25 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         "host-links",
     )
     given = stage(seeds.select("kind", "host", (F.col("weight") * (1 - DAMPING)).alias("score")), "host-seeds")
-    weight = given.agg(F.sum("score")).first()[0] or 0.0
     scores, new = given, given
     # Each pass sends on only what the last one brought, so the total converges like a power series.
-    for _ in range(MOST_PASSES):
+    while True:
         sent = (
             new.withColumnRenamed("host", "source")
             .join(shares, ["kind", "source"])
             .groupBy("kind", F.col("target").alias("host"))
             .agg(F.sum(F.col("score") * F.col("share") * DAMPING).alias("score"))
+            .where("score > 0")
         )
         new = stage(sent, "host-scores")
-        moved = new.agg(F.sum("score")).first()[0] or 0.0
-        if not moved:
+        if new.isEmpty():
             break
-        scores = stage(scores.union(new).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
-        if moved < TOLERANCE * weight:
+        both = scores.withColumn("before", F.col("score")).union(new.withColumn("before", F.lit(0.0)))
+        merged = stage(both.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-scores")
+        scores = merged.drop("before")
+        moved = F.abs(distrust_share("score") - distrust_share("before"))
+        moving = merged.groupBy("host").agg(F.min("before").alias("least"), moved.alias("moved")).where((F.col("least") == 0) | (F.col("moved") > TOLERANCE))
+        if moving.isEmpty():
             break
     return scores
 
@@ -131,8 +140,7 @@ def judge_urls(
         .where("weight > 0")
     )
     scores = propagate(both_ways, seeds)
-    part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
-    hosts = stage(scores.groupBy("host").agg((part("distrust") / F.sum("score")).alias("distrust")), "host-verdicts")
+    hosts = stage(scores.groupBy("host").agg(distrust_share("score").alias("distrust")), "host-verdicts")
     judged = parsed.join(broadcast_if_small(hosts, hosts.count()), "host", "left")
     linked = F.when(F.col("distrust") > BLOCK_SHARE, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select(

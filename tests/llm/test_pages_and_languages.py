@@ -69,6 +69,15 @@ def test_rules_decide_first_and_links_elsewhere(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_verdicts_do_not_depend_on_the_number_of_other_hosts(spark):
+    rules = [url_trust.UrlRule("allow", "com", "/"), url_trust.UrlRule("block", "net", "/")]
+    chain = [(i, f"http://h{i}.org/", links(f"h{i - 1}.org" if i else "evil.net")) for i in range(4)]
+    others = spark.range(100, 60_000).selectExpr("id", "concat('http://s', id, '.com/')", "''")
+    pages = spark.createDataFrame([*chain, (99, "http://evil.net/", "")], "page_id long, url string, html string").union(others)
+    got = {r.page_id: r.verdict for r in url_trust.judge_urls(pages, rules).where("page_id < 100").collect()}
+    assert got == dict.fromkeys([0, 1, 2, 3, 99], "block")
+
+
 def test_languages_of_texts_kept_from_training(spark):
     # Invented languages: each has syllables of its own beside common ones.
     rng = random.Random(4)
