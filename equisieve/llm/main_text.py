@@ -24,8 +24,18 @@ BLOCKS = frozenset(
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that a new one of the given kind ends, up to the nearest container.
-CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+CLOSED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr"}),
+}
+# Elements that end an open paragraph, beside the blocks.
+ENDS_P = BLOCKS | frozenset("nav header footer aside dialog menu form".split())
+# What a head may hold; anything else ends it, except inside the elements of HEAD_INNER.
+HEAD_PARTS = frozenset("head title base link meta style script noscript template".split())
+HEAD_INNER = frozenset("noscript template svg object title".split())
 CONTAINERS = frozenset("html body article section main div table ul ol dl blockquote td th".split())
+# Where the search for an element to end stops.
+BOUNDS = CONTAINERS | DROPPED
 # Words in class, id or role that mark menus, notices, adverts and reader comments.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|header|masthead|menu|"
@@ -49,45 +59,49 @@ class Element:
 
 
 class PageTree(HTMLParser):
-    """Builds the tree of a page without the elements that never hold the article."""
+    """Builds the tree of a page without the elements that never hold the article.
+
+    These are opened and closed like all others, so that a missing end tag loses nothing after
+    them, but no parent lists them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
-        self.skipping: list[str] = []
+        self.in_head = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1] and tag not in VOID:
-                self.skipping.append(tag)
-            return
+        if self.in_head and tag not in HEAD_PARTS:
+            self._end_head(frozenset() if tag == "body" else HEAD_INNER)
         told = {name: value or "" for name, value in attrs}
         hint = " ".join(told.get(name, "") for name in ("class", "id", "role"))
         hidden = "hidden" in told or told.get("aria-hidden") == "true" or "display:none" in told.get("style", "").replace(" ", "")
         unwanted = tag in DROPPED or hidden or (FURNITURE.search(hint) and tag not in ("html", "body", "article", "main"))
-        if unwanted and not (tag == "header" and self._inside("article")):
-            if tag not in VOID:
-                self.skipping.append(tag)
-            return
-        if tag in BLOCKS:
-            self._end_open("p", CONTAINERS)
+        if tag in ENDS_P:
+            self._end_open("p", BOUNDS)
         for other in CLOSED_BY.get(tag, ()):
-            self._end_open(other, CONTAINERS - {"td", "th"})
+            self._end_open(other, BOUNDS - {"td", "th"})
         element = Element(tag, self.at, hint)
-        self.at.parts.append(element)
+        if not unwanted or tag == "header" and self._inside("article"):
+            self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
+            self.in_head = self.in_head or tag == "head"
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1]:
-                self.skipping.pop()
-            return
-        self._end_open(tag, frozenset() if tag in BLOCKS else BLOCKS)
+        if tag == "head":
+            self._end_head(frozenset())
+        else:
+            self._end_open(tag, frozenset() if tag in BLOCKS or tag in DROPPED else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.at.parts.append(data)
+        if self.in_head and self.at.tag == "head" and data.strip():
+            self._end_head(frozenset())
+        self.at.parts.append(data)
+
+    def _end_head(self, within: frozenset[str]) -> None:
+        if self.in_head and self._end_open("head", within):
+            self.in_head = False
 
     def _inside(self, tag: str) -> bool:
         at = self.at
@@ -95,16 +109,17 @@ class PageTree(HTMLParser):
             at = at.parent
         return at is not None
 
-    def _end_open(self, tag: str, within: frozenset[str]) -> None:
-        """Close the nearest open ``tag`` unless an element of ``within`` lies between."""
+    def _end_open(self, tag: str, within: frozenset[str]) -> bool:
+        """Close the nearest open ``tag`` unless an element of ``within`` lies between; whether it did."""
         at = self.at
         while at.parent:
             if at.tag == tag:
                 self.at = at.parent
-                return
+                return True
             if at.tag in within:
-                return
+                return False
             at = at.parent
+        return False
 
 
 def blocks_of(element: Element) -> list[tuple[Element, str, int]]:

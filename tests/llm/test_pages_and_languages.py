@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from equisieve.llm import language, url_trust
@@ -28,6 +29,22 @@ def test_siblings_with_text_belong_to_the_article():
     assert main_text(page) == f"{text.strip()}\n{text.strip()}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two",
+        "<head><title>T</title><noscript><img src=x></noscript><p>One<p>Two",
+        "<div><p class=notice>Gone<p>One</p><p>Two</p></div>",
+        "<ul><li class=share>Gone<li>One<li>Two</ul>",
+        "<div><div><p class=notice>Gone</div><p>One<p>Two</div>",
+        "<table><tr class=ad><td>Gone<tr><td class=ad>Gone<td>One<td>Two</table>",
+        "<div><nav><ul><li>Gone</nav><p>One</p><aside><p>Gone<div>Gone</div></aside><p>Two</div>",
+    ],
+)
+def test_elements_left_out_end_where_html_ends_them(page):
+    assert main_text(page) == "One\nTwo"
+
+
 def test_odd_pages_have_a_text(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
     assert main_text("no markup") == "no markup"
