@@ -36,13 +36,18 @@ HEAD_INNER = frozenset("noscript template svg object title".split())
 CONTAINERS = frozenset("html body article section main div table ul ol dl blockquote td th".split())
 # Where the search for an element to end stops.
 BOUNDS = CONTAINERS | DROPPED
-# Words in class, id or role that mark menus, notices, adverts and reader comments.
+# Words in class, id or role that mark menus, notices, adverts and reader comments, but not after has-, with- or no-.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|header|masthead|menu|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|header|masthead|menu|"
     r"nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|skip|social|sponsor\w*|"
     r"subscribe|toolbar|widget|complementary|contentinfo|search|alert|modal)(?:$|[\s_-])",
     re.I,
 )
+# Furniture that may hold more text than the article but never lies around it.
+APART = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|comment-?list|cookies?|consent|disqus|popup|promo\w*|related|replies|respond|sponsor\w*)(?:$|[\s_-])",
+    re.I,
+)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|page|post|story|text)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -50,12 +55,15 @@ SPACE = re.compile(r"\s+")
 class Element:
     """An element of the page: its children, and the text blocks that lie directly in it."""
 
-    __slots__ = ("tag", "parent", "parts", "score", "hint")
+    __slots__ = ("tag", "parent", "parts", "score", "hint", "shown", "marked")
 
     def __init__(self, tag: str, parent: Element | None, hint: str = ""):
         self.tag, self.parent, self.hint = tag, parent, hint
         self.parts: list[Element | str] = []
         self.score = 0.0
+        self.shown = True
+        # The nearest element from here upwards that is marked as furniture.
+        self.marked: Element | None = parent.marked if parent else None
 
 
 class PageTree(HTMLParser):
@@ -69,6 +77,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
         self.in_head = False
+        self.furniture: list[Element] = []
+        self.articles: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.in_head and tag not in HEAD_PARTS:
@@ -76,14 +86,23 @@ class PageTree(HTMLParser):
         told = {name: value or "" for name, value in attrs}
         hint = " ".join(told.get(name, "") for name in ("class", "id", "role"))
         hidden = "hidden" in told or told.get("aria-hidden") == "true" or "display:none" in told.get("style", "").replace(" ", "")
-        unwanted = tag in DROPPED or hidden or (FURNITURE.search(hint) and tag not in ("html", "body", "article", "main"))
+        heading = tag == "header" and self._inside("article")
         if tag in ENDS_P:
             self._end_open("p", BOUNDS)
         for other in CLOSED_BY.get(tag, ()):
             self._end_open(other, BOUNDS - {"td", "th"})
         element = Element(tag, self.at, hint)
-        if not unwanted or tag == "header" and self._inside("article"):
+        wanted = heading or not (tag in DROPPED or hidden)
+        element.shown = wanted and self.at.shown
+        if wanted:
             self.at.parts.append(element)
+        if element.shown and not heading and tag not in ("html", "body"):
+            marked = FURNITURE.search(hint)
+            if tag in ("article", "main"):
+                self.articles += [] if marked else [element]
+            elif marked:
+                element.marked = element
+                self.furniture.append(element)
         if tag not in VOID:
             self.at = element
             self.in_head = self.in_head or tag == "head"
@@ -103,6 +122,30 @@ class PageTree(HTMLParser):
         if self.in_head and self._end_open("head", within):
             self.in_head = False
 
+    def drop_furniture(self) -> None:
+        """Empty the elements marked as furniture, except layout around the article.
+
+        That is what holds the only article or main element, or on a page without one, most of
+        the points of all text.
+        """
+        around = next((e for e in self.articles if not e.marked), self.articles[0] if self.articles else None)
+        kept = set()
+        while around and around.marked:
+            kept.add(around.marked)
+            around = around.marked.parent
+        points, total = dict.fromkeys(self.furniture, 0.0), 0.0
+        if self.furniture and not self.articles:
+            for owner, text, linked in blocks_of(self.root):
+                total += points_of(text, linked)
+                if owner.marked:
+                    points[owner.marked] += points_of(text, linked)
+        for element in reversed(self.furniture):
+            if element.parent.marked:
+                points[element.parent.marked] += points[element]
+            if element not in kept and (APART.search(element.hint) or points[element] <= total / 2):
+                # An empty inline element leaves the text around it in one block.
+                element.tag, element.parts = "span", []
+
     def _inside(self, tag: str) -> bool:
         at = self.at
         while at and at.tag != tag:
@@ -122,6 +165,11 @@ class PageTree(HTMLParser):
         return False
 
 
+def points_of(text: str, linked: int) -> float:
+    """Points of a block for its length and its commas, less the more of it lies in links."""
+    return (1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked / len(text))
+
+
 def blocks_of(element: Element) -> list[tuple[Element, str, int]]:
     """The text blocks under an element in page order, each with its element and its characters in links."""
     blocks: list[tuple[Element, str, int]] = []
@@ -171,10 +219,11 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html or "")
     page.close()
+    page.drop_furniture()
     blocks = blocks_of(page.root)
     scored: dict[int, Element] = {}
     for owner, text, linked in blocks:
-        points = (1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked / len(text))
+        points = points_of(text, linked)
         above = owner.parent or owner
         for share in (1.0, 0.5, 1 / 3):
             above.score += points * share * (1.25 if above.score == 0 and (above.tag in ("article", "main") or ARTICLE.search(above.hint)) else 1)

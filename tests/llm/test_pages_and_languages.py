@@ -45,6 +45,21 @@ def test_elements_left_out_end_where_html_ends_them(page):
     assert main_text(page) == "One\nTwo"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content with-sidebar'>{text}</div><div class=sidebar><p>Gone</div>",
+        "<div class='site has-sidebar'><div class=sidebar>Gone</div><div>{text}</div></div>",
+        "<div class='site sidebar-left'><article>{text}</article><div class=related><article><p>Gone</article></div></div>",
+        "<div class='layout sidebar'><div>{text}</div><div class=widget>Gone</div></div>",
+        "<div>{text}</div><div id=comments><p>Gone, and, so, on, and, on, and, on, and, on, and, on</div>",
+        "<article>{text}</article><div id=comments><article class=comment><p>Gone, and, so, on, and, on, and, on</article></div>",
+    ],
+)
+def test_layout_around_the_article_is_no_furniture(page):
+    assert main_text(page.format(text="<p>One, two<p>Three, four")) == "One, two\nThree, four"
+
+
 def test_odd_pages_have_a_text(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
     assert main_text("no markup") == "no markup"
