@@ -48,6 +48,11 @@ def with_features(bars: DataFrame, order: str = "day") -> DataFrame:
     )
 
 
+def forward_return(bars: int = 5, order: str = "day") -> Column:
+    """Close of the ``bars``-th later bar of the series / this close - 1; null without both or when this one is 0."""
+    return F.try_divide(F.lead("close", bars).over(series_window(order)), F.col("close")) - 1
+
+
 def last_per_series(df: DataFrame, order: str = "day") -> DataFrame:
     """The last row of each series, found on the same sort as the features."""
     nxt = F.lead(order).over(series_window(order))

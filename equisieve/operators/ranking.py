@@ -90,6 +90,24 @@ def percentile_ranks(df: DataFrame, keys: list[str], specs: list[RankSpec], part
     return df.join(wide, keys, "left")
 
 
+def percentile_ranks_within(df: DataFrame, groups: list[str], specs: list[RankSpec]) -> DataFrame:
+    """The same percentiles, ranked separately inside every group of ``groups``, all groups in one pass.
+
+    Meant for many cross-sections at once, such as one for every past day: the rows are
+    shuffled once by group and sorted there once for each spec, so a group must be one that a
+    task can sort (it spills to disk when it is large). A market's rows of one day are.
+    """
+    whole = Window.partitionBy(*groups)
+    for s in specs:
+        value = F.col(s.value)
+        ranked = whole.orderBy(value.desc_nulls_last() if s.descending else value.asc_nulls_last())
+        # Rows below a value, plus rows up to and including its ties: their mean is the shared rank.
+        below, up_to = F.rank().over(ranked) - 1, F.count(value).over(ranked)
+        share = (below + up_to + 1) / 2 / F.count(value).over(whole)
+        df = df.withColumn(s.out, F.when(value.isNull(), F.lit(0.0)).otherwise(share))
+    return df
+
+
 def percentile_rank(df: DataFrame, keys: list[str], value: str, out: str, descending: bool = False) -> DataFrame:
     return percentile_ranks(df, keys, [RankSpec(out, value, descending)])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
-from equisieve.operators.ranking import RankSpec, global_row_number, percentile_ranks
+from equisieve.operators.ranking import RankSpec, global_row_number, percentile_ranks, percentile_ranks_within
 from equisieve.session import stage
 
 
@@ -67,11 +67,12 @@ def hard_filters(candidates: DataFrame, rules: HardFilters = HardFilters()) -> D
     return candidates.where(cond)
 
 
-def composite_score(candidates: DataFrame, weights: dict | None = None) -> DataFrame:
+def composite_score(candidates: DataFrame, weights: dict | None = None, within: list[str] | None = None) -> DataFrame:
     """score = sum of weight * percentile of each feature (1 - percentile for volatility).
 
     Given weights override the defaults key by key; unknown keys and non-numeric
-    values are ignored, and a feature absent from the table adds nothing.
+    values are ignored, and a feature absent from the table adds nothing. With
+    ``within``, rows are ranked only among those with equal values there.
     """
     merged = dict(DEFAULT_WEIGHTS)
     for k, v in (weights or {}).items():
@@ -82,7 +83,10 @@ def composite_score(candidates: DataFrame, weights: dict | None = None) -> DataF
     for f in present:
         rounded = rounded.withColumn(f"_r_{f}", F.round(F.col(f), RANK_DECIMALS))
     specs = [RankSpec(f"_p_{f}", f"_r_{f}") for f in present]
-    out = percentile_ranks(rounded, ["market", "symbol"], specs) if specs else rounded
+    if specs and within:
+        out = percentile_ranks_within(rounded, within, specs)
+    else:
+        out = percentile_ranks(rounded, ["market", "symbol"], specs) if specs else rounded
     score = F.lit(0.0)
     for f in present:
         part = (1 - F.col(f"_p_{f}")) if f in REVERSED_FEATURES else F.col(f"_p_{f}")

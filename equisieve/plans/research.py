@@ -109,20 +109,20 @@ def portfolio_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the research queries return, used by the tests.
 
 
-def _percentile_sql(col: str, descending: bool = False) -> str:
-    """p = (rank + (ties - 1) / 2) / non-null count over ``col`` rounded to 10 places; null gives 0."""
+def _percentile_sql(col: str, per: str = "0") -> str:
+    """p = (rank + (ties - 1) / 2) / non-null count over ``col`` rounded to 10 places, among rows
+    that agree in ``per``; null gives 0."""
     v = f"round({col}, 10)"
-    order = f"{v} DESC" if descending else v
     return (
-        f"CASE WHEN {v} IS NULL THEN 0.0 ELSE (rank() OVER (PARTITION BY {v} IS NULL ORDER BY {order}) "
-        f"+ (count(*) OVER (PARTITION BY {v}) - 1) / 2.0) / count({v}) OVER () END"
+        f"CASE WHEN {v} IS NULL THEN 0.0 ELSE (rank() OVER (PARTITION BY {per}, {v} IS NULL ORDER BY {v}) "
+        f"+ (count(*) OVER (PARTITION BY {per}, {v}) - 1) / 2.0) / count({v}) OVER (PARTITION BY {per}) END"
     )
 
 
-def _score_sql(forecast: str = "forecast") -> str:
+def score_sql(per: str = "0") -> str:
     return (
-        f"0.0 + 0.5 * {_percentile_sql(forecast)} + 0.2 * {_percentile_sql('ret_1d')} "
-        f"+ 0.2 * {_percentile_sql('volume')} + 0.1 * (1 - {_percentile_sql('volatility_3')})"
+        f"0.0 + 0.5 * {_percentile_sql('forecast', per)} + 0.2 * {_percentile_sql('ret_1d', per)} "
+        f"+ 0.2 * {_percentile_sql('volume', per)} + 0.1 * (1 - {_percentile_sql('volatility_3', per)})"
     )
 
 
@@ -142,12 +142,12 @@ SELECT market, symbol, round(ret_1d, 10) AS ret_1d, {_percentile_sql('ret_1d')}
        1 - {_percentile_sql('ret_1d')} AS p_rev
 FROM latest"""
 COMPOSITE_SCORE_SQL = f"""WITH {FEATURES_CTES}
-SELECT symbol, market, ret_1d, volume, volatility_3, {_score_sql()} AS score
+SELECT symbol, market, ret_1d, volume, volatility_3, {score_sql()} AS score
 FROM (SELECT *, 0.0 AS forecast FROM latest)"""
 HARD_FILTERS_SQL = f"""WITH {FEATURES_CTES}, {_HARD_FILTERED}
 SELECT symbol, market, close, volume, ret_1d, volatility_3 FROM filtered"""
 SCORED_SQL_CTES = f"""{FEATURES_CTES}, {_HARD_FILTERED},
-scored AS (SELECT *, round({_score_sql()}, 9) AS score FROM filtered)"""
+scored AS (SELECT *, round({score_sql()}, 9) AS score FROM filtered)"""
 TOP_CANDIDATES_SQL = f"""WITH {SCORED_SQL_CTES}
 SELECT CAST(row_number() OVER (ORDER BY score DESC, market, symbol) AS INTEGER) AS rank,
        symbol, market, close, volume, ret_1d, volatility_3, score
