@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisieve.llm import bpe, decontaminate, language, main_text, quality, repeats, simhash, surrogates, token_files, url_trust
+from equisieve.llm import bpe, decontaminate, language, main_text, quality, repeated_lines, repeats, simhash, surrogates, token_files, url_trust
 from equisieve.session import new_run_dir
 from equisieve.sources.tables import read_table
 
@@ -104,3 +104,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the bytes that an earlier document has too."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document has and loses because a later document has them too, and what is left.
+
+    Lines of 20 characters or more that three documents share stay only in the last of them.
+    """
+    left = repeated_lines.without_repeated_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
