@@ -63,7 +63,12 @@ def landed_daily_bars(vendor_bars: DataFrame, per_source: bool = False) -> DataF
     Keeps ``day``, ``landed_at`` and ``batch_id`` next to the history columns so
     later steps can order and audit by arrival.
     """
-    winners = latest_landed(usable_daily_rows(vendor_bars), ["symbol", "day", *["source"] * per_source])
+    return daily_bars_of(usable_daily_rows(vendor_bars), per_source)
+
+
+def daily_bars_of(usable: DataFrame, per_source: bool = False) -> DataFrame:
+    """``landed_daily_bars`` of rows that ``usable_daily_rows`` gave."""
+    winners = latest_landed(usable, ["symbol", "day", *["source"] * per_source])
     market = market_from_ticker(F.col("symbol"))
     return winners.select(
         market.alias("market"),

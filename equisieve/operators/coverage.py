@@ -27,28 +27,53 @@ def previous_weekday(day: Column) -> Column:
     return F.when(wd == 5, F.date_sub(day, 1)).when(wd == 6, F.date_sub(day, 2)).otherwise(day)
 
 
-def coverage(bars: DataFrame, dataset: str = "history_bars", timeframe: str = "1D", adjustment: str = "forward", extra: list | None = None) -> DataFrame:
-    """One row per series: first and last day, bar count, source of the last bar, gap flag.
-
-    ``extra`` aggregate columns are computed in the same pass and kept.
-    """
-    extra = list(extra or [])
-    agg = bars.groupBy(*SERIES).agg(
-        F.min("day").alias("min_date"),
-        F.max("day").alias("max_date"),
-        F.count("*").alias("row_count"),
-        F.max_by("source", "day").alias("provider"),
-        *extra,
-    )
+def _coverage_rows(agg: DataFrame, dataset: str = "history_bars", timeframe: str = "1D", adjustment: str = "forward") -> DataFrame:
+    """Coverage rows from each series' totals; further columns of ``agg`` are kept at the end."""
+    known = [*SERIES, "min_date", "max_date", "row_count", "provider"]
     return agg.select(
         F.lit(dataset).alias("dataset"), F.lit(timeframe).alias("timeframe"), F.lit(adjustment).alias("adjustment"),
         *SERIES, "provider", "min_date", "max_date", "row_count",
         (F.col("row_count") != weekdays_between(F.col("min_date"), F.col("max_date"))).alias("has_gaps"),
         F.lit(1).alias("schema_version"),
-        *[F.col(c) for c in agg.columns[len(SERIES) + 4:]],
+        *[F.col(c) for c in agg.columns if c not in known],
+    )
+
+
+def coverage(bars: DataFrame) -> DataFrame:
+    """One row per series: first and last day, bar count, source of the last bar, gap flag."""
+    return _coverage_rows(bars.groupBy(*SERIES).agg(
+        F.min("day").alias("min_date"), F.max("day").alias("max_date"), F.count("*").alias("row_count"),
+        F.max_by("source", "day").alias("provider"),
+    ))
+
+
+def monthly_coverage(bars: DataFrame) -> DataFrame:
+    """The parts that coverage is put together from: each series' totals of one calendar month.
+
+    A month's part depends on that month's bars alone, so late or corrected bars make only their
+    own months' parts out of date.
+    """
+    return bars.groupBy(*SERIES, F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.min("day").alias("min_date"), F.max("day").alias("max_date"), F.count("*").alias("row_count"),
+        F.max_by("source", "day").alias("provider"), F.max("landed_at").alias("last_synced_at"),
     )
 
 
+def merged_coverage(parts: DataFrame) -> DataFrame:
+    """Coverage rows, with ``last_synced_at`` (the latest arrival), from the monthly parts of whole series."""
+    return _coverage_rows(parts.groupBy(*SERIES).agg(
+        F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"), F.sum("row_count").alias("row_count"),
+        F.max_by("provider", "max_date").alias("provider"), F.max("last_synced_at").alias("last_synced_at"),
+    ))
+
+
+def refreshed_coverage(old: DataFrame, parts: DataFrame, touched: DataFrame) -> DataFrame:
+    """``old`` with the rows of the ``touched`` series put together anew from all their ``parts``."""
+    series = touched.select(*SERIES).distinct()
+    fresh = merged_coverage(parts.join(series, SERIES, "left_semi"))
+    return old.join(series, SERIES, "left_anti").unionByName(fresh.select(*old.columns))
+
+
 def has_gaps(days: DataFrame) -> DataFrame:
     """Per series, whether its distinct days differ from the weekdays between its first and last day.
 

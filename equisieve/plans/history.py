@@ -16,8 +16,9 @@ from equisieve.operators import coverage as C
 from equisieve.operators.universe import instruments
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, load, nan_null_sql
 from equisieve.plans.universe import UNIVERSE_SQL_CTE, ticker_sql
-from equisieve.session import ensure_utc, new_run_dir
+from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
+from equisieve.sources.coverage import upsert_with_coverage
 
 # Defaults of the daily history: the range reports look at and the sync's "today".
 GAP_START, GAP_END = "2025-01-01", "2026-02-27"
@@ -33,27 +34,14 @@ class SyncReport:
     sync_id: str
 
 
-def coverage_with_sync_time(bars: DataFrame) -> DataFrame:
-    """Coverage rows plus ``last_synced_at``, the latest arrival among each series' bars."""
-    return C.coverage(bars, extra=[F.max("landed_at").alias("last_synced_at")])
-
-
-def refresh_coverage(old: DataFrame, bars: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recompute coverage of the touched series over all their bars; keep every other old row."""
-    keys = touched.select("market", "symbol").distinct()
-    fresh = coverage_with_sync_time(bars.join(keys, ["market", "symbol"], "left_semi"))
-    kept = old.join(keys, ["market", "symbol"], "left_anti")
-    return kept.unionByName(fresh.select(*old.columns))
-
-
 def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) -> SyncReport:
     """Merge landed vendor replies into the history store and refresh coverage.
 
     Unusable rows are appended to ``<store>/quarantine`` with their reason,
     in a partition of their own sync, so the count reported for this sync
     reads only that partition however long the log grows. The bar upsert
-    rewrites only touched (market, year, month) partitions, and coverage is
-    recomputed for touched series over their whole stored history.
+    rewrites only touched (market, year, month) partitions, and coverage reads
+    only those again.
     """
     ensure_utc(spark)
     sync_id = uuid.uuid4().hex[:16]
@@ -63,17 +51,7 @@ def sync_landed_bars(spark: SparkSession, vendor_bars: DataFrame, store: str) ->
     if S.path_exists(spark, f"{store}/quarantine"):
         log = spark.read.schema(quarantine.schema).parquet(f"{store}/quarantine")
         quarantined = log.where(F.col("sync_id") == sync_id).count()
-    batch = B.landed_daily_bars(vendor_bars)
-    touched = S.upsert_bars(batch, store)
-    stored = stored_daily_bars(spark, store)
-    if S.recover_table(spark, f"{store}/coverage"):
-        # The touched series come straight from the usable landed rows; the
-        # per-day dedupe does not change which series a batch touches.
-        series = B.usable_daily_rows(vendor_bars).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol").distinct()
-        S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored, series), store)
-    else:
-        # No coverage yet: every stored series gets its row.
-        S.write_coverage(coverage_with_sync_time(stored), store)
+    touched = upsert_with_coverage(B.landed_daily_bars(vendor_bars), store)
     return SyncReport(store, touched, quarantined, sync_id)
 
 
@@ -173,13 +151,14 @@ def refresh_coverage_after_batch(spark: SparkSession, data_dir: str, cutoff: str
     vendor = load(spark, data_dir, "vendor_bars")
     cut = F.lit(cutoff).cast("timestamp")
     store = new_run_dir(spark, "coverage")
-    old = coverage_with_sync_time(B.landed_daily_bars(vendor.where(F.col("landed_at") < cut)))
-    S.write_coverage(old, store)
-    touched = B.usable_daily_rows(vendor.where(F.col("landed_at") >= cut)).select(
-        market_from_ticker(F.col("symbol")).alias("market"), "symbol"
-    )
-    refreshed = refresh_coverage(S.read_coverage(spark, store), B.landed_daily_bars(vendor), touched)
-    S.write_coverage(refreshed, store)
+    parts = stage(C.monthly_coverage(B.landed_daily_bars(vendor.where(F.col("landed_at") < cut))), "coverage-parts")
+    S.write_coverage(C.merged_coverage(parts), store)
+    # The batch makes only its own series' months out of date.
+    rows = B.usable_daily_rows(vendor).withColumn("_month", F.trunc("day", "month"))
+    months = rows.where(F.col("landed_at") >= cut).select("symbol", "_month").distinct()
+    fresh = stage(C.monthly_coverage(B.daily_bars_of(rows.join(months, ["symbol", "_month"], "left_semi"))), "coverage-parts")
+    parts = parts.join(fresh, ["market", "symbol", "year", "month"], "left_anti").unionByName(fresh)
+    S.write_coverage(C.refreshed_coverage(S.read_coverage(spark, store), parts, fresh), store)
     return S.read_coverage(spark, store).select(
         "market", "symbol", "min_date", "max_date", "row_count", "has_gaps", "last_synced_at"
     )

@@ -17,9 +17,9 @@ from equisieve.operators import routing as RT
 from equisieve.operators.bars import landed_daily_bars
 from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
-from equisieve.plans.history import refresh_coverage, stored_daily_bars
 from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
+from equisieve.sources.coverage import upsert_with_coverage
 
 BOOTSTRAP_START = "2018-01-01"
 TODAY = "2026-02-27"
@@ -278,9 +278,7 @@ def migrate_legacy(spark: SparkSession, files: DataFrame, processed: DataFrame,
     ensure_utc(spark)
     seen = L.seen_files(files)
     bars = L.conform_records(L.json_records(seen).unionByName(L.processed_records(processed)))
-    S.upsert_bars(bars, store)
-    series = bars.select("market", "symbol").distinct()
-    S.write_coverage(refresh_coverage(S.read_coverage(spark, store), stored_daily_bars(spark, store), series), store)
+    upsert_with_coverage(bars, store)
     file_side = seen.select(F.lit(1).alias("_file"), F.lit(0).alias("_bar"), F.lit(None).cast("string").alias("_series"))
     bar_side = bars.select(
         F.lit(0).alias("_file"), F.lit(1).alias("_bar"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from equisieve.operators.bars import landed_daily_bars
 from equisieve.session import ensure_utc
 from equisieve.sources import store as S
+from equisieve.sources.coverage import upsert_with_coverage
 from equisieve.sources.tables import SCHEMAS
 
 STREAM_COLUMNS = ["symbol", "ts_utc", "open", "high", "low", "close", "volume", "turnover", "source", "landed_at"]
@@ -44,7 +45,7 @@ def start_bars_upsert(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        S.upsert_bars(landed_daily_bars(batch), store)
+        upsert_with_coverage(landed_daily_bars(batch), store)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
