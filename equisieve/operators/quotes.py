@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import parse_exchange_time
@@ -20,14 +20,19 @@ def _map(mapping: dict[str, str]):
     return F.create_map(*items)
 
 
+def broker_code(code: Column) -> Column:
+    """A quote's code without white space around it and in upper case; a bare five-digit one is an HK broker code."""
+    clean = upper_strip(code)
+    return F.when(clean.rlike(r"^\d{5}$"), F.concat(F.lit("HK."), clean)).otherwise(clean)
+
+
 def normalize_quotes(snaps: DataFrame, now: str) -> DataFrame:
     """Snapshots to (ts_utc, code, market, currency, bid, ask, last, source, quality_flags).
 
     A zone-less ``YYYY-MM-DD HH:MM:SS`` time is exchange time (UTC+8); a missing
     or unparsable one becomes ``now``. A bare five-digit code is an HK broker code.
     """
-    code = upper_strip("code")
-    code = F.when(code.rlike(r"^\d{5}$"), F.concat(F.lit("HK."), code)).otherwise(code)
+    code = broker_code(F.col("code"))
     ts = F.coalesce(parse_exchange_time(F.col("update_time")), F.lit(now).cast("timestamp"))
     prefix = F.when(F.instr(code, ".") > 0, F.substring_index(code, ".", 1))
     market = F.coalesce(F.try_element_at(_map(PREFIX_MARKET), prefix), F.lit("UNKNOWN"))
@@ -61,3 +66,11 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 def with_spread(quotes: DataFrame) -> DataFrame:
     both = F.col("bid").isNotNull() & F.col("ask").isNotNull()
     return quotes.withColumn("spread", F.col("ask") - F.col("bid")).withColumn("crossed", F.when(both, F.col("bid") > F.col("ask")).otherwise(F.lit(False)))
+
+
+def priced_quotes(snaps: DataFrame) -> DataFrame:
+    """Snapshots with a parsable time and a last price: ``snap_id``, ``code``, ``ts_utc``, ``last``."""
+    rows = snaps.select(
+        "snap_id", broker_code(F.col("code")).alias("code"), parse_exchange_time(F.col("update_time")).alias("ts_utc"), nan_to_null("last_price").alias("last")
+    )
+    return rows.where("ts_utc IS NOT NULL AND last IS NOT NULL")
