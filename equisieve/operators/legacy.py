@@ -2,18 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equisieve.functions.calendar import is_weekday, parse_iso_utc
-from equisieve.functions.text import nan_to_null, upper_strip
+from equisieve.session import stage
+from equisieve.sources.store import file_sizes
 
 # A cache file sits directly in one vendor folder: raw/<vendor>/bars*.json.
 LEGACY_PATH_PATTERN = r"^raw/([^/]+)/bars[^/]*\.json$"
 RECORD_FIELDS = ["timestamp", "symbol", "market", "currency", "timeframe", "open", "high", "low", "close", "volume", "source"]
 RECORDS_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS]))
-BAR_COLUMNS = ["ts_utc", "symbol", "market", "currency", "timeframe", "open", "high", "low", "close", "volume", "turnover", "source"]
+PROCESSED = "legacy_processed"
+
+
+def read_cache_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON cache files below ``root`` as rows: ``path`` (relative to it) and ``body``.
+
+    Spark finds the files and reads each whole, in parallel. It passes over empty ones, so those
+    are listed beside the others.
+    """
+    pattern = f"{root.rstrip('/')}/raw/*/bars*.json"
+    empty = [(path,) for path, size in file_sizes(spark, pattern) if not size]
+    files = spark.createDataFrame(empty, "path string").withColumn("body", F.lit(""))
+    if file_sizes(spark, pattern):
+        # File names come percent-encoded; a plus sign in them stands for itself.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        whole = spark.read.text(pattern, wholetext=True).select(path.alias("path"), F.col("value").alias("body"))
+        files = files.unionByName(whole)
+    return files.withColumn("path", F.regexp_extract("path", r"(raw/[^/]+/[^/]+)$", 1))
+
+
+def read_processed_table(spark: SparkSession, path: str, label: str) -> DataFrame | None:
+    """The old processed table, whether its times are stored in micro- or nanoseconds; None if it can't be read.
+
+    Spark reads nanoseconds only as plain numbers, under a setting of the whole session. The table
+    is therefore copied to the shared folder while the setting is on.
+    """
+    setting = "spark.sql.legacy.parquet.nanosAsLong"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        table = spark.read.parquet(path)
+        if dict(table.dtypes)["ts_utc"] == "bigint":
+            # Whole microseconds, rounded down also before 1970.
+            table = table.withColumn("ts_utc", F.timestamp_micros(F.expr("(ts_utc - pmod(ts_utc, 1000)) div 1000")))
+        return stage(table, label)
+    except (AnalysisException, PythonException, SparkRuntimeException, Py4JJavaError):
+        return None
+    finally:
+        spark.conf.set(setting, before)
 
 
 def seen_files(files: DataFrame, path_col: str = "path") -> DataFrame:
@@ -22,50 +62,35 @@ def seen_files(files: DataFrame, path_col: str = "path") -> DataFrame:
     return files.withColumn("folder", folder).where(F.col("folder") != "")
 
 
-def json_records(files: DataFrame, body_col: str = "body") -> DataFrame:
-    """Bar records of seen files; a body that is not a JSON array of objects yields nothing.
+def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
+    """Seen files with their ``records``: null unless the body is a JSON array of objects, empty for an empty one.
 
-    Fields are read as text and cast leniently, so ``"n/a"`` becomes null
-    instead of discarding the file.
+    Fields are read as text and cast later, so ``"n/a"`` becomes null instead of discarding the file.
     """
     # Inside an object, only a whole array parses as one: at the top level a single object would
     # be taken for a list of one, and text after the array would go unnoticed.
     holder = T.StructType([T.StructField("records", RECORDS_SCHEMA), T.StructField("whole", T.BooleanType())])
-    held = F.from_json(F.concat(F.lit('{"records":'), F.col(body_col), F.lit(',"whole":true}')), holder, {"mode": "PERMISSIVE"})
-    parsed = files.withColumn("_held", held).withColumn("_recs", F.when(F.col("_held.whole"), F.col("_held.records")))
-    recs = parsed.where(F.col("_recs").isNotNull()).select("folder", F.explode("_recs").alias("r")).where(F.col("r").isNotNull())
-    src = F.col("r.source")
-    return recs.select(
-        parse_iso_utc(F.col("r.timestamp")).alias("ts_utc"),
-        F.col("r.symbol").alias("symbol"), F.col("r.market").alias("market"), F.col("r.currency").alias("currency"),
-        F.col("r.timeframe").alias("timeframe"),
-        *[nan_to_null(F.col(f"r.{c}").try_cast("double")).alias(c) for c in ["open", "high", "low", "close", "volume"]],
-        F.lit(None).cast("double").alias("turnover"),
-        F.when(src.isNull() | (F.trim(src) == ""), F.concat(F.lit("legacy_"), F.col("folder"))).otherwise(src).alias("source"),
-    )
+    text = F.concat(F.lit('{"records":'), F.col(body_col), F.lit(',"whole":true}'))
+    held = files.withColumn("_held", F.from_json(text, holder, {"mode": "PERMISSIVE"}))
+    # A body that goes on after the array can add keys of its own to the object.
+    alone = F.json_object_keys(text) == F.array(F.lit("records"), F.lit("whole"))
+    objects = alone & F.col("_held.whole") & ~F.exists("_held.records", lambda record: record.isNull())
+    return held.withColumn("records", F.when(objects, F.col("_held.records"))).drop("_held")
 
 
-def processed_records(processed: DataFrame) -> DataFrame:
-    """Rows of the old processed table as bar records with source legacy_processed."""
-    return processed.select(
-        "ts_utc", "symbol", "market", "currency", "timeframe",
-        *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close", "volume", "turnover"]],
-        F.lit("legacy_processed").alias("source"),
+def json_records(files: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bar records of seen files, as text; a body that is not a JSON array of objects yields nothing."""
+    found = with_records(files, body_col).select(*keep, "folder", F.explode("records").alias("r"))
+    src = F.col("r.source")
+    return found.select(
+        *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS if c != "source"],
+        F.when(src.isNull() | (F.trim(src) == ""), F.concat(F.lit("legacy_"), F.col("folder"))).otherwise(src).alias("source"),
+        *keep,
     )
 
 
-def conform_records(records: DataFrame, adjustment: str = "forward") -> DataFrame:
-    """Bar records to stored bars: daily bars floored to UTC midnight, weekends and null times dropped."""
-    daily = F.upper(F.coalesce(F.col("timeframe"), F.lit("1D"))) == "1D"
-    ts = F.when(daily, F.date_trunc("day", "ts_utc")).otherwise(F.col("ts_utc"))
-    rows = records.where(F.col("ts_utc").isNotNull()).withColumn("ts_utc", ts)
-    rows = rows.where(~daily | is_weekday(F.to_date("ts_utc")))
-    return rows.select(
-        upper_strip("market").alias("market"), "symbol", "ts_utc",
-        F.coalesce(F.col("timeframe"), F.lit("1D")).alias("timeframe"), F.lit(adjustment).alias("adjustment"),
-        F.upper(F.col("currency")).alias("currency"),
-        "open", "high", "low", "close", "volume", "turnover", "source",
-        F.to_date("ts_utc").alias("day"),
-        F.lit("1970-01-01 00:00:00").cast("timestamp").alias("landed_at"),
-        F.lit(None).cast("string").alias("batch_id"),
-    )
+def stored_bars(normalized: DataFrame) -> DataFrame:
+    """Normalised old bars as the store takes them: with a time, and older than anything that landed since."""
+    return normalized.where(F.col("ts_utc").isNotNull()).withColumns({
+        "day": F.to_date("ts_utc"), "landed_at": F.lit("1970-01-01 00:00:00").cast("timestamp"), "batch_id": F.lit(None).cast("string"),
+    })

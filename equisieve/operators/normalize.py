@@ -1,4 +1,4 @@
-"""Raw bar and quote rows from any source into the common schemas.
+"""Raw bar rows from any source into the common schema.
 
 A source hands over whatever columns it has; these functions pick the time
 column, parse times leniently (a bad value becomes null and the row is kept),
@@ -16,14 +16,8 @@ from equisieve.functions.calendar import is_weekday, parse_iso_utc
 from equisieve.functions.text import nan_to_null, strip, upper_strip
 
 # Candidate time columns, in order of preference.
-TIME_COLUMNS = ["ts_utc", "timestamp", "ts", "datetime"]
+TIME_COLUMNS = ["ts_utc", "time_key", "timestamp", "ts", "datetime"]
 BAR_NUMBERS = ["open", "high", "low", "close", "volume", "turnover"]
-QUOTE_NUMBERS = ["bid", "ask", "last"]
-BAR_COLUMNS = [
-    "ts_utc", "symbol", "market", "currency", "timeframe", "adjustment",
-    *BAR_NUMBERS, "source", "quality_flags",
-]
-QUOTE_COLUMNS = ["ts_utc", "symbol", "market", "currency", *QUOTE_NUMBERS, "source", "quality_flags"]
 TEXT_DEFAULTS = {"symbol": "UNKNOWN", "market": "UNKNOWN", "currency": "UNKNOWN", "timeframe": "1D", "adjustment": "forward", "quality_flags": ""}
 
 
@@ -41,9 +35,8 @@ def _time(df: DataFrame) -> Column:
 
 
 def _text(df: DataFrame, name: str) -> Column:
-    if name not in df.columns:
-        return F.lit(TEXT_DEFAULTS[name])
-    return F.col(name).cast("string")
+    default = F.lit(TEXT_DEFAULTS[name])
+    return F.coalesce(F.col(name).cast("string"), default) if name in df.columns else default
 
 
 def _number(df: DataFrame, name: str) -> Column:
@@ -68,54 +61,23 @@ def daily_calendar(bars: DataFrame) -> DataFrame:
     return floored.where(keep)
 
 
-def normalize_bars(raw: DataFrame, source: str, symbol_col: str | None = None) -> DataFrame:
+def normalize_bars(raw: DataFrame, source: str, symbol_col: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw bar rows to the 14-column bar schema, then the daily calendar.
 
     ``symbol_col`` names the column holding the symbol when it is not
-    ``symbol``. Absent text columns default to UNKNOWN (symbol, market,
+    ``symbol``. Absent or null text becomes UNKNOWN (symbol, market,
     currency), ``1D``, ``forward`` and '' (flags); an absent or empty source
-    takes ``source``. Unparsable times and numbers become null.
+    takes ``source``. Market and currency are upper-cased. Unparsable times and
+    numbers become null. The columns ``keep`` are carried along at the end.
     """
     df = raw.withColumnRenamed(symbol_col, "symbol") if symbol_col and symbol_col != "symbol" else raw
     rows = df.select(
-        _time(df).alias("ts_utc"),
-        *[_text(df, c).alias(c) for c in ["symbol", "market", "currency", "timeframe", "adjustment"]],
+        _time(df).alias("ts_utc"), _text(df, "symbol").alias("symbol"),
+        *[upper_strip(_text(df, c)).alias(c) for c in ["market", "currency"]],
+        *[_text(df, c).alias(c) for c in ["timeframe", "adjustment"]],
         *[_number(df, c).alias(c) for c in BAR_NUMBERS],
         _source(df, source).alias("source"),
         _text(df, "quality_flags").alias("quality_flags"),
+        *keep,
     )
     return daily_calendar(rows)
-
-
-def normalize_quotes(raw: DataFrame, source: str, symbol_col: str | None = None) -> DataFrame:
-    """Raw quote rows to the 10-column quote schema; no flooring, no weekend drop."""
-    df = raw.withColumnRenamed(symbol_col, "symbol") if symbol_col and symbol_col != "symbol" else raw
-    return df.select(
-        _time(df).alias("ts_utc"),
-        *[_text(df, c).alias(c) for c in ["symbol", "market", "currency"]],
-        *[_number(df, c).alias(c) for c in QUOTE_NUMBERS],
-        _source(df, source).alias("source"),
-        _text(df, "quality_flags").alias("quality_flags"),
-    )
-
-
-def conform_bars(bars: DataFrame) -> DataFrame:
-    """Stored-bar hygiene: add absent columns, fill null text with the defaults, upper-case
-    and strip market and currency, then the daily calendar."""
-    rows = bars
-    for name in BAR_COLUMNS:
-        if name not in rows.columns:
-            kind = "timestamp" if name == "ts_utc" else "double" if name in BAR_NUMBERS else "string"
-            rows = rows.withColumn(name, F.lit(TEXT_DEFAULTS.get(name)).cast(kind))
-    filled = rows.select(
-        "ts_utc",
-        F.coalesce(F.col("symbol"), F.lit("UNKNOWN")).alias("symbol"),
-        upper_strip(F.coalesce(F.col("market"), F.lit("UNKNOWN"))).alias("market"),
-        upper_strip(F.coalesce(F.col("currency"), F.lit("UNKNOWN"))).alias("currency"),
-        F.coalesce(F.col("timeframe"), F.lit("1D")).alias("timeframe"),
-        F.coalesce(F.col("adjustment"), F.lit("forward")).alias("adjustment"),
-        *[F.col(c).cast("double").alias(c) for c in BAR_NUMBERS],
-        "source",
-        F.coalesce(F.col("quality_flags"), F.lit("")).alias("quality_flags"),
-    )
-    return daily_calendar(filled)

@@ -11,7 +11,6 @@ from equisieve.functions.symbols import to_suffix_ticker
 from equisieve.functions.text import nan_to_null, upper_strip
 from equisieve.operators import attempts as AT
 from equisieve.operators import coverage as C
-from equisieve.operators import legacy as L
 from equisieve.operators import quotes as QT
 from equisieve.operators import routing as RT
 from equisieve.operators.bars import landed_daily_bars
@@ -19,7 +18,6 @@ from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
-from equisieve.sources.coverage import upsert_with_coverage
 
 BOOTSTRAP_START = "2018-01-01"
 TODAY = "2026-02-27"
@@ -267,36 +265,6 @@ def instrument_outcomes(spark: SparkSession, data_dir: str, run_id: str = RUN_ID
     )
 
 
-def migrate_legacy(spark: SparkSession, files: DataFrame, processed: DataFrame, store: str) -> DataFrame:
-    """Move cached bars (JSON record files, then the processed table) into the history store.
-
-    Unreadable files contribute nothing. The migrated bars are upserted (live
-    sources beat ``legacy_`` ones), coverage is refreshed for the touched
-    series, and a one-row report is returned: files seen, bars before
-    deduplication and series touched.
-    """
-    ensure_utc(spark)
-    seen = L.seen_files(files)
-    bars = L.conform_records(L.json_records(seen).unionByName(L.processed_records(processed)))
-    upsert_with_coverage(bars, store)
-    file_side = seen.select(F.lit(1).alias("_file"), F.lit(0).alias("_bar"), F.lit(None).cast("string").alias("_series"))
-    bar_side = bars.select(
-        F.lit(0).alias("_file"), F.lit(1).alias("_bar"),
-        F.concat_ws("\u0001", "market", "symbol", "timeframe", F.lit("forward")).alias("_series"),
-    )
-    return file_side.unionByName(bar_side).agg(
-        F.coalesce(F.sum("_file"), F.lit(0)).cast("long").alias("files_seen"),
-        F.coalesce(F.sum("_bar"), F.lit(0)).cast("long").alias("rows_before_dedupe"),
-        F.count_distinct("_series").alias("series_touched"),
-    )
-
-
-def migrate_legacy_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the legacy cache tables into a fresh history store and report the counts."""
-    store = new_run_dir(spark, "migrated_history")
-    return migrate_legacy(spark, load(spark, data_dir, "legacy_files"), load(spark, data_dir, "legacy_processed"), store)
-
-
 # DuckDB statements of what the operational queries return, used by the tests.
 
 _MSG = "lower(coalesce(error_message, ''))"
@@ -438,28 +406,3 @@ LATEST_BAR_SQL = f"""SELECT market, symbol, ts_utc, currency, open, high, low, c
     FROM legacy_processed WHERE ts_utc IS NOT NULL
   )
 ) WHERE rn = 1"""
-
-MIGRATE_LEGACY_CACHE_SQL = f"""WITH seen AS (
-  SELECT body, regexp_extract(path, '^raw/([^/]+)/bars[^/]*\\.json$', 1) AS folder FROM legacy_files
-  WHERE regexp_matches(path, '^raw/[^/]+/bars[^/]*\\.json$')
-),
-arrays AS (
-  SELECT folder, CAST(body AS JSON) AS doc FROM seen WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
-),
-objects AS (
-  SELECT folder, rec FROM (SELECT folder, unnest(json_extract(doc, '$[*]')) AS rec FROM arrays) WHERE json_type(rec) = 'OBJECT'
-),
-records AS (
-  SELECT {iso_utc_sql("rec->>'timestamp'")} AS ts, rec->>'symbol' AS symbol, rec->>'market' AS market,
-         coalesce(rec->>'timeframe', '1D') AS timeframe
-  FROM objects
-  UNION ALL
-  SELECT timezone('UTC', ts_utc), symbol, market, coalesce(timeframe, '1D') FROM legacy_processed
-),
-kept AS (
-  SELECT * FROM records
-  WHERE ts IS NOT NULL AND (upper(timeframe) <> '1D' OR isodow(ts) <= 5)
-)
-SELECT (SELECT count(*) FROM seen) AS files_seen, (SELECT count(*) FROM kept) AS rows_before_dedupe,
-       (SELECT count(*) FROM (SELECT DISTINCT upper(regexp_replace(market, '^\\s+|\\s+$', '', 'g')), symbol, timeframe FROM kept))
-         AS series_touched"""

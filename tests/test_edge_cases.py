@@ -19,6 +19,7 @@ from equisieve.operators import routing as RT
 from equisieve.operators import screens as SC
 from equisieve.operators import universe as U
 from equisieve.functions import symbols as SY
+from equisieve.operators.normalize import normalize_bars
 from equisieve.operators.ranking import RankSpec, global_row_number, percentile_ranks
 from equisieve.plans.operations import plan_backfill
 
@@ -316,12 +317,11 @@ def test_legacy_json_file_becomes_bars(spark):
                                    (3, "raw/yahoo/bars_1.json", "[{\"timestamp\": ")], "file_id bigint, path string, body string")
     seen = L.seen_files(files)
     assert seen.count() == 2
-    bars = L.conform_records(L.json_records(seen)).collect()
+    bars = L.stored_bars(normalize_bars(L.json_records(seen), "")).collect()
     assert [(r["source"], r["market"], r["volume"]) for r in bars] == [("legacy_futu", "HK", None)]
 
 
 def test_normalize_bars_defaults_and_time(spark):
-    from equisieve.operators.normalize import normalize_bars
     raw = spark.createDataFrame(
         [("2025-01-01T00:00:00Z", "AAPL", "US", "USD", "1D", 100, 101, 99, 100.5, 100000, 10050000),
          ("2025-01-03", "AAPL", "US", "USD", "1d", 1, 1, 1, 1.0, 1, None),
@@ -336,11 +336,10 @@ def test_normalize_bars_defaults_and_time(spark):
     assert out[0]["timeframe"] == "60M"
 
 
-def test_conform_bars_fills_defaults(spark):
-    from equisieve.operators.normalize import conform_bars
+def test_stored_bars_get_defaults(spark):
     raw = spark.createDataFrame([(dt.datetime(2025, 1, 3, 8), "AAPL", " us ", None, 1.0)],
                                 "ts_utc timestamp, symbol string, market string, currency string, close double")
-    row = conform_bars(raw).first()
+    row = normalize_bars(raw, "").first()
     assert (row["ts_utc"], row["market"], row["currency"], row["timeframe"], row["adjustment"]) == (
         dt.datetime(2025, 1, 3), "US", "UNKNOWN", "1D", "forward")
 
