@@ -251,13 +251,8 @@ gaps AS (
 MISSING_BUSINESS_DAYS_SQL = f"WITH {_MISSING_DAYS_CTES} SELECT market, symbol, day FROM missing"
 GAP_WINDOWS_SQL = f"WITH {_MISSING_DAYS_CTES} SELECT market, symbol, start_date, end_date, missing_days FROM gaps"
 
-MERGE_WINDOWS_SQL = f"""WITH {_MISSING_DAYS_CTES},
-windows AS (
-  SELECT market, symbol, start_date, end_date, 'gap_fill' AS reason FROM gaps
-  UNION ALL
-  SELECT market, symbol, CAST(max(day) - INTERVAL 30 DAY AS DATE), DATE '{TODAY}', 'repair_only' FROM bars GROUP BY market, symbol
-),
-ordered AS (
+# From ``windows`` (market, symbol, start_date, end_date, reason) to ``merged`` ones.
+MERGED_WINDOWS_CTES = """ordered AS (
   SELECT *, row_number() OVER w AS pos, max(end_date) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_end
   FROM windows WINDOW w AS (PARTITION BY market, symbol ORDER BY start_date, end_date, reason)
 ),
@@ -272,7 +267,15 @@ merged AS (
          (SELECT string_agg(r.reason, '+' ORDER BY r.first_pos) FROM reasons r
           WHERE r.market = g.market AND r.symbol = g.symbol AND r.grp = g.grp) AS reasons
   FROM grouped g GROUP BY g.market, g.symbol, g.grp
-)
+)"""
+
+MERGE_WINDOWS_SQL = f"""WITH {_MISSING_DAYS_CTES},
+windows AS (
+  SELECT market, symbol, start_date, end_date, 'gap_fill' AS reason FROM gaps
+  UNION ALL
+  SELECT market, symbol, CAST(max(day) - INTERVAL 30 DAY AS DATE), DATE '{TODAY}', 'repair_only' FROM bars GROUP BY market, symbol
+),
+{MERGED_WINDOWS_CTES}
 SELECT market, symbol, start_date, end_date, reasons FROM merged WHERE start_date <= end_date"""
 
 FRESHNESS_SQL = f"""WITH {DAILY_BARS_CTES},

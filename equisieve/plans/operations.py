@@ -16,6 +16,8 @@ from equisieve.operators import routing as RT
 from equisieve.operators.bars import landed_daily_bars
 from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
+from equisieve.plans.history import MERGED_WINDOWS_CTES
+from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ticker_sql
 from equisieve.session import ensure_utc, new_run_dir, stage
 from equisieve.sources import store as S
 
@@ -79,19 +81,20 @@ def quota_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_health(probes: DataFrame, table: str) -> None:
-    """Merge new probes into the health table, keeping the latest per provider, via a staged rewrite."""
-    spark = probes.sparkSession
-    merged = probes
-    if S.recover_table(spark, table):
-        merged = spark.read.schema(probes.schema).parquet(table).unionByName(probes)
-    S.replace_table(AT.latest_health(merged), table)
+    """Merge new probes into the health table, keeping the latest per provider.
+
+    The merged table is a new version beside the old one, so readers always see a whole table.
+    """
+    before = S.newest_version(probes.sparkSession, table)
+    merged = probes if before is None else probes.sparkSession.read.schema(probes.schema).parquet(before).unionByName(probes)
+    S.publish_version(AT.latest_health(merged), table)
 
 
 def provider_health_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest health probe per provider, merged into a fresh health table."""
     table = new_run_dir(spark, "provider_health")
     merge_health(load(spark, data_dir, "health_probes"), table)
-    return spark.read.parquet(table).select(
+    return spark.read.parquet(S.newest_version(spark, table)).select(
         "provider", "probe_id", "supports_history_bars", "available", "requires_network", "notes", "checked_at"
     )
 
@@ -190,6 +193,14 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_backfill(_routed_universe(spark, data_dir), daily_bars(spark, data_dir))
 
 
+def backfill_plan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged windows of each routed instrument's next sync, with bars found by its web ticker."""
+    routed = RT.route_providers(instruments(load(spark, data_dir, "watchlist")), load(spark, data_dir, "provider_routes"))
+    routed = routed.withColumn("store_symbol", to_suffix_ticker(F.col("symbol"), F.col("market")))
+    plan = plan_backfill(routed, daily_bars(spark, data_dir))
+    return plan.select("market", "symbol", "requested_start", "requested_end", "start_date", "end_date", F.col("reason").alias("reasons"))
+
+
 def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, bars: DataFrame | None = None) -> DataFrame:
     """One status row per watchlist instrument for a run: served provider, outcome, error, latest bar.
 
@@ -331,6 +342,42 @@ offered AS (
 )
 SELECT * FROM offered QUALIFY row_number() OVER (PARTITION BY run_id, market, symbol, ts_utc ORDER BY origin) = 1"""
 
+BACKFILL_PLAN_WINDOWS_SQL = f"""WITH {DAILY_BARS_CTES},
+routed AS (SELECT market, symbol, {ticker_sql('symbol', 'market')} AS ticker FROM ({ROUTE_PROVIDERS_SQL})),
+known AS (
+  SELECT r.*, (SELECT max(day) FROM bars b WHERE b.market = r.market AND b.symbol = r.ticker) AS m, DATE '{BOOTSTRAP_START}' AS lo, DATE '{TODAY}' AS hi
+  FROM routed r
+),
+calendar AS (
+  SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) AS ordinal
+  FROM generate_series(TIMESTAMP '{BOOTSTRAP_START}', TIMESTAMP '{TODAY}', INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5
+),
+missing AS (
+  SELECT k.market, k.symbol, c.day, c.ordinal FROM known k JOIN calendar c ON c.day <= least(k.m, k.hi)
+  WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.market = k.market AND b.symbol = k.ticker AND b.day = c.day)
+),
+gaps AS (
+  SELECT market, symbol, min(day) AS start_date, max(day) AS end_date FROM (
+    SELECT *, ordinal - row_number() OVER (PARTITION BY market, symbol ORDER BY day) AS island FROM missing
+  ) GROUP BY market, symbol, island
+),
+cases AS (
+  SELECT *, CASE WHEN m IS NULL THEN 'bootstrap'
+                 WHEN (SELECT count(*) FROM missing x WHERE x.market = k.market AND x.symbol = k.symbol) > {MAX_GAP_DAYS_BEFORE_FULL_RESYNC} THEN 'full_resync_due_to_gaps'
+                 WHEN m >= hi THEN 'repair_only' ELSE 'repair_and_append' END AS reason
+  FROM known k
+),
+windows AS (
+  SELECT market, symbol, CASE reason WHEN 'repair_only' THEN greatest(CAST(m - INTERVAL 30 DAY AS DATE), lo)
+                                     WHEN 'repair_and_append' THEN least(CAST(m - INTERVAL 29 DAY AS DATE), lo) ELSE lo END AS start_date,
+         hi AS end_date, reason FROM cases
+  UNION ALL
+  SELECT g.market, g.symbol, g.start_date, g.end_date, 'gap_fill' FROM gaps g JOIN cases c USING (market, symbol) WHERE c.reason LIKE 'repair%'
+),
+{MERGED_WINDOWS_CTES}
+SELECT market, symbol, DATE '{BOOTSTRAP_START}' AS requested_start, DATE '{TODAY}' AS requested_end, start_date, end_date, reasons
+FROM merged WHERE start_date <= end_date"""
+
 PROVIDER_STATUS_SQL = f"""SELECT run_id, provider, count(DISTINCT (market, symbol)) AS symbols,
   CAST(coalesce(sum(rows_fetched) FILTER (WHERE error_type IS NULL), 0) AS BIGINT) AS rows,
   count(*) FILTER (WHERE error_type IS NOT NULL AND cls = 'PermissionDenied') AS permission_errors,

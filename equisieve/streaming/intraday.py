@@ -37,17 +37,9 @@ def start_intraday_bars(
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _merged_up_to(spark: SparkSession, table: str) -> int:
-    """The last micro-batch that the newest complete summary holds; -1 without one."""
-    fs, root, jvm = S._fs(spark, f"{table}/merged")
-    found = fs.listStatus(root) if fs.exists(root) else []
-    whole = [st.getPath().getName() for st in found if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max([int(name.removeprefix("upto=")) for name in whole], default=-1)
-
-
 def stored_parts(spark: SparkSession, table: str) -> DataFrame:
     """Partial bars that together cover every quote so far: the newest summary and all later batches."""
-    newest = _merged_up_to(spark, table)
+    newest = S.newest_complete(spark, f"{table}/merged", "upto=")
     parts = spark.createDataFrame([], f"{PART_SCHEMA}, day date")
     if newest >= 0:
         parts = spark.read.schema(parts.schema).parquet(f"{table}/merged/upto={newest}")
@@ -61,7 +53,7 @@ def merge_parts(spark: SparkSession, table: str) -> None:
     """Sum up all finished micro-batches but the last, which may still run again."""
     fs, root, _ = S._fs(spark, f"{table}/parts")
     last = max([int(st.getPath().getName().removeprefix("batch=")) for st in (fs.listStatus(root) if fs.exists(root) else [])], default=0) - 1
-    newest = _merged_up_to(spark, table)
+    newest = S.newest_complete(spark, f"{table}/merged", "upto=")
     if last <= newest:
         return
     batches = spark.read.schema(f"{PART_SCHEMA}, batch bigint, day date").parquet(f"{table}/parts").where(F.col("batch").between(newest + 1, last))

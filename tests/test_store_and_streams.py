@@ -4,10 +4,12 @@ nothing, untouched series survive, and a restarted stream neither drops nor doub
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 
 from equisieve.plans.history import sync_landed_bars
+from equisieve.plans.operations import merge_health
 from equisieve.sources import store as S
 from equisieve.streaming.bars import start_bars_upsert, stream_state
 from equisieve.streaming.quotes import run_quotes_latest
@@ -153,3 +155,26 @@ def test_empty_batch_changes_nothing(spark, scratch):
     assert S.upsert_bars(empty, store) == []
     assert not S.path_exists(spark, f"{store}/bars")
     assert S.finish_interrupted(spark, store) == []
+
+
+def test_readers_see_a_whole_table_while_it_is_rewritten(spark, scratch):
+    """Every version holds as many providers as probes were merged before it, never fewer."""
+    table, done, seen = _folder(scratch, "health"), threading.Event(), []
+    schema = "provider string, probe_id long, checked_at timestamp"
+    probes = lambda n: spark.createDataFrame([(f"p{i}", n, dt.datetime(2026, 1, n)) for i in range(20)], schema)
+    merge_health(probes(1), table)
+
+    def poll():
+        while not done.is_set():
+            seen.append([r.probe_id for r in spark.read.parquet(S.newest_version(spark, table)).collect()])
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    try:
+        for n in range(2, 7):
+            merge_health(probes(n), table)
+    finally:
+        done.set()
+        reader.join()
+    assert all(len(ids) == 20 and len(set(ids)) == 1 for ids in seen) and len(seen) > 2
+    assert {r.probe_id for r in spark.read.parquet(S.newest_version(spark, table)).collect()} == {6}
