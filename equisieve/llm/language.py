@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,47 +16,44 @@ from pyspark.sql import types as T
 from equisieve.llm.arrow_text import text_slices
 
 UNDETERMINED = "und"
-# Letters told apart; codes 0 and 1 are for what is no letter and for all other letters.
-ALPHABET = 62
-CODES = ALPHABET + 2
-LONGEST_GRAM = 3
-GRAM_SPACE = CODES + CODES**2 + CODES**3
+# Letter sequences are told apart by a hash of so many bits, whatever letters they are made of.
+GRAM_BITS = 18
+GRAM_SPACE = 1 << GRAM_BITS
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What a task needs to score texts: letter codes, the landmarks' sequences and their weights."""
+    """What a task needs to score texts: the landmarks' letter sequences and their weights."""
 
     languages: tuple[str, ...]
-    letters: tuple[int, ...]
     grams: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
 
 
 @cache
-def _letter_table(letters: tuple[int, ...]) -> np.ndarray:
-    """The code of every code point."""
-    table = np.fromiter((chr(point).isalpha() for point in range(0x110000)), np.uint8, 0x110000)
-    table[list(letters)] = np.arange(2, len(letters) + 2)
-    return table
+def _letters() -> np.ndarray:
+    """Which code points are letters."""
+    return np.fromiter((chr(point).isalpha() for point in range(0x110000)), bool, 0x110000)
 
 
-def gram_presence(text: str, letters: tuple[int, ...], present: np.ndarray) -> bool:
-    """Mark in ``present`` each sequence of 1 to 3 letter codes of a text; False if it has no letter.
+def gram_presence(text: str, present: np.ndarray) -> bool:
+    """Mark in ``present`` each sequence of 1 to 3 letters of a text; False if it has no letter.
 
     Case is ignored, and a run of other characters counts as one boundary.
     """
     present[:] = False
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = _letter_table(letters)[points].astype(np.int32)
-    codes = codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
-    if not codes.any():
+    ones = np.where(_letters()[points], points, 0).astype(np.uint64)
+    ones = ones[np.append(True, (ones[1:] != 0) | (ones[:-1] != 0))]
+    if not ones.any():
         return False
-    pairs = codes[:-1] * CODES + codes[1:]
-    present[codes] = True
-    present[pairs + CODES] = True
-    present[pairs[:-1] * CODES + codes[2:] + CODES + CODES**2] = True
+    # A code point takes 21 bits, so three of them make a number of their own.
+    twos = ones[:-1] << np.uint64(21) | ones[1:]
+    threes = twos[:-1] << np.uint64(21) | ones[2:]
+    for grams in (ones, twos, threes):
+        present[(grams + np.uint64(1)) * SPREAD >> np.uint64(64 - GRAM_BITS)] = True
     return True
 
 
@@ -67,17 +63,18 @@ def train(
 ) -> LanguageModel:
     """Fit one-versus-rest kernel ridge regression on a bounded sample of labelled texts.
 
-    The sample holds ``texts_per_language`` texts of each label, picked by a hash of their key
-    among those of at most ``longest_text`` characters, whole. The kernel of two texts is the
+    The sample holds ``texts_per_language`` texts of each label, picked by a hash of their key. Texts
+    of more than ``longest_text`` characters are picked last, where a label has too few others, and
+    teach by their first ``longest_text`` characters. The kernel of two texts is the
     number of letter sequences (one to three letters) present in both, divided by the geometric
     mean of their own numbers. Its Nyström approximation uses ``landmarks`` texts of the sample.
     Rows with a null text or label are left out; without any the model knows no language.
     """
     key, label = F.col(key_column), F.col(label_column)
-    usable = labelled.where(label.isNotNull() & (F.char_length(text_column) <= longest_text))
-    order = W.partitionBy("label").orderBy(F.xxhash64("key"), "key", "content")
+    usable = labelled.where(label.isNotNull() & F.col(text_column).isNotNull())
+    order = W.partitionBy("label").orderBy("long", F.xxhash64("key"), "key", "content")
     rows = (
-        usable.select(label.alias("label"), key.alias("key"), F.xxhash64(text_column).alias("content"))
+        usable.select(label.alias("label"), key.alias("key"), F.xxhash64(text_column).alias("content"), (F.char_length(text_column) > longest_text).alias("long"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= texts_per_language)
     )
@@ -87,24 +84,20 @@ def train(
         F.broadcast(rows.select("key", "label", "content", "place")),
         texts.key.eqNullSafe(rows.key) & (texts.label == rows.label) & (F.xxhash64("text") == rows.content),
     )
-    sample = chosen.groupBy(rows.label, "place").agg(F.min("text").alias("text")).orderBy("place", "label").collect()
-    counts = Counter()
-    for row in sample:
-        counts.update(c for c in row.text.lower() if c.isalpha())
-    letters = tuple(sorted(ord(c) for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET]))
+    sample = chosen.groupBy(rows.label, "place").agg(F.min(F.left("text", F.lit(longest_text))).alias("text")).orderBy("place", "label").collect()
     present = np.zeros(GRAM_SPACE, bool)
     sets, labels = [], []
     for row in sample:
-        if gram_presence(row.text, letters, present):
+        if gram_presence(row.text, present):
             sets.append(np.flatnonzero(present))
             labels.append(row.label)
     languages = tuple(sorted(set(labels)))
     if not languages:
-        return LanguageModel((), letters, np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
-    return _fit(sets, labels, languages, letters, landmarks, ridge)
+        return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
+    return _fit(sets, labels, languages, landmarks, ridge)
 
 
-def _fit(sets, labels, languages, letters, landmarks, ridge) -> LanguageModel:
+def _fit(sets, labels, languages, landmarks, ridge) -> LanguageModel:
     """Regression on Nyström features, folded into one weight per letter sequence and language.
 
     A text's kernel with the landmarks is linear in the presence of their sequences, and so is
@@ -126,7 +119,7 @@ def _fit(sets, labels, languages, letters, landmarks, ridge) -> LanguageModel:
     centred = features - middle
     solved = np.linalg.solve(centred.T @ centred + ridge * len(sets) / len(marks) * np.eye(centred.shape[1]), centred.T @ (targets - level))
     return LanguageModel(
-        languages, letters, grams, (marks.T @ (to_features @ solved)).astype(np.float32), (level - middle @ solved).astype(np.float32)
+        languages, grams, (marks.T @ (to_features @ solved)).astype(np.float32), (level - middle @ solved).astype(np.float32)
     )
 
 
@@ -136,7 +129,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], l
     seen = np.zeros((len(texts), len(model.grams)), np.float32)
     sizes = np.zeros(len(texts))
     for row, text in enumerate(texts):
-        if text and gram_presence(text, model.letters, present):
+        if text and gram_presence(text, present):
             seen[row], sizes[row] = present[model.grams], np.sqrt(np.count_nonzero(present))
     if not model.languages:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts)

@@ -61,8 +61,6 @@ TITLE = r"(?i:mr|mrs|ms|miss|dr|prof|herr|frau|monsieur|madame|señor|señora)\b
 NAME = re.compile(rf"(?P<title>\b{TITLE}\.? (?:[{CAPITAL}]\. ?)*)?(?<![^\W\d_])(?!{TITLE})(?P<word>{NAME_WORD})")
 # What may stand between two words of one name.
 NAME_GAP = re.compile(rf" (?:[{CAPITAL}]\.? ?)*")
-# Words outside the lists of given names that one name may have.
-MOST_SURNAMES = 3
 NAME_HINT = re.compile(rf"[^\W\d_]\.? {NAME_WORD}")
 
 
@@ -175,18 +173,13 @@ class Surrogates:
     def _names(self, text: str) -> list[tuple[int, int, str]]:
         """Spans of names: the capitalised words from a title or a listed given name on."""
         names: list[tuple[bool, list[re.Match]]] = []
-        end, unlisted = -1, MOST_SURNAMES
+        end, inside = -1, False
         for found in NAME.finditer(text):
             listed = any(part in self.list_of for part in re.split("[-'’]", found["word"].lower()))
-            follows = unlisted < MOST_SURNAMES and not found["title"] and NAME_GAP.fullmatch(text, end, found.start("word"))
-            if follows:
+            if inside and not found["title"] and NAME_GAP.fullmatch(text, end, found.start("word")):
                 names[-1][1].append(found)
-            elif found["title"] or listed:
+            elif inside := bool(found["title"] or listed):
                 names.append((bool(found["title"]), [found]))
-                unlisted = 0
-            else:
-                unlisted = MOST_SURNAMES
-            unlisted += not listed
             end = found.end()
         # A given name alone tells nobody.
         words = [word for titled, name in names if titled or len(name) > 1 for word in name]

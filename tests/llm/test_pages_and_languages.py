@@ -132,3 +132,19 @@ def test_without_labels_no_language_is_known(spark):
     model = language.train(docs)
     assert model.languages == ()
     assert [r.lang_pred for r in language.with_language(docs, model).collect()] == ["und"]
+
+
+def test_languages_in_many_scripts(spark):
+    """Ten invented languages, each with twenty letters of its own script; one has only long texts."""
+    firsts = {"latin": 0x61, "greek": 0x3B1, "cyrillic": 0x430, "hebrew": 0x5D0, "arabic": 0x628, "hindi": 0x915, "thai": 0xE01, "korean": 0xAC00, "chinese": 0x4E00, "kana": 0x3042}
+    rng = random.Random(8)
+    rows = []
+    for i in range(1000):
+        name = rng.choice(sorted(firsts))
+        length = 5000 if name == "thai" else rng.randint(5, 60)
+        rows.append((i, " ".join("".join(chr(firsts[name] + rng.randrange(20)) for _ in range(5)) for _ in range(length)), name))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where(~language.held_out(F.col("doc_id"))), texts_per_language=40)
+    found = language.with_language(docs.where(language.held_out(F.col("doc_id"))), model).collect()
+    assert model.languages == tuple(sorted(firsts))
+    assert sum(r.lang == r.lang_pred for r in found) >= 0.95 * len(found) > 100

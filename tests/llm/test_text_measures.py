@@ -139,3 +139,17 @@ def test_quoted_parts_and_short_items_are_found(spark):
     found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.item_id): (r.start, r.agreeing_tokens) for r in found.collect()}
     assert got == {(1, 1): (-99, 100), (2, 2): (1, 3), (3, 3): (1, 1), (4, 4): (0, 15)}
+
+
+def test_one_word_repeated_through_document_and_item(spark):
+    docs = spark.createDataFrame([(1, "word " * 20_000, ""), (2, "other " * 30, "")], DOCS)
+    found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame([(7, "word " * 100)], "item_id long, text string"))
+    assert [(r.doc_id, r.start, r.agreeing_tokens) for r in found.collect()] == [(1, 0, 100)]
+
+
+def test_quoted_part_with_changed_words(spark):
+    item = [f"w{i}" for i in range(300)]
+    quote = ["changed" if i % 10 == 5 else word for i, word in enumerate(item[100:200])]
+    docs = spark.createDataFrame([(1, " ".join(["before"] * 50 + quote + ["after"] * 50), ""), (2, " ".join(item[i] for i in range(0, 300, 3)), "")], DOCS)
+    found = decontaminate.benchmark_overlaps(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.start, r.agreeing_tokens) for r in found.collect()] == [(1, -50, 90)]
