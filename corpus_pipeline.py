@@ -21,7 +21,8 @@ DOCUMENT = "__document"
 
 
 def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias(DOCUMENT)
+    # Rows without an id come after all others, so that they are never kept in place of a known one.
+    return F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("content")).alias(DOCUMENT)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

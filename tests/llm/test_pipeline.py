@@ -45,3 +45,9 @@ def test_stages_take_empty_tables(spark, data_dir):
     docs = spark.createDataFrame([], COLUMNS)
     for _, apply in corpus_pipeline.STAGES:
         assert apply(spark, docs, data_dir).collect() == []
+
+
+def test_a_copy_with_an_id_is_kept(spark, data_dir):
+    rows = [(i, "the same text of several words in three rows", "en", "s", 1, 1.0, None, None) for i in (None, 9, 12)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, COLUMNS), data_dir)
+    assert [r.doc_id for r in kept.collect()] == [9]
