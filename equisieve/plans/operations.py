@@ -201,15 +201,17 @@ def backfill_plan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("market", "symbol", "requested_start", "requested_end", "start_date", "end_date", F.col("reason").alias("reasons"))
 
 
-def fetch_results(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, bars: DataFrame | None = None) -> DataFrame:
-    """One status row per watchlist instrument for a run: served provider, outcome, error, latest bar.
+def fetch_results(
+    spark: SparkSession, data_dir: str, run_id: str = RUN_ID, bars: DataFrame | None = None, universe: DataFrame | None = None,
+) -> DataFrame:
+    """One status row per instrument of ``universe`` (the watchlist when None) for a run: served provider, outcome, error, latest bar.
 
     Status precedence: success, failed, skipped (unroutable), assigned (routed,
     not attempted), pending. The error is the last one logged, even when a
     fallback later succeeded. ``bars`` are the stored daily bars to report
     from (derived from the landed rows when None).
     """
-    universe = instruments(load(spark, data_dir, "watchlist"))
+    universe = instruments(load(spark, data_dir, "watchlist")) if universe is None else universe
     routes = load(spark, data_dir, "provider_routes")
     resolved = with_store_symbol(RT.resolve_routes(universe, routes))
     log = AT.failover_log(load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id))

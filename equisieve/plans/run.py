@@ -17,7 +17,7 @@ from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import daily_bars, load
 from equisieve.plans.history import FRESHNESS_SQL, SYNC_HISTORY_FROM_LANDING_SQL, stored_daily_bars, sync_landed_bars
 from equisieve.plans.markets import AS_OF, MA7_BETWEEN_30_AND_50
-from equisieve.plans.operations import fetch_results
+from equisieve.plans.operations import RUN_ID, fetch_results
 from equisieve.plans.research import LATEST_FEATURES_SQL, TOP_CANDIDATES_SQL
 from equisieve.plans.universe import ROUTE_PROVIDERS_SQL, ROUTE_REJECTIONS_SQL, universe_from_sources
 from equisieve.session import ensure_utc, new_run_dir, stage
@@ -41,7 +41,7 @@ def research_candidates(
 
 def daily_screening_run(
     spark: SparkSession, data_dir: str, store: str | None = None, run_dir: str | None = None, source: str = "watchlist",
-    forecasts: bool = False,
+    forecasts: bool = False, run_id: str = RUN_ID,
 ) -> DataFrame:
     """One whole run: route the watchlist, sync the landed bars into the history store, tag
     quality, compute features, filter, score, write the run's report tables and return the
@@ -51,7 +51,8 @@ def daily_screening_run(
     ``run_dir`` receives the report tables: candidates, quality summary, flag
     counts, freshness, routing rejections and fetch results. ``source`` picks
     the universe: the watchlist or a named spec or screen list; ``forecasts``
-    switches the return forecast on.
+    switches the return forecast on. Fetch results are those of this universe
+    and of the attempts logged under ``run_id``.
     """
     ensure_utc(spark)
     store = store or new_run_dir(spark, "run_history")
@@ -71,7 +72,7 @@ def daily_screening_run(
         "quality_flag_counts": (Q.flag_counts(tagged), "json"),
         "freshness": (C.freshness(bars, REFERENCE_DATE), "json"),
         "route_rejections": (RT.route_rejections(universe, routes), "json"),
-        "fetch_results": (fetch_results(spark, data_dir, bars=stored_daily_bars(spark, store)), "csv"),
+        "fetch_results": (fetch_results(spark, data_dir, run_id, stored_daily_bars(spark, store), universe), "csv"),
     }, run_dir, listing=False)
     return spark.read.parquet(f"{run_dir}/candidates").select(*columns)
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_over
 from equisieve.plans import history, markets, operations, research, run, universe
-from equisieve.plans.common import FEATURES_CTES
+from equisieve.plans.common import FEATURES_CTES, daily_bars
+from equisieve.plans.run_screening import run_candidates
 
 
 @pytest.fixture(scope="module")
@@ -120,8 +122,21 @@ def test_universe_from_a_named_list(spark, odd):
     kept = codes.where((F.col("list_name") == screen) & F.col("code").isNotNull() & (F.trim("code") != ""))
     assert len(hits) == kept.select(F.upper(F.trim("code"))).distinct().count()
     assert all(r["tags"] == "screen" for r in hits)
-    ran = run.daily_screening_run(spark, odd, source=screen).collect()
+    reports = tempfile.mkdtemp(prefix="equisieve-reports-")
+    ran = run.daily_screening_run(spark, odd, source=screen, run_dir=reports).collect()
     assert len(ran) <= 20
+    # The run reports on its own instruments, not on the watchlist.
+    reported = {(r.symbol, r.market) for r in spark.read.option("header", True).csv(f"{reports}/fetch_results").collect()}
+    assert reported == {(r["symbol"], r["market"]) for r in hits if r["market"]}
+
+
+def test_runs_are_screened_apart(spark, odd):
+    """A run's picks stay the same when other runs deliver bars of the same instruments."""
+    bars = daily_bars(spark, odd).where("market = 'HK'").withColumn("origin", F.lit("stored"))
+    first = bars.where("day < '2025-06-01'").withColumn("run_id", F.lit("first"))
+    second = bars.withColumn("run_id", F.lit("second"))
+    picks = lambda rows, name: sorted(tuple(r) for r in run_candidates(rows).where(F.col("run_id") == name).collect())
+    assert picks(first.unionByName(second), "first") == picks(first, "first") != []
 
 
 def test_score_weights_override_key_by_key(spark):
