@@ -39,11 +39,14 @@ def _coverage_rows(agg: DataFrame, dataset: str = "history_bars", timeframe: str
     )
 
 
-def coverage(bars: DataFrame) -> DataFrame:
-    """One row per series: first and last day, bar count, source of the last bar, gap flag."""
+def coverage(bars: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per series: first and last day, bar count, source of the last bar, gap flag.
+
+    ``extra`` aggregate columns are computed in the same pass and kept.
+    """
     return _coverage_rows(bars.groupBy(*SERIES).agg(
         F.min("day").alias("min_date"), F.max("day").alias("max_date"), F.count("*").alias("row_count"),
-        F.max_by("source", "day").alias("provider"),
+        F.max_by("source", "day").alias("provider"), *extra,
     ))
 
 
@@ -67,10 +70,10 @@ def merged_coverage(parts: DataFrame) -> DataFrame:
     ))
 
 
-def refreshed_coverage(old: DataFrame, parts: DataFrame, touched: DataFrame) -> DataFrame:
-    """``old`` with the rows of the ``touched`` series put together anew from all their ``parts``."""
+def refreshed_coverage(old: DataFrame, bars: DataFrame, touched: DataFrame) -> DataFrame:
+    """``old`` with the rows of the ``touched`` series made anew from all their ``bars``."""
     series = touched.select(*SERIES).distinct()
-    fresh = merged_coverage(parts.join(series, SERIES, "left_semi"))
+    fresh = coverage(bars.join(series, SERIES, "left_semi"), extra=(F.max("landed_at").alias("last_synced_at"),))
     return old.join(series, SERIES, "left_anti").unionByName(fresh.select(*old.columns))
 
 

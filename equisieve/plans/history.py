@@ -16,7 +16,7 @@ from equisieve.operators import coverage as C
 from equisieve.operators.universe import instruments
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, load, nan_null_sql
 from equisieve.plans.universe import UNIVERSE_SQL_CTE, ticker_sql
-from equisieve.session import ensure_utc, new_run_dir, stage
+from equisieve.session import ensure_utc, new_run_dir
 from equisieve.sources import store as S
 from equisieve.sources.coverage import upsert_with_coverage
 
@@ -151,14 +151,10 @@ def refresh_coverage_after_batch(spark: SparkSession, data_dir: str, cutoff: str
     vendor = load(spark, data_dir, "vendor_bars")
     cut = F.lit(cutoff).cast("timestamp")
     store = new_run_dir(spark, "coverage")
-    parts = stage(C.monthly_coverage(B.landed_daily_bars(vendor.where(F.col("landed_at") < cut))), "coverage-parts")
-    S.write_coverage(C.merged_coverage(parts), store)
-    # The batch makes only its own series' months out of date.
-    rows = B.usable_daily_rows(vendor).withColumn("_month", F.trunc("day", "month"))
-    months = rows.where(F.col("landed_at") >= cut).select("symbol", "_month").distinct()
-    fresh = stage(C.monthly_coverage(B.daily_bars_of(rows.join(months, ["symbol", "_month"], "left_semi"))), "coverage-parts")
-    parts = parts.join(fresh, ["market", "symbol", "year", "month"], "left_anti").unionByName(fresh)
-    S.write_coverage(C.refreshed_coverage(S.read_coverage(spark, store), parts, fresh), store)
+    early = B.landed_daily_bars(vendor.where(F.col("landed_at") < cut))
+    S.write_coverage(C.coverage(early, extra=(F.max("landed_at").alias("last_synced_at"),)), store)
+    touched = B.usable_daily_rows(vendor.where(F.col("landed_at") >= cut)).select(market_from_ticker(F.col("symbol")).alias("market"), "symbol")
+    S.write_coverage(C.refreshed_coverage(S.read_coverage(spark, store), B.landed_daily_bars(vendor), touched), store)
     return S.read_coverage(spark, store).select(
         "market", "symbol", "min_date", "max_date", "row_count", "has_gaps", "last_synced_at"
     )

@@ -1,7 +1,7 @@
 """Upkeep of the stored coverage table, from one small part per series and month.
 
 A sync changes few months of long histories. Only those months' bars are read again; their parts
-replace the old ones, and each touched series' coverage row is put together from all its parts.
+replace the old ones, and coverage is put together from all parts, some twenty times fewer than bars.
 """
 
 from __future__ import annotations
@@ -25,21 +25,10 @@ def refresh_stored_coverage(spark: SparkSession, store: str, touched: list[tuple
     Running this again changes nothing.
     """
     path, bars = f"{store}/coverage_parts", S.read_bars(spark, store).withColumn("day", F.to_date("ts_utc"))
-    if not (S.recover_table(spark, path) and S.recover_table(spark, f"{store}/coverage")):
-        S.replace_table(_one_file_per_month(C.monthly_coverage(bars)), path, partition_by=S.PARTITIONS)
-        S.write_coverage(C.merged_coverage(_parts(spark, store)), store)
-        return
-    changed = S.in_partitions(touched)
-    fresh = _one_file_per_month(C.monthly_coverage(bars.where(changed)))
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*S.PARTITIONS).parquet(path)
-    parts = _parts(spark, store)
-    S.write_coverage(C.refreshed_coverage(S.read_coverage(spark, store), parts, parts.where(changed)), store)
-
-
-def _parts(spark: SparkSession, store: str) -> DataFrame:
-    schema = C.monthly_coverage(S.read_bars(spark, store).withColumn("day", F.to_date("ts_utc"))).schema
-    return spark.read.schema(schema).parquet(f"{store}/coverage_parts")
-
-
-def _one_file_per_month(parts: DataFrame) -> DataFrame:
-    return parts.repartition(*S.PARTITIONS)
+    if S.recover_table(spark, path):
+        changed = F.coalesce(S.in_partitions(touched), F.lit(False))
+        parts = spark.read.parquet(path).where(~changed).unionByName(C.monthly_coverage(bars.where(changed)))
+    else:
+        parts = C.monthly_coverage(bars)
+    S.replace_table(parts, path)
+    S.write_coverage(C.merged_coverage(spark.read.parquet(path)), store)
