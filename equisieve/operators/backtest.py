@@ -3,7 +3,7 @@ and what prices did next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisieve.operators import features as feat
@@ -59,3 +59,45 @@ def forecast_errors(bars: DataFrame, horizon: int = 5) -> DataFrame:
         F.count("*").alias("cases"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"),
         F.avg(F.abs("actual")).alias("naive_abs_error"), F.avg(hit.cast("double")).alias("hit_rate"),
     )
+
+
+# What the score is made of, and what could be.
+FACTORS = ("ret_1d", "sma_3_gap", "volatility_3", "volume", "forecast_return_5d")
+
+
+def daily_rank_correlations(bars: DataFrame, factors: tuple[str, ...] = FACTORS, horizon: int = 5) -> DataFrame:
+    """Per market, day and factor, how well the factor ordered the series by their next returns.
+
+    ``ic`` is the correlation of both ranks over the ``cases`` series with a bar that day, a
+    factor and a return over the next ``horizon`` bars; a day on which either doesn't vary has no
+    row. Ranks are counted in halves around their mean, as whole numbers, so their sums are exact
+    whatever the order of the rows. A market's rows of one day and factor are sorted by one task.
+    """
+    rows = forecasts_at_every_bar(feat.with_features(bars), horizon=horizon).withColumn("_next", feat.forward_return(horizon))
+    each = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.round(F.col(f).cast("double"), RETURN_DECIMALS).alias("value")) for f in factors
+    ]))
+    cases = rows.select("market", "day", F.round("_next", RETURN_DECIMALS).alias("_next"), each.alias("_f")).select(
+        "market", "day", "_f.factor", "_f.value", "_next"
+    ).where("value IS NOT NULL AND _next IS NOT NULL")
+    group = Window.partitionBy("market", "day", "factor")
+
+    def centred_rank(column: str) -> Column:
+        ordered = group.orderBy(column)
+        return F.rank().over(ordered) - 1 + F.count("*").over(ordered) - F.count("*").over(group)
+
+    ranked = cases.select("market", "day", "factor", centred_rank("value").alias("a"), centred_rank("_next").alias("b"))
+    sums = ranked.groupBy("market", "day", "factor").agg(
+        F.count("*").alias("cases"), F.sum(F.col("a") * F.col("b")).cast("double").alias("ab"),
+        F.sum(F.col("a") * F.col("a")).cast("double").alias("aa"), F.sum(F.col("b") * F.col("b")).cast("double").alias("bb"),
+    )
+    ic = F.round(F.col("ab") / (F.sqrt("aa") * F.sqrt("bb")), RETURN_DECIMALS)
+    return sums.where("aa > 0 AND bb > 0").select("market", "day", "factor", "cases", ic.alias("ic"))
+
+
+def monthly_evidence(correlations: DataFrame) -> DataFrame:
+    """Per market, month and factor, the mean of the days' rank correlations and the share above 0."""
+    return correlations.groupBy("market", F.trunc("day", "month").alias("month"), "factor").agg(
+        F.count("*").alias("days"), F.sum("cases").alias("cases"), F.round(F.avg("ic"), 9).alias("mean_ic"),
+        F.avg((F.col("ic") > 0).cast("double")).alias("positive_share"),
+    )

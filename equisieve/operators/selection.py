@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisieve.functions.markets import default_currency
@@ -51,20 +53,30 @@ def with_forecast(features: DataFrame, forecasts: DataFrame | None) -> DataFrame
     return features.join(forecasts.select("market", "symbol", "forecast_return_5d"), ["market", "symbol"], "left")
 
 
-def hard_filters(candidates: DataFrame, rules: HardFilters = HardFilters()) -> DataFrame:
-    """Keep rows passing every configured threshold; null close or volume fails."""
-    cond = F.lit(True)
+def filter_checks(rules: HardFilters = HardFilters(), with_forecast: bool = True) -> dict[str, Column]:
+    """Every configured threshold by the name of what it looks at, in the order they are applied.
+
+    Each is a condition that is never null: a null close or volume fails, a null volatility or
+    forecast counts as 0.
+    """
+    checks = {}
     if rules.market_whitelist:
-        cond = cond & F.col("market").isin(list(rules.market_whitelist))
+        checks["market"] = F.coalesce(F.col("market").isin(list(rules.market_whitelist)), F.lit(False))
     if rules.min_close is not None:
-        cond = cond & F.coalesce(F.col("close") >= rules.min_close, F.lit(False))
+        checks["close"] = F.coalesce(F.col("close") >= rules.min_close, F.lit(False))
     if rules.min_volume is not None:
-        cond = cond & F.coalesce(F.col("volume") >= rules.min_volume, F.lit(False))
+        checks["volume"] = F.coalesce(F.col("volume") >= rules.min_volume, F.lit(False))
     if rules.max_volatility_3 is not None:
-        cond = cond & (F.coalesce(F.col("volatility_3"), F.lit(0.0)) <= rules.max_volatility_3)
-    if rules.min_forecast_return_5d is not None and "forecast_return_5d" in candidates.columns:
-        cond = cond & (F.coalesce(F.col("forecast_return_5d"), F.lit(0.0)) >= rules.min_forecast_return_5d)
-    return candidates.where(cond)
+        checks["volatility"] = F.coalesce(F.col("volatility_3"), F.lit(0.0)) <= rules.max_volatility_3
+    if rules.min_forecast_return_5d is not None and with_forecast:
+        checks["forecast"] = F.coalesce(F.col("forecast_return_5d"), F.lit(0.0)) >= rules.min_forecast_return_5d
+    return checks
+
+
+def hard_filters(candidates: DataFrame, rules: HardFilters = HardFilters()) -> DataFrame:
+    """Keep rows passing every configured threshold; null close or volume fails."""
+    checks = filter_checks(rules, "forecast_return_5d" in candidates.columns)
+    return candidates.where(reduce(and_, checks.values(), F.lit(True)))
 
 
 def composite_score(candidates: DataFrame, weights: dict | None = None, within: list[str] | None = None) -> DataFrame:
@@ -142,3 +154,32 @@ def portfolio_constraints(scored: DataFrame, constraints: Constraints = Constrai
         rows = rows.where(F.col("_pos") <= max([limit, *caps.values()]))
         rows = rows.where(cap.isNull() | (F.col("_pos") <= cap)).drop("_pos")
     return rank_top(rows, top_n)
+
+
+def screening_outcomes(routed: DataFrame, features: DataFrame, rules: HardFilters = HardFilters(), weights: dict | None = None, top_n: int = 20) -> DataFrame:
+    """How far each instrument gets in the screening, and what stops it.
+
+    ``routed`` holds instruments with the ``ticker`` of their series and the ``reason`` why no
+    provider serves them, null for routed ones; ``features`` the latest row of every series.
+    ``outcome`` is the first that applies: ``unrouted``, ``no_bars``, the name of the first filter
+    that the series fails, ``not_in_top`` or ``picked``. ``position`` is the place among all
+    passing series, whether or not an instrument asks for them.
+    """
+    latest = stage(with_forecast(features, None), "screened-features")
+    scored = composite_score(hard_filters(latest, rules), weights).select(
+        "market", "symbol", F.round("score", SCORE_DECIMALS).alias("score")
+    )
+    places = global_row_number(scored, [F.col("score").desc(), F.col("market"), F.col("symbol")], "position")
+    failed = F.coalesce(*[F.when(~passes, F.lit(name)) for name, passes in filter_checks(rules).items()], F.lit(None).cast("string"))
+    series = latest.withColumn("_failed", failed).join(places.select("market", "symbol", "position"), ["market", "symbol"], "left")
+    series = series.select("market", F.col("symbol").alias("ticker"), "day", "close", "volume", "volatility_3", "_failed", "position")
+    outcome = (
+        F.when(F.col("reason").isNotNull(), "unrouted")
+        .when(F.col("day").isNull(), "no_bars")
+        .when(F.col("_failed").isNotNull(), F.col("_failed"))
+        .otherwise(F.when(F.col("position") <= max(top_n, 1), "picked").otherwise("not_in_top"))
+    )
+    return routed.join(series, ["market", "ticker"], "left").withColumn("outcome", outcome).select(
+        "symbol", "market", "ticker", "day", "close", "volume", "volatility_3", "outcome", "reason",
+        F.when(F.col("outcome").isin("not_in_top", "picked"), F.col("position").cast("long")).alias("position"),
+    )

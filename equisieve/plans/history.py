@@ -13,6 +13,7 @@ from equisieve.functions.symbols import to_suffix_ticker
 from equisieve.functions.text import upper_strip
 from equisieve.operators import bars as B
 from equisieve.operators import coverage as C
+from equisieve.operators import versions as V
 from equisieve.operators.universe import instruments
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, load, nan_null_sql
 from equisieve.plans.universe import UNIVERSE_SQL_CTE, ticker_sql
@@ -186,6 +187,11 @@ def universe_bars(spark: SparkSession, data_dir: str, start: str = GAP_START, en
 
 
 
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every landed daily bar, with the time during which the history showed it."""
+    return V.bar_versions(load(spark, data_dir, "vendor_bars"))
+
+
 # DuckDB statements of what the history queries return, used by the tests.
 # Weekday counts here enumerate the calendar, independently of the closed
 # form the Spark plans use.
@@ -357,3 +363,19 @@ UNIVERSE_BARS_SQL = f"""WITH {DAILY_BARS_CTES}, {UNIVERSE_SQL_CTE},
 tickers AS (SELECT DISTINCT market, {ticker_sql('symbol', 'market')} AS ticker FROM universe)
 SELECT market, symbol, ts_utc, close, volume, source FROM bars
 WHERE day BETWEEN DATE '{GAP_START}' AND DATE '{GAP_END}' AND (market, symbol) IN (SELECT market, ticker FROM tickers)"""
+
+BAR_VERSIONS_SQL = f"""WITH {DAILY_BARS_CTES},
+landings AS (
+  SELECT {MARKET_OF_SYMBOL_SQL} AS market, symbol, CAST(day AS TIMESTAMP) AS ts_utc, landed_utc,
+         {nan_null_sql('open')} AS open, {nan_null_sql('high')} AS high, {nan_null_sql('low')} AS low,
+         {nan_null_sql('close')} AS close, CAST(volume AS DOUBLE) AS volume, {nan_null_sql('turnover')} AS turnover, source
+  FROM usable QUALIFY row_number() OVER (PARTITION BY symbol, day, landed_utc ORDER BY batch_id DESC) = 1
+),
+shown AS (SELECT *, {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 't': turnover, 's': source}} AS shows FROM landings),
+changes AS (
+  SELECT * FROM shown
+  QUALIFY shows IS DISTINCT FROM lag(shows) OVER (PARTITION BY symbol, ts_utc ORDER BY landed_utc)
+)
+SELECT market, symbol, ts_utc, CAST(row_number() OVER bar AS INTEGER) AS version, landed_utc AS valid_from,
+       lead(landed_utc) OVER bar AS valid_to, open, high, low, close, volume, turnover, source
+FROM changes WINDOW bar AS (PARTITION BY symbol, ts_utc ORDER BY landed_utc)"""

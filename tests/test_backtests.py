@@ -78,3 +78,17 @@ def test_reports_count_from_their_own_date(spark):
     assert [f[0] for f in found] == [None, 1.0, 1.0, 2.0, None, None, 3.0]
     assert [f[1] for f in found] == [None, None, None, None, 0.5, 0.5, 0.5]
     assert _as_of(spark, [], [d(4)]) == [(None, None, 1.0)]
+
+
+def test_rank_correlation_of_a_day(spark):
+    """Volume orders four series as their next returns do, apart from one swap and one tie."""
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [
+        ("US", s, day(n), 100.0 if n < 6 else 100.0 + gain, float(volume))
+        for s, volume, gain in [("A", 1, 1.0), ("B", 3, 2.0), ("C", 2, 3.0), ("D", 4, 4.0), ("E", 4, 4.0)] for n in range(1, 7)
+    ]
+    bars = spark.createDataFrame(rows, "market string, symbol string, day date, close double, volume double")
+    found = backtest.daily_rank_correlations(bars).collect()
+    # Ranks 1, 3, 2, 4.5, 4.5 against 1, 2, 3, 4.5, 4.5. No other factor varies on the first day.
+    assert [(r.day, r.factor, r.cases, r.ic) for r in found] == [(day(1), "volume", 5, pytest.approx(8.5 / 9.5, abs=1e-10))]
+    assert backtest.monthly_evidence(backtest.daily_rank_correlations(bars.limit(0))).count() == 0
