@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisieve.functions.calendar import weekdays_between
+from equisieve.operators import attempts as AT
 from equisieve.operators import coverage as C
+from equisieve.operators.bars import landed_daily_bars
 from equisieve.operators.forecast import forecast_returns
 from equisieve.operators import features as FE
 from equisieve.operators import quality as Q
@@ -51,18 +53,24 @@ def daily_screening_run(
     ``run_dir`` receives the report tables: candidates, quality summary, flag
     counts, freshness, routing rejections and fetch results. ``source`` picks
     the universe: the watchlist or a named spec or screen list; ``forecasts``
-    switches the return forecast on. Fetch results are those of this universe
-    and of the attempts logged under ``run_id``.
+    switches the return forecast on. Research sees the history with the days that the
+    run fetched itself as the provider that served it delivered them, after failover. Fetch
+    results are those of this universe and of the attempts logged under ``run_id``.
     """
     ensure_utc(spark)
     store = store or new_run_dir(spark, "run_history")
     run_dir = run_dir or new_run_dir(spark, "run_reports")
-    sync_landed_bars(spark, load(spark, data_dir, "vendor_bars"), store)
+    landed = load(spark, data_dir, "vendor_bars")
+    sync_landed_bars(spark, landed, store)
     universe = universe_from_sources(spark, data_dir, source).select("symbol", "market").where(F.col("market").isNotNull()).distinct()
     routes = load(spark, data_dir, "provider_routes")
     routed = RT.route_providers(universe, routes)
     keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
-    bars = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
+    stored = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
+    log = AT.failover_log(load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id))
+    delivered = AT.delivered_bars(log, landed_daily_bars(landed, per_source=True), stored)
+    # The tags, features and reports below all start from these bars.
+    bars = stage(AT.with_fetched_bars(stored, delivered), "run-bars")
     columns = ["rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day"]
     top = research_candidates(bars, forecasts=forecasts).select(*columns)
     tagged = Q.tag_quality(bars)

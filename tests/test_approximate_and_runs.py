@@ -3,6 +3,7 @@ within their stated error, and whole-run jobs checked for the properties they pr
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -178,3 +179,33 @@ def test_daily_run_with_forecasts(spark, odd):
     out = run.daily_screening_run(spark, odd, forecasts=True).orderBy("rank").collect()
     assert len(out) <= 20 and all(r["forecast_return_5d"] is None or r["forecast_return_5d"] >= -0.05 for r in out)
     assert any(r["forecast_return_5d"] not in (None, 0.0) for r in out) or not out
+
+
+def test_daily_run_uses_the_bars_it_fetched(spark, odd, tmp_path):
+    """The second provider serves the run; a third landed later, so the store shows other prices."""
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    landed = [
+        (f"{source}-{day}", source, "HK.00700", f"2024-01-{day:02}", "1D", at(20, hour), close, close, close, close, 10**6, 1.0)
+        for source, hour, close in [("webquotes", 1, 50.0), ("us_files", 2, 90.0)] for day in (2, 3, 4)
+    ]
+    attempt = "attempt_id bigint, run_id string, market string, symbol string, provider string, position int, rows_fetched bigint, "
+    attempt += "window_start date, window_end date, started_at timestamp, finished_at timestamp, error_type string, error_message string"
+    window = (dt.date(2024, 1, 4), dt.date(2024, 1, 4), at(20), at(20))
+    tables = {
+        "vendor_bars": spark.createDataFrame(landed, "batch_id string, source string, code string, time_key string, timeframe string, "
+            "landed_at timestamp, open double, high double, low double, close double, volume bigint, turnover double"),
+        "fetch_attempts": spark.createDataFrame([
+            (1, "r", "HK", "0700.HK", "brokergw", 1, 0, *window, "Timeout", "timeout"), (2, "r", "HK", "0700.HK", "webquotes", 2, 2, *window, None, None),
+        ], attempt),
+        "watchlist": spark.createDataFrame([("0700.HK", "HK", "HKD", None)], "symbol string, market string, currency string, tags string"),
+        "provider_routes": spark.createDataFrame(
+            [("HK", "history_bars", 1, "webquotes", "web", True, None, None)],
+            "market string, dataset string, position int, provider string, kind string, enabled boolean, allowed_markets array<string>, datasets array<string>"),
+        "quote_snaps": spark.read.parquet(f"{odd}/quote_snaps.parquet").limit(0),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    close = {name: run.daily_screening_run(spark, str(tmp_path), run_id=name).first() for name in ("r", "other")}
+    assert {name: row["close"] for name, row in close.items()} == {"r": 50.0, "other": 90.0}
+    # The day before the run's window stays as stored.
+    assert close["r"]["ret_1d"] == pytest.approx(50 / 90 - 1)
