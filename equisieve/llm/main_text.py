@@ -76,6 +76,9 @@ class PageTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        # The open elements below the root, and where those of each tag stand among them.
+        self.path: list[Element] = []
+        self.places: dict[str, list[int]] = {}
         self.in_head = False
         self.furniture: list[Element] = []
         self.articles: list[Element] = []
@@ -86,7 +89,7 @@ class PageTree(HTMLParser):
         told = {name: value or "" for name, value in attrs}
         hint = " ".join(told.get(name, "") for name in ("class", "id", "role"))
         hidden = "hidden" in told or told.get("aria-hidden") == "true" or "display:none" in told.get("style", "").replace(" ", "")
-        heading = tag == "header" and self._inside("article")
+        heading = tag == "header" and "article" in self.places
         if tag in ENDS_P:
             self._end_open("p", BOUNDS)
         for other in CLOSED_BY.get(tag, ()):
@@ -105,6 +108,8 @@ class PageTree(HTMLParser):
                 self.furniture.append(element)
         if tag not in VOID:
             self.at = element
+            self.places.setdefault(tag, []).append(len(self.path))
+            self.path.append(element)
             self.in_head = self.in_head or tag == "head"
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,23 +151,23 @@ class PageTree(HTMLParser):
                 # An empty inline element leaves the text around it in one block.
                 element.tag, element.parts = "span", []
 
-    def _inside(self, tag: str) -> bool:
-        at = self.at
-        while at and at.tag != tag:
-            at = at.parent
-        return at is not None
-
     def _end_open(self, tag: str, within: frozenset[str]) -> bool:
-        """Close the nearest open ``tag`` unless an element of ``within`` lies between; whether it did."""
-        at = self.at
-        while at.parent:
-            if at.tag == tag:
-                self.at = at.parent
-                return True
-            if at.tag in within:
-                return False
-            at = at.parent
-        return False
+        """Close the nearest open ``tag`` unless an element of ``within`` lies between; whether it did.
+
+        Takes no longer on deep pages, however many end tags match nothing.
+        """
+        if tag not in self.places:
+            return False
+        place = self.places[tag][-1]
+        if any(self.places[other][-1] > place for other in self.places.keys() & within):
+            return False
+        self.at = self.path[place].parent
+        while len(self.path) > place:
+            closed = self.path.pop().tag
+            self.places[closed].pop()
+            if not self.places[closed]:
+                del self.places[closed]
+        return True
 
 
 def points_of(text: str, linked: int) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,13 @@ def test_layout_around_the_article_is_no_furniture(page):
     assert main_text(page.format(text="<p>One, two<p>Three, four")) == "One, two\nThree, four"
 
 
+@pytest.mark.parametrize("before", ["", "<i><div>", "<ul><li>"])
+def test_end_tags_that_match_nothing_cost_little(before):
+    began = time.process_time()
+    assert main_text(before + "<b>x</i>" * 20_000) == "x" * 20_000
+    assert time.process_time() - began < 5
+
+
 def test_odd_pages_have_a_text(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
     assert main_text("no markup") == "no markup"
