@@ -31,6 +31,8 @@ SIDE = SPAN // 2
 # Bytes of pieces that a task gathers before it packs them, as larger packs shrink better.
 PACK_BYTES = 32_000_000
 MIX_A, MIX_B, MIX_C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+# Bytes of text for each group of anchors, which one task indexes at a time.
+GROUP_BYTES = 16_000_000
 # Symbol before the first of a piece.
 NONE = 256
 
@@ -202,18 +204,24 @@ def repeated_spans(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"owner": owner[row], "content": content[row], "low": start[row] + low, "high": start[row] + high + LEAST - 1})
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups_per_partition: int = 4) -> DataFrame:
+def group_count(text_bytes: int, partitions: int, group_bytes: int = GROUP_BYTES) -> int:
+    """Groups to deal anchors to: a few for each partition, and more for larger inputs, so that groups keep their size."""
+    return max(4 * partitions, -(-text_bytes // group_bytes))
+
+
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove every byte that lies in a passage of 50 bytes which a document with a smaller id has too.
 
     Texts count as UTF-8 bytes, passages never cross documents, and all are judged on the input.
     Returns for every row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken removed
     stretches) and ``kept``, the bytes left. Null texts are empty. Rows with a null id, and rows
     with one id, do not count as smaller than each other; those with a null id stay whole.
-    Pieces are dealt to ``groups_per_partition`` groups for each shuffle partition.
+    Pieces are dealt to groups of anchors, at least one for each ``group_bytes`` of text.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = groups_per_partition * partitions
+    total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    groups = group_count(total, partitions, group_bytes)
     rows = docs.select(F.col(id_column).cast("long").alias("owner"), F.xxhash64(text_column).alias("content"), F.col(text_column).alias("whole"))
     # The column has a name of its own, or Spark would drop the alias in one of two uses and shuffle twice.
     named = rows.where("owner is not null")
