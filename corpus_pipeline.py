@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisieve.llm import bpe, decontaminate, jobs, language, simhash, surrogates
+from equisieve.llm import bpe, decontaminate, language, simhash, surrogates
 from equisieve.session import broadcast_if_small, stage
 from equisieve.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets in every text; ``n_chars`` follows the new text."""
-    found = surrogates.replace_personal_data(docs, jobs.SURROGATE_KEY, replaced_as="__replaced")
+    found = surrogates.replace_personal_data(docs, surrogates.session_key(spark), replaced_as="__replaced")
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*[f"`{c}`" for c in docs.columns])

@@ -90,13 +90,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-# Stand-ins of published results must use a secret of your own in its place.
-SURROGATE_KEY = "equisieve"
-
-
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal data and secrets replaced, and what stands where."""
-    found = surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), SURROGATE_KEY, keep=["doc_id"])
+    found = surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), surrogates.session_key(spark), keep=["doc_id"])
     return found.withColumn("n_replaced", F.size("replaced").cast("long"))
 
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,6 +227,19 @@ REPLACED = T.ArrayType(T.StructType([
 ]))
 
 
+# Spark hides settings with this ending in its logs.
+KEY_SETTING = "spark.equisieve.surrogates.secret"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The secret that the session names in ``spark.equisieve.surrogates.secret``.
+
+    Without the setting it is random, so that nobody can trace stand-ins back, and other runs give
+    other stand-ins. Set it where several runs must agree.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text", replaced_as: str = "replaced", keep: list[str] | None = None) -> DataFrame:
     """All rows of ``docs`` with personal data and secrets in the text replaced.
 
