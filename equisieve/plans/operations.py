@@ -13,7 +13,7 @@ from equisieve.operators import attempts as AT
 from equisieve.operators import coverage as C
 from equisieve.operators import quotes as QT
 from equisieve.operators import routing as RT
-from equisieve.operators.bars import landed_daily_bars
+from equisieve.operators.bars import landed_daily_bars, latest_landed
 from equisieve.operators.universe import instruments, with_store_symbol
 from equisieve.plans.common import DAILY_BARS_CTES, MARKET_OF_SYMBOL_SQL, daily_bars, iso_utc_sql, load, nan_null_sql
 from equisieve.plans.history import MERGED_WINDOWS_CTES
@@ -55,7 +55,8 @@ def source_failover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars every sync run delivers: the successful provider's, filled up from the stored history."""
     vendor_bars = load(spark, data_dir, "vendor_bars")
     log = AT.failover_log(load(spark, data_dir, "fetch_attempts"))
-    bars = AT.delivered_bars(log, landed_daily_bars(vendor_bars, per_source=True), landed_daily_bars(vendor_bars))
+    fetched = landed_daily_bars(vendor_bars, per_source=True)
+    bars = AT.delivered_bars(log, fetched, latest_landed(fetched, ["symbol", "day"]))
     return bars.select("run_id", "market", "symbol", "ts_utc", "open", "high", "low", "close", "volume", "turnover", "source", "origin")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from equisieve.operators.attempts import delivered_bars
-from equisieve.plans import run_screening
+from equisieve.plans import operations, run_screening
 
 BAR = "CAST(day AS TIMESTAMP) AS ts_utc, day, close AS open, close AS high, close AS low, close, 1D AS volume, CAST(NULL AS DOUBLE) AS turnover, source"
 
@@ -43,6 +43,14 @@ def _tables(spark, folder) -> dict:
         spark.sql(statement).write.parquet(f"{folder}/{name}.parquet")
 
 
+def test_failover_parses_the_landed_rows_once(spark, tmp_path):
+    _tables(spark, tmp_path)
+    out = operations.source_failover(spark, str(tmp_path))
+    assert [(r["close"], r["origin"]) for r in out.collect()] == [(9.0, "fetched")]
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final and "Broadcast" not in final
+
+
 def test_screening_of_runs_delivers_long_windows(spark, tmp_path):
     _tables(spark, tmp_path)
     assert [(r["run_id"], r["rank"], r["close"], r["origin"]) for r in run_screening.run_screening(spark, str(tmp_path)).collect()] == [("r", 1, 9.0, "fetched")]
