@@ -26,7 +26,8 @@ HISTORY_COLUMNS = [
 
 def parsed_vendor_rows(vendor_bars: DataFrame) -> DataFrame:
     """Landed rows with the parsed time (``ts``), the UTC day and the instrument added."""
-    ts = parse_iso_utc(F.col("time_key"))
+    # Spark copies a plain column's expression into every later filter on it; an exploded one is parsed once.
+    ts = F.explode(F.array(parse_iso_utc(F.col("time_key"))))
     return (
         vendor_bars.withColumn("ts", ts)
         .withColumn("day", F.to_date("ts"))

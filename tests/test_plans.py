@@ -82,3 +82,11 @@ def test_broadcast_only_within_the_row_limit(spark):
 
 def test_provider_latency_combines_map_side(spark, data_root):
     assert "partial_" in _plan(operations.provider_latency(spark, f"{data_root}/sf0.001"))
+
+
+def test_landed_times_are_parsed_once(spark):
+    """The parsed time is used by filters and columns alike; none of them parses the text again."""
+    from equisieve.operators.bars import quarantined_rows, usable_daily_rows
+    landed = spark.sql("SELECT 'b' AS batch_id, 'web' AS source, 'AB' AS code, '2026-02-16' AS time_key, '1D' AS timeframe, now() AS landed_at FROM range(3)")
+    for rows in (usable_daily_rows(landed), quarantined_rows(landed)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") <= 1
