@@ -58,13 +58,19 @@ def latest_landed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def landed_daily_bars(vendor_bars: DataFrame, per_source: bool = False) -> DataFrame:
+def landed_daily_bars(vendor_bars: DataFrame, per_source: bool = False, windows: DataFrame | None = None) -> DataFrame:
     """One bar per (market, symbol, day) from landed vendor replies, or one for each source.
 
     Keeps ``day``, ``landed_at`` and ``batch_id`` next to the history columns so
-    later steps can order and audit by arrival.
+    later steps can order and audit by arrival. ``windows`` (``symbol``, ``source``,
+    ``window_start``, ``window_end``) limits the bars of each source to those days; it
+    goes with ``per_source``.
     """
-    winners = latest_landed(usable_daily_rows(vendor_bars), ["symbol", "day", *["source"] * per_source])
+    rows = usable_daily_rows(vendor_bars)
+    if windows is not None:
+        asked = (rows["symbol"] == windows["symbol"]) & (rows["source"] == windows["source"])
+        rows = rows.join(windows, asked & rows["day"].between(windows["window_start"], windows["window_end"]), "left_semi")
+    winners = latest_landed(rows, ["symbol", "day", *["source"] * per_source])
     market = market_from_ticker(F.col("symbol"))
     return winners.select(
         market.alias("market"),

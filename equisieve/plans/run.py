@@ -67,8 +67,11 @@ def daily_screening_run(
     routed = RT.route_providers(universe, routes)
     keys = stage(with_store_symbol(routed).select("market", F.col("store_symbol").alias("symbol")).distinct(), "run-keys")
     stored = stored_daily_bars(spark, store).join(keys, ["market", "symbol"], "left_semi")
-    log = AT.failover_log(load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id))
-    delivered = AT.delivered_bars(log, landed_daily_bars(landed, per_source=True), stored)
+    log = stage(AT.failover_log(load(spark, data_dir, "fetch_attempts").where(F.col("run_id") == run_id)), "run-log")
+    # Of all that ever landed, only the days that the run's providers served are put in order again.
+    served = log.where("terminal AND status = 'success'").select("symbol", F.col("provider").alias("source"), "window_start", "window_end")
+    fetched = landed_daily_bars(landed, per_source=True, windows=served)
+    delivered = AT.delivered_bars(log, fetched, stored.join(log, ["market", "symbol"], "left_semi"))
     # The tags, features and reports below all start from these bars.
     bars = stage(AT.with_fetched_bars(stored, delivered), "run-bars")
     columns = ["rank", "symbol", "market", "currency", "score", "forecast_return_5d", "ret_1d", "volatility_3", "close", "volume", "day"]

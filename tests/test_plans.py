@@ -90,3 +90,13 @@ def test_landed_times_are_parsed_once(spark):
     landed = spark.sql("SELECT 'b' AS batch_id, 'web' AS source, 'AB' AS code, '2026-02-16' AS time_key, '1D' AS timeframe, now() AS landed_at FROM range(3)")
     for rows in (usable_daily_rows(landed), quarantined_rows(landed)):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") <= 1
+
+
+def test_landed_bars_of_fetch_windows(spark):
+    """Only the days that a source was asked for are ordered by arrival, whatever else has landed."""
+    from equisieve.operators.bars import landed_daily_bars
+    landed = spark.sql("""SELECT 'b' AS batch_id, source, 'HK.00700' AS code, day AS time_key, '1D' AS timeframe, 1D AS open, 1D AS high, 1D AS low, 1D AS close,
+        1L AS volume, 1D AS turnover, TIMESTAMP'2026-03-01' AS landed_at FROM VALUES ('web'), ('broker') AS s(source), VALUES ('2026-02-16'), ('2026-02-17'), ('2026-02-18') AS d(day)""")
+    windows = spark.sql("SELECT '0700.HK' AS symbol, 'web' AS source, DATE'2026-02-17' AS window_start, DATE'2026-02-18' AS window_end")
+    out = landed_daily_bars(landed, per_source=True, windows=windows)
+    assert sorted((r["source"], str(r["day"])) for r in out.collect()) == [("web", "2026-02-17"), ("web", "2026-02-18")]
